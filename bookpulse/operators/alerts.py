@@ -16,17 +16,6 @@ from bookpulse.config import DEFAULT, Params
 from bookpulse.operators import sequence, windows
 
 TICK_ORDER = ["time", "update_id", "seq"]
-ALERT_FIELDS = [
-    "seq",
-    "time",
-    "symbol",
-    "alert_type",
-    "severity",
-    "message",
-    "metric_value",
-    "threshold_value",
-    "imbalance_ratio",
-]
 
 
 def _fmt(x: Column, pattern: str = "0.00") -> Column:
@@ -39,167 +28,145 @@ def _py_float(value: float) -> str:
     return repr(float(value))
 
 
-def extreme_imbalance(ticks: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Stateless tiers on x = |imbalance_ratio|: MEDIUM, HIGH, CRITICAL."""
+def _alert(
+    alert_type: str,
+    severity: Column,
+    message: Column,
+    metric_value: Column,
+    threshold_value: Column,
+    imbalance_ratio: Column,
+) -> Column:
+    return F.struct(
+        F.col("seq").alias("seq"),
+        F.col("time").alias("time"),
+        F.col("symbol").alias("symbol"),
+        F.lit(alert_type).alias("alert_type"),
+        severity.alias("severity"),
+        message.alias("message"),
+        metric_value.cast("double").alias("metric_value"),
+        threshold_value.cast("double").alias("threshold_value"),
+        imbalance_ratio.cast("double").alias("imbalance_ratio"),
+        F.col("update_id").alias("update_id"),
+    )
+
+
+def extreme_alert(params: Params = DEFAULT) -> Column:
+    """Stateless tiers on x = |imbalance_ratio|: MEDIUM, HIGH, CRITICAL (null: no alert)."""
     x = F.abs(F.col("imbalance_ratio"))
     severity = (
         F.when(x >= params.imbalance_critical, "CRITICAL")
         .when(x >= params.imbalance_high, "HIGH")
         .when(x >= params.imbalance_medium, "MEDIUM")
     )
-    return (
-        ticks.withColumn("metric_value", x)
-        .withColumn("severity", severity)
-        .where(F.col("severity").isNotNull())
-        .select(
-            "seq",
-            "time",
-            "symbol",
-            F.lit("EXTREME_IMBALANCE").alias("alert_type"),
-            "severity",
-            F.concat(
-                F.lit("Extreme imbalance detected: "), _fmt(F.col("metric_value") * 100), F.lit("%")
-            ).alias("message"),
-            "metric_value",
-            F.when(F.col("severity") == "MEDIUM", F.lit(params.imbalance_medium))
-            .otherwise(F.lit(params.imbalance_high))
-            .alias("threshold_value"),
-            F.lit(None).cast("double").alias("imbalance_ratio"),
-            "update_id",
-        )
+    threshold = F.when(x >= params.imbalance_high, F.lit(params.imbalance_high)).otherwise(
+        F.lit(params.imbalance_medium)
     )
+    message = F.concat(F.lit("Extreme imbalance detected: "), _fmt(x * 100), F.lit("%"))
+    body = _alert("EXTREME_IMBALANCE", severity, message, x, threshold, F.lit(None))
+    return F.when(x >= params.imbalance_medium, body)
 
 
-def with_previous_tick(ticks: DataFrame, bucket_seconds: int = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add ``prev_tick``: struct(time, imbalance_ratio) of the symbol's preceding tick."""
-    df = ticks.withColumn("tick", F.struct("time", "imbalance_ratio"))
-    return sequence.carry(df, ["symbol"], TICK_ORDER, ["tick"], "time", bucket_seconds)
+def flip_direction() -> Column:
+    return F.when(F.col("prev_tick.imbalance_ratio") > 0, F.lit("BUY→SELL")).otherwise(F.lit("SELL→BUY"))
 
 
-def imbalance_flip(prev_ticks: DataFrame) -> DataFrame:
+def flip_alert() -> Column:
     """MEDIUM when previous * current imbalance < 0; zero is no sign."""
-    prev = F.col("prev_tick.imbalance_ratio")
     cur = F.col("imbalance_ratio")
-    direction = F.when(prev > 0, F.lit("BUY→SELL")).otherwise(F.lit("SELL→BUY"))
-    return prev_ticks.where(prev * cur < 0).select(
-        "seq",
-        "time",
-        "symbol",
-        F.lit("IMBALANCE_FLIP").alias("alert_type"),
-        F.lit("MEDIUM").alias("severity"),
-        F.concat(F.lit("Imbalance flip detected: "), direction).alias("message"),
-        cur.alias("metric_value"),
-        F.lit(0.0).alias("threshold_value"),
-        cur.alias("imbalance_ratio"),
-        "update_id",
-        direction.alias("direction"),
-    )
+    message = F.concat(F.lit("Imbalance flip detected: "), flip_direction())
+    body = _alert("IMBALANCE_FLIP", F.lit("MEDIUM"), message, cur, F.lit(0.0), cur)
+    return F.when(F.col("prev_tick.imbalance_ratio") * cur < 0, body)
 
 
-def velocity_spike(prev_ticks: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """|change| / seconds between whole-millisecond times; skipped when seconds <= 0."""
+def velocity(params: Params = DEFAULT) -> Column:
+    """|change| / seconds between whole-millisecond times; null when seconds <= 0."""
     dt = (F.unix_millis("time") - F.unix_millis("prev_tick.time")) / F.lit(1000.0)
-    v = F.abs(F.col("imbalance_ratio") - F.col("prev_tick.imbalance_ratio")) / F.col("_dt")
-    return (
-        prev_ticks.where(F.col("prev_tick").isNotNull())
-        .withColumn("_dt", dt)
-        .where(F.col("_dt") > 0)
-        .withColumn("metric_value", v)
-        .where(F.col("metric_value") > params.velocity_threshold)
-        .select(
-            "seq",
-            "time",
-            "symbol",
-            F.lit("VELOCITY_SPIKE").alias("alert_type"),
-            F.when(F.col("metric_value") > params.velocity_high, "HIGH")
-            .otherwise("MEDIUM")
-            .alias("severity"),
-            F.concat(
-                F.lit("Velocity "),
-                _fmt(F.col("metric_value"), "0.000"),
-                F.lit("/s exceeds threshold " + _py_float(params.velocity_threshold)),
-            ).alias("message"),
-            "metric_value",
-            F.lit(params.velocity_threshold).alias("threshold_value"),
-            "imbalance_ratio",
-            "update_id",
-        )
+    change = F.abs(F.col("imbalance_ratio") - F.col("prev_tick.imbalance_ratio"))
+    return F.when(dt > 0, change / dt)
+
+
+def velocity_alert(params: Params = DEFAULT) -> Column:
+    v = velocity(params)
+    severity = F.when(v > params.velocity_high, "HIGH").otherwise("MEDIUM")
+    message = F.concat(
+        F.lit("Velocity "),
+        _fmt(v, "0.000"),
+        F.lit("/s exceeds threshold " + _py_float(params.velocity_threshold)),
     )
+    body = _alert(
+        "VELOCITY_SPIKE", severity, message, v, F.lit(params.velocity_threshold), F.col("imbalance_ratio")
+    )
+    return F.when(v > params.velocity_threshold, body)
 
 
-def with_baseline(
+def spread_alert(params: Params = DEFAULT) -> Column:
+    """HIGH when baseline > 0 and spread_bps > baseline * multiplier."""
+    m = params.spread_multiplier
+    threshold = F.col("baseline") * F.lit(m)
+    message = F.concat(
+        F.lit("Spread "),
+        _fmt(F.col("spread_bps")),
+        F.lit(f" bps > {_py_float(m)}× avg ("),
+        _fmt(F.col("baseline")),
+        F.lit(")"),
+    )
+    body = _alert("SPREAD_WIDENING", F.lit("HIGH"), message, F.col("spread_bps"), threshold, F.lit(None))
+    return F.when((F.col("baseline") > 0) & (F.col("spread_bps") > threshold), body)
+
+
+def with_context(
     ticks: DataFrame,
     params: Params = DEFAULT,
     bucket_seconds: int = sequence.DEFAULT_BUCKET_SECONDS,
+    baselines: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``baseline``: the latest closed spread baseline at each tick (backward as-of).
+    """Ticks with ``prev_tick`` (time and imbalance of the symbol's preceding tick)
+    and ``baseline`` (latest closed spread baseline), from one ordered pass.
 
-    A baseline window counts once ``window_end + watermark <= time``; it never
-    expires.  Baseline rows join the tick stream at that instant and sort
-    before ticks of the same instant.
+    Baseline rows join the tick stream at ``window_end + watermark`` and sort
+    before ticks of the same instant, so a tick sees every baseline with
+    ``window_end + watermark <= time``; a baseline never expires.  Streams pass
+    ``baselines`` (symbol, window_end, avg_spread_bps) computed from their state.
     """
-    base = windows.spread_baseline(ticks, params)
+    base = windows.spread_baseline(ticks, params) if baselines is None else baselines
     delay_us = params.watermark_seconds * 1_000_000
     base_rows = base.select(
         "symbol",
         F.timestamp_micros(F.unix_micros("window_end") + F.lit(delay_us)).alias("time"),
         F.lit(0).alias("_kind"),
-        F.lit(None).cast("bigint").alias("update_id"),
-        F.lit(None).cast("bigint").alias("seq"),
         F.col("avg_spread_bps").alias("_baseline"),
     )
-    tick_rows = ticks.withColumn("_kind", F.lit(1)).withColumn(
-        "_baseline", F.lit(None).cast("double")
+    tick_rows = (
+        ticks.withColumn("_kind", F.lit(1))
+        .withColumn("_baseline", F.lit(None).cast("double"))
+        .withColumn("tick", F.struct("time", "imbalance_ratio"))
     )
     both = tick_rows.unionByName(base_rows, allowMissingColumns=True)
     carried = sequence.carry(
-        both, ["symbol"], ["time", "_kind", "update_id", "seq"], ["_baseline"], "time", bucket_seconds
+        both, ["symbol"], ["time", "_kind", *TICK_ORDER[1:]], ["tick", "_baseline"], "time", bucket_seconds
     )
     return (
         carried.where(F.col("_kind") == 1)
         .withColumnRenamed("prev__baseline", "baseline")
-        .drop("_kind", "_baseline")
+        .drop("_kind", "_baseline", "tick")
     )
 
 
-def spread_widening(based: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """HIGH when baseline > 0 and spread_bps > baseline * multiplier."""
-    m = params.spread_multiplier
-    threshold = F.col("baseline") * F.lit(m)
-    return based.where((F.col("baseline") > 0) & (F.col("spread_bps") > threshold)).select(
-        "seq",
-        "time",
-        "symbol",
-        F.lit("SPREAD_WIDENING").alias("alert_type"),
-        F.lit("HIGH").alias("severity"),
-        F.concat(
-            F.lit("Spread "),
-            _fmt(F.col("spread_bps")),
-            F.lit(f" bps > {_py_float(m)}× avg ("),
-            _fmt(F.col("baseline")),
-            F.lit(")"),
-        ).alias("message"),
-        F.col("spread_bps").alias("metric_value"),
-        threshold.alias("threshold_value"),
-        F.lit(None).cast("double").alias("imbalance_ratio"),
-        "update_id",
-        "baseline",
-    )
+def with_previous_tick(ticks: DataFrame, bucket_seconds: int = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Ticks with ``prev_tick``: time and imbalance of the symbol's preceding tick."""
+    df = ticks.withColumn("tick", F.struct("time", "imbalance_ratio"))
+    return sequence.carry(df, ["symbol"], TICK_ORDER, ["tick"], "time", bucket_seconds).drop("tick")
+
+
+def detect(context: DataFrame, *alerts: Column) -> DataFrame:
+    """One row per raised alert of the given detectors (a tick may raise several)."""
+    return context.select(F.inline(F.array_compact(F.array(*alerts))))
 
 
 def all_alerts(ticks: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Bag union of the four detectors, before rate limiting."""
-    prev = with_previous_tick(ticks)
-    parts = [
-        extreme_imbalance(ticks, params),
-        imbalance_flip(prev).drop("direction"),
-        velocity_spike(prev, params),
-        spread_widening(with_baseline(ticks, params), params).drop("baseline"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Bag union of the four detectors, before rate limiting, in one pass."""
+    ctx = with_context(ticks, params)
+    return detect(ctx, extreme_alert(params), flip_alert(), velocity_alert(params), spread_alert(params))
 
 
 def cooldown(alerts: DataFrame, params: Params = DEFAULT, ties: tuple[str, ...] = ("update_id", "seq")) -> DataFrame:

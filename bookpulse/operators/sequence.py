@@ -55,19 +55,27 @@ def carry(
 
     ``order`` lists the columns that order rows within a key; the first is
     normally ``time_col``.  Rows with a null ``time_col`` must be removed first.
+
+    The input is shuffled once, on ``(key, bucket)``.  One window pass gives
+    each row the value carried within its bucket and the bucket's own edge
+    value; the edges (one row per bucket) are turned into seeds for the
+    following buckets and joined back on the same partitioning.
     """
     key = list(key)
     order = list(order)
-    df = df.withColumn("_bkt", bucket_of(F.col(time_col), bucket_seconds))
-    order_struct = F.struct(*[F.col(c) for c in order])
-
-    # One row per (key, bucket): the last (first, when reversed) non-null value.
-    aggs = []
+    pick = F.first if reverse else F.last
+    w_in = Window.partitionBy(*key, "_bkt").orderBy(*[F.col(c) for c in order])
+    w_bucket = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    if reverse:
+        w_in = w_in.rowsBetween(1, Window.unboundedFollowing)
+    else:
+        w_in = w_in.rowsBetween(Window.unboundedPreceding, -1)
+    within = df.withColumn("_bkt", bucket_of(F.col(time_col), bucket_seconds))
     for v in values:
-        tagged = F.when(F.col(v).isNotNull(), F.struct(order_struct.alias("o"), F.col(v).alias("v")))
-        edge = F.min(tagged) if reverse else F.max(tagged)
-        aggs.append(edge["v"].alias(f"_edge_{v}"))
-    edges = df.groupBy(*key, "_bkt").agg(*aggs)
+        within = within.withColumn(f"_in_{v}", pick(F.col(v), ignorenulls=True).over(w_in))
+        within = within.withColumn(f"_edge_{v}", pick(F.col(v), ignorenulls=True).over(w_bucket))
+
+    edges = within.groupBy(*key, "_bkt").agg(*[F.first(f"_edge_{v}").alias(f"_edge_{v}") for v in values])
     w_seed = Window.partitionBy(*key).orderBy("_bkt")
     if reverse:
         w_seed = w_seed.rowsBetween(1, Window.unboundedFollowing)
@@ -76,27 +84,12 @@ def carry(
     seeds = edges.select(
         *key,
         "_bkt",
-        *[
-            (F.first if reverse else F.last)(F.col(f"_edge_{v}"), ignorenulls=True)
-            .over(w_seed)
-            .alias(f"_seed_{v}")
-            for v in values
-        ],
+        *[pick(F.col(f"_edge_{v}"), ignorenulls=True).over(w_seed).alias(f"_seed_{v}") for v in values],
     )
-
-    joined = df.join(seeds, on=[*key, "_bkt"], how="left")
-    w_in = Window.partitionBy(*key, "_bkt").orderBy(*[F.col(c) for c in order])
-    if reverse:
-        w_in = w_in.rowsBetween(1, Window.unboundedFollowing)
-    else:
-        w_in = w_in.rowsBetween(Window.unboundedPreceding, -1)
-    pick = F.first if reverse else F.last
+    joined = within.drop(*[f"_edge_{v}" for v in values]).join(seeds, on=[*key, "_bkt"], how="left")
     for v in values:
-        joined = joined.withColumn(
-            f"{prefix}{v}",
-            F.coalesce(pick(F.col(v), ignorenulls=True).over(w_in), F.col(f"_seed_{v}")),
-        )
-    return joined.drop("_bkt", *[f"_seed_{v}" for v in values])
+        joined = joined.withColumn(f"{prefix}{v}", F.coalesce(F.col(f"_in_{v}"), F.col(f"_seed_{v}")))
+    return joined.drop("_bkt", *[f"_seed_{v}" for v in values], *[f"_in_{v}" for v in values])
 
 
 def _fold_kept(run: Column, gap_us: int) -> Column:
@@ -156,6 +149,10 @@ def greedy_keep(
         "prev__start"
     )
     step2 = step2.withColumn("_is_start", F.col("_start").isNotNull()).drop("_start")
+    # The labelled rows feed both the run-length check and the fold: write them
+    # once to the shared checkpoint folder instead of computing them twice.
+    checkpoint_base(df.sparkSession)
+    step2 = step2.checkpoint()
 
     # 3. short runs: fold each run inside one aggregate.
     row = F.struct(F.col("_t").alias("t"), *[F.col(c) for c in order], F.struct(*cols).alias("row"))
@@ -167,7 +164,8 @@ def greedy_keep(
     )
     kept_short = short.select("k.row.*")
 
-    long_runs = runs.where(F.col("_n") > max_fold_run).select(*key, "_run")
+    sizes = step2.groupBy(*key, "_run").agg(F.count(F.lit(1)).alias("_n"))
+    long_runs = sizes.where(F.col("_n") > max_fold_run).select(*key, "_run")
     if long_runs.isEmpty():
         return kept_short
     long_rows = step2.join(long_runs, on=[*key, "_run"], how="left_semi")

@@ -79,35 +79,34 @@ def spread_baseline(spark: SparkSession, root: str, params: Params = DEFAULT) ->
 # ---------------------------------------------------------------- alerts
 
 
+_ALERT_OUT = [
+    "time", "symbol", "alert_type", "severity", "metric_value", "threshold_value", "imbalance_ratio", "seq",
+]
+
+
 def alert_extreme_imbalance(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
-    return A.extreme_imbalance(valid(spark, root), params).select(
-        "time", "symbol", "alert_type", "severity", "metric_value", "threshold_value",
-        "imbalance_ratio", "seq",
-    )
+    """Stateless extreme-imbalance alerts on every valid tick, no cooldown."""
+    return A.detect(valid(spark, root), A.extreme_alert(params)).select(*_ALERT_OUT)
 
 
 def alert_imbalance_flip(spark: SparkSession, root: str) -> DataFrame:
+    """Sign flips of imbalance between consecutive valid ticks of a symbol."""
     prev = A.with_previous_tick(valid(spark, root))
-    return A.imbalance_flip(prev).select(
-        "time", "symbol", "alert_type", "severity", "metric_value", "threshold_value",
-        "imbalance_ratio", "seq", "direction",
-    )
+    out = prev.select(A.flip_alert().alias("a"), A.flip_direction().alias("direction"))
+    return out.where(F.col("a").isNotNull()).select(*[f"a.{c}" for c in _ALERT_OUT], "direction")
 
 
 def alert_velocity_spike(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
+    """Imbalance moving faster than the threshold between consecutive valid ticks."""
     prev = A.with_previous_tick(valid(spark, root))
-    return A.velocity_spike(prev, params).select(
-        "time", "symbol", "alert_type", "severity", "metric_value", "threshold_value",
-        "imbalance_ratio", "seq",
-    )
+    return A.detect(prev, A.velocity_alert(params)).select(*_ALERT_OUT)
 
 
 def alert_spread_widening(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
-    based = A.with_baseline(valid(spark, root), params)
-    return A.spread_widening(based, params).select(
-        "time", "symbol", "alert_type", "severity", "metric_value", "threshold_value",
-        "imbalance_ratio", "seq", "baseline",
-    )
+    """Spread above the multiplier times the latest closed five-minute baseline."""
+    ctx = A.with_context(valid(spark, root), params)
+    out = ctx.select(A.spread_alert(params).alias("a"), F.col("baseline"))
+    return out.where(F.col("a").isNotNull()).select(*[f"a.{c}" for c in _ALERT_OUT], "baseline")
 
 
 def alerts_union(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:

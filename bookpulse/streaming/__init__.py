@@ -1,0 +1,27 @@
+"""Structured Streaming forms of the jobs; each returns its sink once the input is exhausted."""
+
+from bookpulse.streaming.jobs import (
+    stream_alerts,
+    stream_downsample,
+    stream_flip,
+    stream_late_data,
+    stream_metrics,
+    stream_persist,
+    stream_sliding,
+    stream_spread,
+    stream_tumbling,
+    stream_velocity,
+)
+
+__all__ = [
+    "stream_alerts",
+    "stream_downsample",
+    "stream_flip",
+    "stream_late_data",
+    "stream_metrics",
+    "stream_persist",
+    "stream_sliding",
+    "stream_spread",
+    "stream_tumbling",
+    "stream_velocity",
+]

@@ -1,0 +1,72 @@
+"""Per-batch state of the micro-batch jobs, kept next to the query checkpoint.
+
+Each micro-batch writes its outputs and its new state under
+``{folder}/b={batch_id}/``, then a ``_COMMITTED`` marker.  The next batch reads
+the state of the newest committed batch before it.  A batch that Spark
+re-runs after a failure overwrites its own, uncommitted files, so outputs and
+state stay exactly-once with the query's own offset log.
+"""
+
+from __future__ import annotations
+
+from typing import Optional
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+MARKER = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def batch_dir(folder: str, batch_id: int) -> str:
+    return f"{folder}/b={batch_id:012d}"
+
+
+class BatchState:
+    """Committed per-batch tables under one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def committed(self) -> list[int]:
+        fs, root = _fs(self.spark, self.folder)
+        if not fs.exists(root):
+            return []
+        ids = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("b=") and fs.exists(status.getPath().suffix("/" + MARKER)):
+                ids.append(int(name[2:]))
+        return sorted(ids)
+
+    def latest_before(self, batch_id: int) -> Optional[int]:
+        ids = [i for i in self.committed() if i < batch_id]
+        return ids[-1] if ids else None
+
+    def read(self, batch_id: Optional[int], name: str, schema: StructType) -> DataFrame:
+        """A state table of a committed batch, or an empty table of that schema."""
+        if batch_id is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{batch_dir(self.folder, batch_id)}/{name}")
+
+    def write(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
+        """Write the batch's tables, then mark the batch committed."""
+        base = batch_dir(self.folder, batch_id)
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{base}/{name}")
+        fs, p = _fs(self.spark, f"{base}/{MARKER}")
+        fs.create(p, True).close()
+
+    def read_all(self, name: str, schema: StructType) -> DataFrame:
+        """One table of every committed batch, unioned."""
+        ids = self.committed()
+        if not ids:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{batch_dir(self.folder, i)}/{name}" for i in ids]
+        return self.spark.read.schema(schema).parquet(*paths)
