@@ -67,6 +67,33 @@ def level_ok(level: Column) -> Column:
     )
 
 
+def parse_levels(side: Column) -> Column:
+    """Each level parsed once: struct(price, volume, n = item count, level = 1-based number)."""
+    return F.transform(
+        side,
+        lambda lv, i: F.struct(
+            level_item(lv, 0).alias("price"),
+            level_item(lv, 1).alias("volume"),
+            F.coalesce(F.size(lv), F.lit(-1)).alias("n"),
+            (i + 1).alias("level"),
+        ),
+    )
+
+
+def parsed_ok(x: Column) -> Column:
+    """A parsed level survives when it has two items that are finite numbers > 0."""
+    return (x["n"] >= 2) & finite_positive(x["price"]) & finite_positive(x["volume"])
+
+
+def strip_levels(parsed: Column) -> Column:
+    return F.transform(parsed, lambda x: F.struct(x["price"].alias("price"), x["volume"].alias("volume")))
+
+
+def kept_levels(parsed: Column) -> Column:
+    """Surviving levels in sent order as ``struct(price, volume)``."""
+    return strip_levels(F.filter(parsed, parsed_ok))
+
+
 def clean_side(side: Column) -> Column:
     """Surviving levels in sent order as ``struct(price, volume)`` doubles."""
     kept = F.filter(side, level_ok)

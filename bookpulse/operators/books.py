@@ -15,22 +15,44 @@ from bookpulse.config import DEFAULT, SNAPSHOT_SOURCE, Params
 from bookpulse.functions import book as B
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """A pipeline boundary inside the same task: a one-row generator over the columns.
+
+    Filters placed after it cannot be pushed back through it, and projections
+    on either side are not merged, so an expensive column computed before it
+    (a JSON parse, a level array) is evaluated once per row and only referenced
+    afterwards.  It adds no shuffle and no copy of the data.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def decode(frames: DataFrame) -> DataFrame:
     """Frames whose payload is a JSON object, with both raw sides (null when missing)."""
-    m = B.payload_map(F.col("payload"))
-    return (
-        frames.withColumn("_m", m)
-        .where(F.col("_m").isNotNull())
-        .withColumn("raw_bids", B.raw_bids(F.col("_m")))
-        .withColumn("raw_asks", B.raw_asks(F.col("_m")))
+    df = stage(frames.withColumn("_m", B.payload_map(F.col("payload")))).where(F.col("_m").isNotNull())
+    m = F.col("_m")
+    df = stage(
+        df.withColumn("_b1", F.from_json(B.member(m, "bids"), B.RAW_LEVELS))
+        .withColumn("_b2", F.from_json(B.member(m, "b"), B.RAW_LEVELS))
+        .withColumn("_a1", F.from_json(B.member(m, "asks"), B.RAW_LEVELS))
+        .withColumn("_a2", F.from_json(B.member(m, "a"), B.RAW_LEVELS))
+    )
+    return stage(
+        df.withColumn("raw_bids", F.when(F.size("_b1") > 0, F.col("_b1")).otherwise(F.col("_b2")))
+        .withColumn("raw_asks", F.when(F.size("_a1") > 0, F.col("_a1")).otherwise(F.col("_a2")))
+        .drop("_b1", "_b2", "_a1", "_a2")
     )
 
 
 def decode_flags(frames: DataFrame) -> DataFrame:
     """Every frame with ``decodable``: a JSON object carrying both sides."""
-    m = B.payload_map(F.col("payload"))
-    ok = m.isNotNull() & B.raw_bids(m).isNotNull() & B.raw_asks(m).isNotNull()
-    return frames.withColumn("decodable", F.coalesce(ok, F.lit(False)))
+    df = stage(frames.withColumn("_m", B.payload_map(F.col("payload"))))
+    sides = [F.from_json(B.member(F.col("_m"), k), B.RAW_LEVELS) for k in ("bids", "b", "asks", "a")]
+    df = stage(df.withColumn("_s", F.array(*sides)))
+    s = F.col("_s")
+    bids = F.when(F.size(s[0]) > 0, s[0]).otherwise(s[1])
+    asks = F.when(F.size(s[2]) > 0, s[2]).otherwise(s[3])
+    ok = F.col("_m").isNotNull() & bids.isNotNull() & asks.isNotNull()
+    return df.withColumn("decodable", F.coalesce(ok, F.lit(False))).drop("_m", "_s")
 
 
 def with_sides(frames: DataFrame) -> DataFrame:
@@ -50,12 +72,15 @@ def parse_depth_frames(frames: DataFrame) -> DataFrame:
 
 
 def stamped(frames: DataFrame) -> DataFrame:
-    """Decoded frames with event time, update id, normalised symbol and source."""
-    return (
-        with_sides(frames)
-        .withColumn("time", B.event_time(F.col("payload"), F.col("_m"), F.col("received_at")))
+    """Decoded frames with event time, update id and normalised symbol; each level
+    parsed once into ``_pb`` / ``_pa`` (price, volume, item count)."""
+    df = with_sides(frames)
+    return stage(
+        df.withColumn("time", B.event_time(F.col("payload"), F.col("_m"), F.col("received_at")))
         .withColumn("update_id", B.update_id(F.col("_m")))
         .withColumn("symbol", B.norm_symbol(F.col("symbol")))
+        .withColumn("_pb", B.parse_levels(F.col("raw_bids")))
+        .withColumn("_pa", B.parse_levels(F.col("raw_asks")))
     )
 
 
@@ -75,12 +100,12 @@ def cleaned(frames: DataFrame) -> DataFrame:
 
     Books left with an empty side are rejected.
     """
-    return (
+    df = stage(
         stamped(frames)
-        .withColumn("bids", B.clean_side(F.col("raw_bids")))
-        .withColumn("asks", B.clean_side(F.col("raw_asks")))
-        .where((F.size("bids") > 0) & (F.size("asks") > 0))
+        .withColumn("bids", B.kept_levels(F.col("_pb")))
+        .withColumn("asks", B.kept_levels(F.col("_pa")))
     )
+    return df.where((F.size("bids") > 0) & (F.size("asks") > 0))
 
 
 def clean_book_levels(frames: DataFrame) -> DataFrame:
@@ -89,7 +114,7 @@ def clean_book_levels(frames: DataFrame) -> DataFrame:
 
 def books(frames: DataFrame) -> DataFrame:
     """Cleaned books with bids by price descending and asks ascending (stable)."""
-    return (
+    return stage(
         cleaned(frames)
         .withColumn("bids", B.sort_side(F.col("bids"), descending=True))
         .withColumn("asks", B.sort_side(F.col("asks"), descending=False))
@@ -182,22 +207,18 @@ def validate_snapshots(frames: DataFrame) -> DataFrame:
 
     ``reasons`` lists each failed rule once; ``is_valid`` is true when it is empty.
     """
-    bids, asks = F.col("raw_bids"), F.col("raw_asks")
+    df = stamped(frames)
     reasons = F.array_compact(
         F.array(
-            F.when(F.coalesce(F.trim(F.col("symbol")), F.lit("")) == "", F.lit("blank symbol")),
-            F.when(F.size(bids) == 0, F.lit("no bids")),
-            F.when(F.size(asks) == 0, F.lit("no asks")),
-            F.when(~F.forall(bids, B.level_ok), F.lit("bad bid level")),
-            F.when(~F.forall(asks, B.level_ok), F.lit("bad ask level")),
+            F.when(F.coalesce(F.col("symbol"), F.lit("")) == "", F.lit("blank symbol")),
+            F.when(F.size("_pb") == 0, F.lit("no bids")),
+            F.when(F.size("_pa") == 0, F.lit("no asks")),
+            F.when(~F.forall("_pb", B.parsed_ok), F.lit("bad bid level")),
+            F.when(~F.forall("_pa", B.parsed_ok), F.lit("bad ask level")),
         )
     )
-    return with_sides(frames).select(
-        "frame_id",
-        B.norm_symbol(F.col("symbol")).alias("symbol"),
-        (F.size(reasons) == 0).alias("is_valid"),
-        reasons.alias("reasons"),
-    )
+    out = df.withColumn("reasons", reasons)
+    return out.select("frame_id", "symbol", (F.size("reasons") == 0).alias("is_valid"), "reasons")
 
 
 def strict_checked(frames: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -208,29 +229,28 @@ def strict_checked(frames: DataFrame, params: Params = DEFAULT) -> DataFrame:
     first ask.  Adds ``accepted`` and, for accepted ticks, typed ``bids``/``asks``.
     """
     d = params.depth
-    kb = F.slice(F.col("raw_bids"), 1, d)
-    ka = F.slice(F.col("raw_asks"), 1, d)
-    levels_ok = F.forall(kb, B.level_ok) & F.forall(ka, B.level_ok)
-    df = stamped(frames).withColumn(
-        "_ok", levels_ok & (F.size(kb) > 0) & (F.size(ka) > 0)
+    df = stage(
+        stamped(frames)
+        .withColumn("_kb", F.slice("_pb", 1, d))
+        .withColumn("_ka", F.slice("_pa", 1, d))
+    )
+    kb, ka = F.col("_kb"), F.col("_ka")
+    ok = F.forall(kb, B.parsed_ok) & F.forall(ka, B.parsed_ok) & (F.size(kb) > 0) & (F.size(ka) > 0)
+    df = stage(
+        df.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+        .withColumn("_bp", F.transform(kb, lambda x: x["price"]))
+        .withColumn("_ap", F.transform(ka, lambda x: x["price"]))
+    )
+    bp, ap = F.col("_bp"), F.col("_ap")
+    ordered = (bp == F.reverse(F.array_sort(bp))) & (ap == F.array_sort(ap))
+    not_crossed = F.element_at(bp, -1) < F.element_at(ap, 1)
+    accepted = F.col("_ok") & F.coalesce(ordered & not_crossed, F.lit(False))
+    return stage(
+        df.withColumn("accepted", accepted)
+        .withColumn("bids", F.when(F.col("accepted"), B.strip_levels(kb)))
+        .withColumn("asks", F.when(F.col("accepted"), B.strip_levels(ka)))
+        .drop("_ok", "_bp", "_ap", "_kb", "_ka")
     )
-
-    def typed(side):
-        levels = F.transform(
-            side,
-            lambda lv: F.struct(
-                B.level_item(lv, 0).alias("price"), B.level_item(lv, 1).alias("volume")
-            ),
-        )
-        return F.when(F.col("_ok"), levels)
-
-    df = df.withColumn("bids", typed(kb)).withColumn("asks", typed(ka))
-    bid_p = F.transform(F.col("bids"), lambda lv: lv["price"])
-    ask_p = F.transform(F.col("asks"), lambda lv: lv["price"])
-    ordered = (bid_p == F.reverse(F.array_sort(bid_p))) & (ask_p == F.array_sort(ask_p))
-    not_crossed = F.element_at(bid_p, -1) < F.element_at(ask_p, 1)
-    accepted = F.coalesce(F.col("_ok") & ordered & not_crossed, F.lit(False))
-    return df.withColumn("accepted", accepted).drop("_ok")
 
 
 def validate_ticks_strict(frames: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -261,31 +281,27 @@ def strict_ticks(frames: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """
     df = strict_checked(frames, params).where(F.col("accepted"))
     bids, asks = F.col("bids"), F.col("asks")
-    best_bid = F.get(bids, 0)["price"]
-    best_ask = F.get(asks, 0)["price"]
-    bv, av = B.side_sum(bids), B.side_sum(asks)
-    return (
-        df.withColumn("_bv", bv)
-        .withColumn("_av", av)
-        .withColumn("mid", (best_bid + best_ask) / 2)
-        .withColumn(
-            "imbalance_ratio",
-            F.when(F.col("_bv") + F.col("_av") > 0,
-                   (F.col("_bv") - F.col("_av")) / (F.col("_bv") + F.col("_av"))).otherwise(0.0),
-        )
-        .withColumn(
-            "spread_bps",
-            F.when(F.col("mid") == 0, F.lit(0.0)).otherwise((best_ask - best_bid) / F.col("mid") * 10000),
-        )
-        .withColumn(
-            "vtob_ratio",
-            F.when(F.col("_bv") + F.col("_av") > 0,
-                   (F.get(bids, 0)["volume"] + F.get(asks, 0)["volume"]) / (F.col("_bv") + F.col("_av"))
-                   ).otherwise(0.0),
-        )
-        .withColumn("weighted_imbalance", distance_weighted(bids, asks, F.col("mid")))
-        .select("frame_id", "symbol", "time", "mid", "imbalance_ratio", "spread_bps",
-                "vtob_ratio", "weighted_imbalance")
+    df = stage(
+        df.withColumn("_bv", B.side_sum(bids))
+        .withColumn("_av", B.side_sum(asks))
+        .withColumn("_bb", F.get(bids, 0)["price"])
+        .withColumn("_ba", F.get(asks, 0)["price"])
+        .withColumn("_top", F.get(bids, 0)["volume"] + F.get(asks, 0)["volume"])
+    )
+    total = F.col("_bv") + F.col("_av")
+    df = stage(df.withColumn("mid", (F.col("_bb") + F.col("_ba")) / 2).withColumn("_tot", total))
+    tot = F.col("_tot")
+    return df.select(
+        "frame_id",
+        "symbol",
+        "time",
+        "mid",
+        F.when(tot > 0, (F.col("_bv") - F.col("_av")) / tot).otherwise(0.0).alias("imbalance_ratio"),
+        F.when(F.col("mid") == 0, F.lit(0.0))
+        .otherwise((F.col("_ba") - F.col("_bb")) / F.col("mid") * 10000)
+        .alias("spread_bps"),
+        F.when(tot > 0, F.col("_top") / tot).otherwise(0.0).alias("vtob_ratio"),
+        distance_weighted(bids, asks, F.col("mid")).alias("weighted_imbalance"),
     )
 
 
@@ -297,43 +313,51 @@ def cumulative_depth(frames: DataFrame, max_levels: int = 20) -> DataFrame:
     of one book is built inside its row (array functions), so there is no
     window shuffle.
     """
-    def ladder(side, descending: bool, name: str):
-        numbered = F.transform(
-            F.slice(side, 1, max_levels),
-            lambda lv, i: F.struct(
-                (i + 1).alias("level"),
-                lv.alias("raw"),
-            ),
-        )
-        kept = F.filter(numbered, lambda x: B.level_ok(x["raw"]))
+
+    def ladder(parsed, descending: bool, name: str):
+        kept = F.filter(F.slice(parsed, 1, max_levels), B.parsed_ok)
         sign = -1.0 if descending else 1.0
-        keyed = F.transform(
-            kept,
-            lambda x: F.struct(
-                (B.level_item(x["raw"], 0) * F.lit(sign)).alias("k"),
-                x["level"].alias("level"),
-                B.level_item(x["raw"], 0).alias("price"),
-                B.level_item(x["raw"], 1).alias("volume"),
+        keyed = F.array_sort(
+            F.transform(
+                kept,
+                lambda x: F.struct(
+                    (x["price"] * F.lit(sign)).alias("k"),
+                    x["level"].alias("level"),
+                    x["price"].alias("price"),
+                    x["volume"].alias("volume"),
+                ),
+            )
+        )
+        empty = F.filter(
+            F.array(
+                F.struct(
+                    F.lit(name).alias("side"),
+                    F.lit(0).alias("level"),
+                    F.lit(0.0).alias("price"),
+                    F.lit(0.0).alias("volume"),
+                    F.lit(0.0).alias("cumulative_volume"),
+                )
             ),
+            lambda x: F.lit(False),
         )
-        ordered = F.array_sort(keyed)
-        running = F.transform(
-            ordered,
-            lambda x, i: F.struct(
+        start = F.struct(F.lit(0.0).alias("acc"), empty.alias("rows"))
+
+        def step(state, x):
+            acc = state["acc"] + x["volume"]
+            row = F.struct(
                 F.lit(name).alias("side"),
                 x["level"].alias("level"),
                 x["price"].alias("price"),
                 x["volume"].alias("volume"),
-                F.aggregate(
-                    F.slice(ordered, 1, i + 1), F.lit(0.0), lambda acc, y: acc + y["volume"]
-                ).alias("cumulative_volume"),
-            ),
-        )
-        return running
+                acc.alias("cumulative_volume"),
+            )
+            return F.struct(acc.alias("acc"), F.array_append(state["rows"], row).alias("rows"))
+
+        return F.aggregate(keyed, start, step)["rows"]
 
-    df = with_sides(frames).select(
+    df = stamped(frames).select(
         "frame_id",
-        F.concat(ladder(F.col("raw_bids"), True, "bid"), ladder(F.col("raw_asks"), False, "ask")).alias("rows"),
+        F.concat(ladder(F.col("_pb"), True, "bid"), ladder(F.col("_pa"), False, "ask")).alias("rows"),
     )
     return df.select("frame_id", F.inline("rows")).select(
         "frame_id", "side", F.col("level").cast("int").alias("level"), "price", "volume", "cumulative_volume"

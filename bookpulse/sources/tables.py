@@ -23,7 +23,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def depth_frames(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "depth_frames")
+    """Depth frames, spread over all cores when the scan has fewer splits than cores.
+
+    Decoding JSON books is CPU-bound; a small table stored as one or two row
+    groups would otherwise decode on one or two cores.  A large table already
+    has many splits, so nothing changes there.
+    """
+    frames = read_table(spark, root, "depth_frames")
+    cores = spark.sparkContext.defaultParallelism
+    if frames.rdd.getNumPartitions() < cores:
+        return frames.repartition(cores)
+    return frames
 
 
 def tick_metrics(spark: SparkSession, root: str) -> DataFrame:
