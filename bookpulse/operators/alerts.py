@@ -11,12 +11,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType, DoubleType, LongType, StringType, StructField, StructType, TimestampType,
+)
 
 from bookpulse.config import DEFAULT, Params
 from bookpulse.operators import sequence, windows
 
 TICK_ORDER = ["time", "update_id", "seq"]
 
+# The row every detector raises; all fields nullable so that any subset of
+# detectors yields the same type.
+ALERT_ROW = StructType([
+    StructField("seq", LongType()),
+    StructField("time", TimestampType()),
+    StructField("symbol", StringType()),
+    StructField("alert_type", StringType()),
+    StructField("severity", StringType()),
+    StructField("message", StringType()),
+    StructField("metric_value", DoubleType()),
+    StructField("threshold_value", DoubleType()),
+    StructField("imbalance_ratio", DoubleType()),
+    StructField("update_id", LongType()),
+])
+
 
 def _fmt(x: Column, pattern: str = "0.00") -> Column:
     """Fixed-point text without grouping, rounding as Python's format does."""
@@ -160,7 +178,8 @@ def with_previous_tick(ticks: DataFrame, bucket_seconds: int = sequence.DEFAULT_
 
 def detect(context: DataFrame, *alerts: Column) -> DataFrame:
     """One row per raised alert of the given detectors (a tick may raise several)."""
-    return context.select(F.inline(F.array_compact(F.array(*alerts))))
+    raised = F.array_compact(F.array(*alerts)).cast(ArrayType(ALERT_ROW))
+    return context.select(F.inline(raised))
 
 
 def all_alerts(ticks: DataFrame, params: Params = DEFAULT) -> DataFrame:
