@@ -70,7 +70,7 @@ def window_job(
     first-wins per (time, symbol, window_type)."""
     base = _target(spark, "windows", target)
     ticks = Q.valid_ticks(T.tick_metrics(spark, root))
-    out = W.tumbling_and_sliding(ticks, params)
+    out = S.written(spark, W.tumbling_and_sliding(ticks, params), base + "/computed")
     checked = Q.check_windows(out)
     good, bad = Q.split_valid(checked)
     bad.write.mode("overwrite").parquet(base + "/quarantine")
@@ -92,7 +92,7 @@ def topic_persist_job(spark: SparkSession, root: str, target: Optional[str] = No
     records = T.topic_records(spark, root)
     metrics = TP.metric_payloads(records).where(F.col("accepted")).drop("accepted")
     S.append_first_wins(spark, metrics, base + "/metrics", ["symbol", "time"], [F.col("offset").asc()])
-    windows = Q.check_windows(TP.window_payloads(records))
+    windows = Q.check_windows(S.written(spark, TP.window_payloads(records), base + "/window-payloads"))
     good, _ = Q.split_valid(windows)
     good = Q.dedup_windows(good).drop("reasons", "is_valid")
     S.append_first_wins(

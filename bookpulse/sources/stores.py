@@ -46,6 +46,17 @@ def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
         return None
 
 
+def written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and read it back.
+
+    Used where a job reads one result several times (quarantine, then keyed
+    appends): the result is computed once, and the plans that follow start
+    from a plain scan instead of the whole lineage.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def with_partition(df: DataFrame, time_col: str = "time") -> DataFrame:
     return df.withColumn(PARTITION, F.to_date(F.col(time_col)))
 
