@@ -444,6 +444,207 @@ SELECT 'window_stats', count(*) FILTER (WHERE coalesce(time, window_end) + INTER
 FROM window_stats, m
 """
 
+# Greedy cooldown walked row by row per (symbol, alert_type) with a recursive CTE.
+ALERT_COOLDOWN_SQL = """
+WITH RECURSIVE ordered AS (
+  SELECT id, time, symbol, alert_type, severity,
+    row_number() OVER (PARTITION BY symbol, alert_type ORDER BY time, id) AS rn
+  FROM alert_log
+),
+walk AS (
+  SELECT symbol, alert_type, rn, time AS last_kept, id, true AS kept FROM ordered WHERE rn = 1
+  UNION ALL
+  SELECT o.symbol, o.alert_type, o.rn,
+    CASE WHEN o.time >= w.last_kept + INTERVAL 60 SECOND THEN o.time ELSE w.last_kept END,
+    o.id, o.time >= w.last_kept + INTERVAL 60 SECOND
+  FROM walk w JOIN ordered o
+    ON o.symbol IS NOT DISTINCT FROM w.symbol AND o.alert_type IS NOT DISTINCT FROM w.alert_type AND o.rn = w.rn + 1
+)
+SELECT o.id, o.time, o.symbol, o.alert_type, o.severity
+FROM walk w JOIN ordered o ON o.id = w.id
+WHERE w.kept
+"""
+
+PRICE_AT_TIME_SQL = """
+WITH known AS (SELECT * FROM tick_metrics WHERE time IS NOT NULL AND symbol IS NOT NULL),
+inst AS (SELECT max(time) - INTERVAL 24 HOUR AS instant FROM known)
+SELECT symbol, instant, arg_min(time, (time, seq)) AS time, arg_min(mid_price, (time, seq)) AS mid_price,
+  arg_min(best_bid, (time, seq)) AS best_bid, arg_min(best_ask, (time, seq)) AS best_ask
+FROM known, inst WHERE time >= instant
+GROUP BY symbol, instant
+"""
+
+IMBALANCE_TREND_SQL = """
+SELECT symbol, window_end, window_end::TIMESTAMP AS local_time, avg_imbalance, min_imbalance, max_imbalance
+FROM window_stats WHERE window_type = '5m_sliding'
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY window_end DESC, seq) <= 60
+ORDER BY symbol, window_end
+"""
+
+METRIC_VS_WINDOW_SQL = """
+WITH cur AS (
+  SELECT symbol, arg_max(imbalance_ratio, (time, seq)) AS imb, arg_max(spread_bps, (time, seq)) AS spr,
+    arg_max(total_volume, (time, seq)) AS vol
+  FROM tick_metrics WHERE time IS NOT NULL AND symbol IS NOT NULL GROUP BY symbol
+),
+win AS (
+  SELECT symbol, avg_imbalance, avg_spread_bps, avg_total_volume FROM window_stats
+  WHERE window_type = '5m_sliding'
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY coalesce(time, window_end) DESC, seq DESC) = 1
+)
+SELECT c.symbol,
+  CASE WHEN imb IS NULL OR avg_imbalance IS NULL THEN NULL WHEN avg_imbalance = 0 THEN 0.0
+    ELSE round((imb - avg_imbalance) / abs(avg_imbalance) * 100, 2) END AS imbalance_pct,
+  CASE WHEN spr IS NULL OR avg_spread_bps IS NULL THEN NULL WHEN avg_spread_bps = 0 THEN 0.0
+    ELSE round((spr - avg_spread_bps) / abs(avg_spread_bps) * 100, 2) END AS spread_pct,
+  CASE WHEN vol IS NULL OR avg_total_volume IS NULL THEN NULL WHEN avg_total_volume = 0 THEN 0.0
+    ELSE round((vol - avg_total_volume) / abs(avg_total_volume) * 100, 2) END AS volume_pct
+FROM cur c JOIN win w ON c.symbol = w.symbol
+"""
+
+CAPPED_ALERT_FEEDS_SQL = """
+WITH m AS (SELECT max(time) AS as_of FROM alert_log),
+d AS (
+  SELECT min(id) AS id, time, symbol, alert_type, severity
+  FROM alert_log GROUP BY time, symbol, alert_type, severity, message, metric_value, threshold_value, side, mid_price, imbalance_ratio
+),
+fed AS (
+  SELECT symbol AS feed, * FROM d UNION ALL SELECT 'ALL' AS feed, * FROM d
+),
+ranked AS (
+  SELECT *, (row_number() OVER (PARTITION BY feed ORDER BY time DESC, symbol, alert_type, id))::INTEGER AS rank
+  FROM fed
+),
+top AS (SELECT * FROM ranked WHERE rank <= 100),
+live AS (SELECT feed FROM top, m WHERE rank = 1 AND time + INTERVAL 1 HOUR > as_of)
+SELECT feed, rank, id, time, symbol, alert_type, severity FROM top WHERE feed IN (SELECT feed FROM live)
+"""
+
+VOLATILITY_PIVOT_SQL = """
+WITH m AS (SELECT max(window_end) AS as_of FROM window_stats),
+w AS (
+  SELECT symbol, timezone('America/New_York', window_end) AS lt, max_imbalance - min_imbalance AS vol
+  FROM window_stats, m
+  WHERE window_type = '5m_sliding' AND window_end >= as_of - INTERVAL 7 DAY
+),
+cells AS (
+  SELECT symbol, dayofweek(lt) AS dow, hour(lt) AS h, avg(vol) AS v FROM w GROUP BY ALL
+)
+SELECT symbol,
+  ['Sunday','Monday','Tuesday','Wednesday','Thursday','Friday','Saturday'][dow + 1] AS day,
+""" + ",\n".join(f"  max(v) FILTER (WHERE h = {h}) AS h{h:02d}" for h in range(24)) + """
+FROM cells GROUP BY symbol, dow
+"""
+
+
+LATEST_WITH_FALLBACK_SQL = """
+WITH m AS (SELECT max(time) AS as_of FROM tick_metrics WHERE time IS NOT NULL),
+wanted AS (
+  SELECT DISTINCT upper(trim(item)) AS symbol
+  FROM (SELECT unnest(string_split(symbols, ',')) AS item FROM watchlist)
+  WHERE upper(trim(item)) <> ''
+),
+last AS (
+  SELECT upper(trim(symbol)) AS symbol, arg_max(time, (time, seq)) AS time,
+    arg_max(mid_price, (time, seq)) AS mid_price, arg_max(imbalance_ratio, (time, seq)) AS imbalance_ratio,
+    arg_max(spread_bps, (time, seq)) AS spread_bps
+  FROM tick_metrics, m WHERE time IS NOT NULL AND time <= as_of GROUP BY 1
+)
+SELECT w.symbol,
+  CASE WHEN l.symbol IS NULL THEN 'none' WHEN l.time + INTERVAL 60 SECOND > m.as_of THEN 'live' ELSE 'stored' END
+    AS source,
+  l.time, l.mid_price, l.imbalance_ratio, l.spread_bps
+FROM wanted w LEFT JOIN last l ON l.symbol = w.symbol, m
+"""
+
+MERGED_WINDOW_HISTORY_SQL = """
+WITH s AS (SELECT max(published_at) - INTERVAL 1 HOUR AS since FROM window_stats WHERE window_type = '5m_sliding'),
+w AS (SELECT *, published_at >= since AS recent FROM window_stats, s WHERE window_type = '5m_sliding'),
+pick AS (
+  SELECT * FROM w
+  QUALIFY row_number() OVER (
+    PARTITION BY symbol, window_end
+    ORDER BY recent DESC, CASE WHEN recent THEN published_at END DESC NULLS LAST,
+      CASE WHEN recent THEN seq END DESC NULLS LAST, seq) = 1
+)
+SELECT symbol, rank, window_end, seq, avg_imbalance FROM (
+  SELECT *, (row_number() OVER (PARTITION BY symbol ORDER BY window_end DESC))::INTEGER AS rank FROM pick
+) WHERE rank <= 60
+"""
+
+CAPPED_WINDOW_FEEDS_SQL = """
+WITH m AS (SELECT max(window_end) AS as_of FROM window_stats),
+ranked AS (
+  SELECT *, (row_number() OVER (PARTITION BY symbol, window_type ORDER BY window_end DESC, seq))::INTEGER AS rank
+  FROM window_stats
+),
+live AS (
+  SELECT symbol, window_type FROM ranked, m WHERE rank = 1 AND window_end + INTERVAL 1 HOUR > as_of
+)
+SELECT r.symbol, r.window_type, rank, seq, window_end, avg_imbalance
+FROM ranked r SEMI JOIN live l
+  ON r.symbol IS NOT DISTINCT FROM l.symbol AND r.window_type IS NOT DISTINCT FROM l.window_type
+WHERE rank <= 100
+"""
+
+SERIES_WITH_ALERTS_SQL = """
+WITH m AS (SELECT max(window_end) AS as_of FROM window_stats)
+SELECT 'series' AS kind, symbol, window_end AS time, avg_imbalance AS value,
+  NULL::VARCHAR AS alert_type, NULL::VARCHAR AS severity
+FROM window_stats, m
+WHERE window_type = '5m_sliding' AND window_end >= as_of - INTERVAL 1 HOUR AND window_end <= as_of
+UNION ALL
+SELECT * FROM (
+  SELECT 'alert', symbol, time, metric_value, alert_type, severity FROM alert_log
+  ORDER BY time DESC, symbol, alert_type, id LIMIT 100
+)
+"""
+
+LATEST_STATE_JOB_SQL = """
+WITH m AS (SELECT max(time) AS as_of FROM tick_metrics),
+rows AS (
+  SELECT upper(trim(symbol)) AS sym, * FROM tick_metrics, m
+  WHERE time IS NOT NULL AND trim(symbol) <> '' AND time <= as_of
+),
+newest AS (
+  SELECT * FROM rows QUALIFY row_number() OVER (PARTITION BY sym ORDER BY time DESC, seq DESC) = 1
+)
+SELECT sym AS symbol, time, mid_price, imbalance_ratio, weighted_imbalance, spread_bps, total_volume, update_id,
+  time + INTERVAL 60 SECOND AS expires_at
+FROM newest WHERE time + INTERVAL 60 SECOND > as_of
+"""
+
+METRIC_CARDS_JOB_SQL = """
+WITH m AS (SELECT max(time) AS as_of FROM tick_metrics),
+t AS (
+  SELECT upper(trim(symbol)) AS sym, * FROM tick_metrics, m
+  WHERE time IS NOT NULL AND symbol IS NOT NULL AND trim(symbol) <> ''
+),
+cur AS (
+  SELECT * FROM t WHERE time <= as_of QUALIFY row_number() OVER (PARTITION BY sym ORDER BY time DESC, seq DESC) = 1
+),
+prev AS (
+  SELECT sym, mid_price AS prev_mid FROM t WHERE time >= as_of - INTERVAL 24 HOUR
+  QUALIFY row_number() OVER (PARTITION BY sym ORDER BY time, seq) = 1
+),
+win AS (
+  SELECT upper(trim(symbol)) AS sym, avg_imbalance, avg_spread_bps, avg_total_volume FROM window_stats
+  WHERE window_type = '5m_sliding'
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(symbol)) ORDER BY coalesce(time, window_end) DESC, seq DESC) = 1
+)
+SELECT c.sym AS symbol, c.time, c.mid_price, c.imbalance_ratio, c.spread_bps, c.total_volume,
+  CASE WHEN p.prev_mid IS NOT NULL AND p.prev_mid <> 0
+    THEN round((c.mid_price - p.prev_mid) / p.prev_mid * 100, 2) END AS price_pct,
+  CASE WHEN c.imbalance_ratio IS NULL OR w.avg_imbalance IS NULL THEN NULL WHEN w.avg_imbalance = 0 THEN 0.0
+    ELSE round((c.imbalance_ratio - w.avg_imbalance) / abs(w.avg_imbalance) * 100, 2) END AS imbalance_pct,
+  CASE WHEN c.spread_bps IS NULL OR w.avg_spread_bps IS NULL THEN NULL WHEN w.avg_spread_bps = 0 THEN 0.0
+    ELSE round((c.spread_bps - w.avg_spread_bps) / abs(w.avg_spread_bps) * 100, 2) END AS spread_pct,
+  CASE WHEN c.total_volume IS NULL OR w.avg_total_volume IS NULL THEN NULL WHEN w.avg_total_volume = 0 THEN 0.0
+    ELSE round((c.total_volume - w.avg_total_volume) / abs(w.avg_total_volume) * 100, 2) END AS volume_pct
+FROM cur c LEFT JOIN prev p ON p.sym = c.sym LEFT JOIN win w ON w.sym = c.sym
+"""
+
+
 ORACLES = {
     "windows_tumbling_1m": WINDOWS_TUMBLING_1M_SQL,
     "windows_sliding_5m": WINDOWS_SLIDING_5M_SQL,
@@ -484,4 +685,16 @@ ORACLES = {
     "metrics_upsert": METRICS_UPSERT_SQL,
     "price_change_24h": PRICE_CHANGE_24H_SQL,
     "retention_job": RETENTION_JOB_SQL,
+    "alert_cooldown": ALERT_COOLDOWN_SQL,
+    "price_at_time": PRICE_AT_TIME_SQL,
+    "imbalance_trend": IMBALANCE_TREND_SQL,
+    "metric_vs_window": METRIC_VS_WINDOW_SQL,
+    "capped_alert_feeds": CAPPED_ALERT_FEEDS_SQL,
+    "volatility_pivot": VOLATILITY_PIVOT_SQL,
+    "latest_with_fallback": LATEST_WITH_FALLBACK_SQL,
+    "merged_window_history": MERGED_WINDOW_HISTORY_SQL,
+    "capped_window_feeds": CAPPED_WINDOW_FEEDS_SQL,
+    "series_with_alerts": SERIES_WITH_ALERTS_SQL,
+    "latest_state_job": LATEST_STATE_JOB_SQL,
+    "metric_cards_job": METRIC_CARDS_JOB_SQL,
 }
