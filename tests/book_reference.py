@@ -1,0 +1,137 @@
+"""Plain-Python restatement of frame decoding and the per-book metrics.
+
+It walks one frame at a time with the standard ``json`` module, so it is an
+independent check of the column-expression pipeline, not a second copy of it.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from datetime import datetime, timedelta, timezone
+
+EPOCH = datetime(1970, 1, 1)
+
+
+def _reject_constant(name):
+    raise ValueError(name)
+
+
+def loads(text):
+    """The JSON value of ``text``, or a marker object when it is not JSON."""
+    if text is None:
+        return _BAD
+    try:
+        return json.loads(text, parse_constant=_reject_constant)
+    except ValueError:
+        return _BAD
+
+
+_BAD = object()
+
+
+def _side(obj, first, second):
+    """The first key holding a non-empty list; an empty list if only empty lists; None if missing."""
+    lists = [obj[k] for k in (first, second) if k in obj and isinstance(obj[k], list)]
+    for v in lists:
+        if v:
+            return v
+    return lists[0] if lists else None
+
+
+def _number(item):
+    if item is None or isinstance(item, (bool, list, dict)):
+        return None
+    text = item.strip() if isinstance(item, str) else json.dumps(item)
+    try:
+        x = float(text)
+    except ValueError:
+        return None
+    return x if math.isfinite(x) and x > 0 else None
+
+
+def _clean(levels):
+    out = []
+    for lv in levels:
+        if not isinstance(lv, list) or len(lv) < 2:
+            continue
+        p, v = _number(lv[0]), _number(lv[1])
+        if p is not None and v is not None:
+            out.append((p, v))
+    return out
+
+
+def _event_time(obj, received_at):
+    e = obj.get("E")
+    if isinstance(e, (int, float)) and not isinstance(e, bool):
+        return EPOCH + timedelta(milliseconds=int(e))
+    return received_at
+
+
+def _update_id(obj):
+    for k in ("lastUpdatedId", "lastUpdateId", "u", "U"):
+        v = obj.get(k)
+        if isinstance(v, int) and not isinstance(v, bool) and v != 0:
+            return v
+    return None
+
+
+def sorted_book(payload):
+    """(bids, asks) cleaned and stably sorted, or None when the frame gives no book."""
+    obj = loads(payload)
+    if not isinstance(obj, dict):
+        return None
+    bids, asks = _side(obj, "bids", "b"), _side(obj, "asks", "a")
+    if bids is None or asks is None:
+        return None
+    bids, asks = _clean(bids), _clean(asks)
+    if not bids or not asks:
+        return None
+    return sorted(bids, key=lambda lv: -lv[0]), sorted(asks, key=lambda lv: lv[0]), obj
+
+
+def book_metrics(frame_id, symbol, received_at, payload, depth=10):
+    """The metric row of one frame, or None."""
+    book = sorted_book(payload)
+    if book is None:
+        return None
+    bids, asks, obj = book
+    bids, asks = bids[:depth], asks[:depth]
+    bid_v = sum(v for _, v in bids)
+    ask_v = sum(v for _, v in asks)
+    total = bid_v + ask_v
+    if total == 0:
+        return None
+    wb = sum(v * (1 / i) for i, (_, v) in enumerate(bids, 1))
+    wa = sum(v * (1 / i) for i, (_, v) in enumerate(asks, 1))
+    best_bid, best_bid_v = bids[0]
+    best_ask, best_ask_v = asks[0]
+    mid = (best_bid + best_ask) / 2
+    spread = best_ask - best_bid
+    return {
+        "frame_id": frame_id,
+        "time": _event_time(obj, received_at),
+        "symbol": (symbol or "").strip().upper(),
+        "mid_price": mid,
+        "best_bid": best_bid,
+        "best_ask": best_ask,
+        "imbalance_ratio": (bid_v - ask_v) / total,
+        "weighted_imbalance": (wb - wa) / (wb + wa),
+        "bid_volume": bid_v,
+        "ask_volume": ask_v,
+        "total_volume": total,
+        "spread_bps": spread / mid * 10000,
+        "spread_abs": spread,
+        "vtob_ratio": (best_bid_v + best_ask_v) / total,
+        "best_bid_volume": best_bid_v,
+        "best_ask_volume": best_ask_v,
+        "imbalance_velocity": None,
+        "depth_levels": depth,
+        "update_id": _update_id(obj),
+    }
+
+
+def as_utc_naive(ts):
+    if ts is not None and ts.tzinfo is not None:
+        return ts.astimezone(timezone.utc).replace(tzinfo=None)
+    return ts

@@ -1,0 +1,58 @@
+"""Frame decoding and book metrics of the stored frames against a plain-Python walk."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import pyarrow.parquet as pq
+import pytest
+
+from bookpulse.plans import frames
+from tests import book_reference as R
+
+
+def _frames(root):
+    table = pq.read_table(os.path.join(root, "depth_frames.parquet")).to_pylist()
+    return [(r["frame_id"], r["symbol"], R.as_utc_naive(r["received_at"]), r["payload"]) for r in table]
+
+
+def _same(a, b):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
+def _key(row):
+    return (row["frame_id"], row["time"], row["mid_price"], row["total_volume"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_book_metrics_match_reference(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    want = [m for m in (R.book_metrics(*f) for f in _frames(root)) if m is not None]
+    got = [r.asDict() for r in frames.book_metrics(spark, root).collect()]
+    for r in got:
+        r["time"] = R.as_utc_naive(r["time"])
+    assert len(got) == len(want)
+    for g, w in zip(sorted(got, key=_key), sorted(want, key=_key)):
+        for col, value in w.items():
+            assert _same(g[col], value), (col, g, w)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sorted_sides_match_reference(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    want = {}
+    for fid, _, _, payload in _frames(root):
+        book = R.sorted_book(payload)
+        if book is not None:
+            want.setdefault(fid, []).append((book[0], book[1]))
+    got = {}
+    for r in frames.sort_book_sides(spark, root).collect():
+        bids = [(lv["price"], lv["volume"]) for lv in r["bids"]]
+        asks = [(lv["price"], lv["volume"]) for lv in r["asks"]]
+        got.setdefault(r["frame_id"], []).append((bids, asks))
+    assert got == want
