@@ -135,3 +135,45 @@ def as_utc_naive(ts):
     if ts is not None and ts.tzinfo is not None:
         return ts.astimezone(timezone.utc).replace(tzinfo=None)
     return ts
+
+
+def strict_tick(payload, depth=10):
+    """(accepted, bids, asks, obj) of the strict check, or None when the frame is not checked."""
+    obj = loads(payload)
+    if not isinstance(obj, dict):
+        return None
+    bids, asks = _side(obj, "bids", "b"), _side(obj, "asks", "a")
+    if bids is None or asks is None:
+        return None
+    bids, asks = bids[:depth], asks[:depth]
+    kept_b, kept_a = _clean(bids), _clean(asks)
+    ok = (
+        len(kept_b) == len(bids)
+        and len(kept_a) == len(asks)
+        and bool(bids)
+        and bool(asks)
+    )
+    if ok:
+        ok = all(kept_b[i][0] >= kept_b[i + 1][0] for i in range(len(kept_b) - 1))
+        ok = ok and all(kept_a[i][0] <= kept_a[i + 1][0] for i in range(len(kept_a) - 1))
+        ok = ok and kept_b[-1][0] < kept_a[0][0]
+    return ok, kept_b, kept_a, obj
+
+
+def distance_weighted(bids, asks):
+    mid = (bids[0][0] + asks[0][0]) / 2
+    if mid == 0:
+        return 0.0
+    wb = sum(v * max(0.0, 1 - 2 * ((mid - p) / mid)) for p, v in bids)
+    wa = sum(v * max(0.0, 1 - 2 * ((p - mid) / mid)) for p, v in asks)
+    return 0.0 if wb + wa == 0 else (wb - wa) / (wb + wa)
+
+
+def greedy_keep(rows, gap):
+    """Rows sorted by their order; keep the first, then each at least ``gap`` after the last kept."""
+    kept, last = [], None
+    for r in rows:
+        if last is None or r[0] >= last + gap:
+            kept.append(r)
+            last = r[0]
+    return kept

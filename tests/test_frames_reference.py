@@ -56,3 +56,47 @@ def test_sorted_sides_match_reference(spark, data_dir, folder):
         asks = [(lv["price"], lv["volume"]) for lv in r["asks"]]
         got.setdefault(r["frame_id"], []).append((bids, asks))
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_strict_check_matches_reference(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    want = sorted(
+        (fid, t[0]) for fid, _, _, p in _frames(root) if (t := R.strict_tick(p)) is not None
+    )
+    got = sorted((r.frame_id, r.accepted) for r in frames.validate_ticks_strict(spark, root).collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_distance_weighted_imbalance_matches_reference(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    want = []
+    for fid, sym, at, payload in _frames(root):
+        t = R.strict_tick(payload)
+        if t is not None and t[0]:
+            want.append((fid, R._event_time(t[3], at), R.distance_weighted(t[1], t[2])))
+    got = [
+        (r.frame_id, R.as_utc_naive(r.time), r.distance_weighted_imbalance)
+        for r in frames.distance_weighted_imbalance(spark, root).collect()
+    ]
+    assert len(got) == len(want)
+    for g, w in zip(sorted(got), sorted(want)):
+        assert g[:2] == w[:2] and _same(g[2], w[2]), (g, w)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_snapshot_throttle_matches_reference(spark, data_dir, folder):
+    from datetime import timedelta
+
+    root = os.path.join(data_dir, folder)
+    per_symbol = {}
+    for fid, sym, at, payload in _frames(root):
+        book = R.sorted_book(payload)
+        if book is not None:
+            per_symbol.setdefault((sym or "").strip().upper(), []).append((R._event_time(book[2], at), fid))
+    want = []
+    for sym, rows in per_symbol.items():
+        want += [(fid, sym, t) for t, fid in R.greedy_keep(sorted(rows), timedelta(seconds=60))]
+    got = [(r.frame_id, r.symbol, R.as_utc_naive(r.time)) for r in frames.snapshot_throttle(spark, root).collect()]
+    assert sorted(got) == sorted(want)
