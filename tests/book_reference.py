@@ -177,3 +177,64 @@ def greedy_keep(rows, gap):
             kept.append(r)
             last = r[0]
     return kept
+
+
+def strict_metrics(frame_id, symbol, received_at, payload):
+    """Per-tick values of a strictly accepted frame, or None."""
+    t = strict_tick(payload)
+    if t is None or not t[0]:
+        return None
+    ok, bids, asks, obj = t
+    bid_v, ask_v = sum(v for _, v in bids), sum(v for _, v in asks)
+    total = bid_v + ask_v
+    mid = (bids[0][0] + asks[0][0]) / 2
+    return {
+        "frame_id": frame_id,
+        "symbol": (symbol or "").strip().upper(),
+        "time": _event_time(obj, received_at),
+        "imbalance_ratio": (bid_v - ask_v) / total,
+        "spread_bps": (asks[0][0] - bids[0][0]) / mid * 10000,
+        "mid": mid,
+        "vtob_ratio": (bids[0][1] + asks[0][1]) / total,
+        "weighted_imbalance": distance_weighted(bids, asks),
+    }
+
+
+def _std(xs):
+    if len(xs) < 2:
+        return 0.0
+    m = sum(xs) / len(xs)
+    return math.sqrt(sum((x - m) ** 2 for x in xs) / (len(xs) - 1))
+
+
+def bars(ticks, seconds=60):
+    """One-minute bars keyed by (symbol, bucket_start)."""
+    groups = {}
+    for t in ticks:
+        us = int((t["time"] - EPOCH) / timedelta(microseconds=1))
+        start = EPOCH + timedelta(microseconds=us - us % (seconds * 1_000_000))
+        groups.setdefault((t["symbol"], start), []).append(t)
+    out = {}
+    for key, rows in groups.items():
+        rows.sort(key=lambda r: (r["time"], r["frame_id"]))
+        imb = [r["imbalance_ratio"] for r in rows]
+        spr = [r["spread_bps"] for r in rows]
+        mids = [r["mid"] for r in rows]
+        out[key] = {
+            "tick_count": len(rows),
+            "imbalance_ratio_mean": sum(imb) / len(imb),
+            "imbalance_ratio_min": min(imb),
+            "imbalance_ratio_max": max(imb),
+            "imbalance_ratio_std": _std(imb),
+            "weighted_imbalance": rows[-1]["weighted_imbalance"],
+            "spread_bps_mean": sum(spr) / len(spr),
+            "spread_bps_min": min(spr),
+            "spread_bps_max": max(spr),
+            "spread_bps_std": _std(spr),
+            "vtob_ratio": rows[-1]["vtob_ratio"],
+            "price_open": mids[0],
+            "price_close": mids[-1],
+            "price_high": max(mids),
+            "price_low": min(mids),
+        }
+    return out

@@ -100,3 +100,39 @@ def test_snapshot_throttle_matches_reference(spark, data_dir, folder):
         want += [(fid, sym, t) for t, fid in R.greedy_keep(sorted(rows), timedelta(seconds=60))]
     got = [(r.frame_id, r.symbol, R.as_utc_naive(r.time)) for r in frames.snapshot_throttle(spark, root).collect()]
     assert sorted(got) == sorted(want)
+
+
+def _strict_ticks(root):
+    return [m for m in (R.strict_metrics(*f) for f in _frames(root)) if m is not None]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_downsample_bars_match_reference(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    want = R.bars(_strict_ticks(root))
+    got = {
+        (r["symbol"], R.as_utc_naive(r["bucket_start"])): r.asDict()
+        for r in frames.downsample_job(spark, root).collect()
+    }
+    assert set(got) == set(want)
+    for key, w in want.items():
+        for col, value in w.items():
+            assert math.isclose(got[key][col], value, rel_tol=0, abs_tol=1.5e-6), (key, col, got[key][col], value)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_downsample_summary_matches_reference(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    ticks = _strict_ticks(root)
+    bars = R.bars(ticks)
+    times = [t["time"] for t in ticks]
+    elapsed = (max(times) - min(times)).total_seconds()
+    got = frames.downsample_summary(spark, root).first()
+    assert got["ticks"] == len(ticks)
+    assert got["bars"] == len(bars)
+    assert got["active_symbols"] == len({t["symbol"] for t in ticks})
+    assert math.isclose(got["elapsed_seconds"], elapsed)
+    if elapsed:
+        assert math.isclose(got["ticks_per_second"], len(ticks) / elapsed)
+        assert math.isclose(got["bars_per_second"], len(bars) / elapsed)
+    assert math.isclose(got["compression_ratio"], len(ticks) / max(1, len(bars)))
