@@ -26,9 +26,30 @@ def finite_positive(x: Column) -> Column:
     return finite(x) & (x > 0)
 
 
+# Strict JSON: no single quotes, no bare NaN or Infinity (leading zeros and
+# unquoted control characters are already refused by default).
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _one_value(payload: Column) -> Column:
+    """The payload wrapped as ``[payload]``: a parser reading it must consume the
+    whole text, so trailing characters after the first value make it invalid."""
+    return F.concat(F.lit("["), payload, F.lit("]"))
+
+
+def is_json(payload: Column) -> Column:
+    """True for exactly one well-formed JSON value (object, array, string, number or null)."""
+    values = F.from_json(_one_value(payload), "array<string>", STRICT_JSON)
+    return F.coalesce(F.size(values) == 1, F.lit(False))
+
+
 def payload_map(payload: Column) -> Column:
-    """Top-level members of a JSON object as text; null when the payload is not an object."""
-    return F.from_json(payload, "map<string,string>")
+    """Top-level members of a JSON object as text; null when the payload is not an object.
+
+    A repeated member is looked up at its first occurrence.
+    """
+    objects = F.from_json(_one_value(payload), "array<map<string,string>>", STRICT_JSON)
+    return F.when(F.size(objects) == 1, objects[0])
 
 
 def member(m: Column, key: str) -> Column:

@@ -129,3 +129,31 @@ def test_cumulative_depth_numbers_levels_before_dropping(spark):
     rows = BK.cumulative_depth(frames_df(spark, [payload])).collect()
     bids = [(r.level, r.price, r.cumulative_volume) for r in rows if r.side == "bid"]
     assert bids == [(3, 11.0, 2.0), (1, 10.0, 3.0)]
+
+
+def test_json_check_is_strict(spark):
+    from pyspark.sql import functions as F
+
+    from bookpulse.functions import book as B
+
+    cases = [
+        ('{"a": 1}x', False),  # trailing text after the value
+        ("{'a': 1}", False),  # single quotes
+        ('{"a": NaN}', False),  # bare NaN
+        ('{"a": 01}', False),  # leading zero
+        ('{"a": 1, "a": 2}', True),  # repeated member
+        (" [1] ", True),
+        ("null", True),
+        ('"text"', True),
+        ("", False),
+        ("1, 2", False),  # two values
+    ]
+    df = frames_df(spark, [p for p, _ in cases])
+    got = [r.ok for r in df.orderBy("frame_id").select(B.is_json(F.col("payload")).alias("ok")).collect()]
+    assert got == [ok for _, ok in cases]
+
+
+def test_repeated_member_is_read_at_its_first_occurrence(spark):
+    payload = '{"bids": [["1", "1"]], "asks": [["3", "1"]], "asks": [["2", "1"]]}'
+    row = BK.sort_book_sides(frames_df(spark, [payload])).first()
+    assert [lv.price for lv in row.asks] == [3.0]

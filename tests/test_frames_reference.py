@@ -136,3 +136,17 @@ def test_downsample_summary_matches_reference(spark, data_dir, folder):
         assert math.isclose(got["ticks_per_second"], len(ticks) / elapsed)
         assert math.isclose(got["bars_per_second"], len(bars) / elapsed)
     assert math.isclose(got["compression_ratio"], len(ticks) / max(1, len(bars)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_feed_scan_matches_reference(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    watch = pq.read_table(os.path.join(root, "watchlist.parquet")).to_pylist()
+    wanted = {s.strip().upper() for w in watch for s in w["symbols"].split(",") if s.strip()}
+    want = sorted(
+        (fid, (sym or "").strip().upper())
+        for fid, sym, _, payload in _frames(root)
+        if (sym or "").strip().upper() in wanted and R.loads(payload) is not R._BAD
+    )
+    got = sorted((r.frame_id, r.symbol) for r in frames.feed_scan(spark, root).collect())
+    assert got == want
