@@ -64,6 +64,46 @@ def book_metrics(spark: SparkSession, root: str, params: Params = DEFAULT) -> Da
     return BK.book_metrics(_frames(spark, root), params)
 
 
+def _metric_columns(spark: SparkSession, root: str, params: Params, columns: list[str]) -> DataFrame:
+    """Selected per-book metrics; the unused formulas are pruned from the plan."""
+    return BK.book_metrics(_frames(spark, root), params).select("frame_id", "symbol", "time", *columns)
+
+
+def depth_volumes(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
+    """Summed volume of the first ``depth`` levels per side and their total (books
+    with no volume at all give no row)."""
+    return _metric_columns(spark, root, params, ["bid_volume", "ask_volume", "total_volume"])
+
+
+def imbalance_ratio(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
+    """(bid volume - ask volume) / total volume of every book."""
+    return _metric_columns(spark, root, params, ["bid_volume", "ask_volume", "imbalance_ratio"])
+
+
+def weighted_imbalance(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
+    """Imbalance with the volume of the i-th level (1-based) weighted by 1 / i."""
+    return _metric_columns(spark, root, params, ["weighted_imbalance"])
+
+
+def top_of_book(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
+    """Best bid and ask with their volumes, and the mid price."""
+    return _metric_columns(
+        spark, root, params, ["best_bid", "best_ask", "best_bid_volume", "best_ask_volume", "mid_price"]
+    )
+
+
+def spread(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
+    """Absolute spread and spread in basis points of the mid (0 when the mid is not positive)."""
+    return _metric_columns(spark, root, params, ["best_bid", "best_ask", "mid_price", "spread_abs", "spread_bps"])
+
+
+def vtob_ratio(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
+    """Share of the book's volume resting at the touch (best bid plus best ask volume)."""
+    return _metric_columns(
+        spark, root, params, ["best_bid_volume", "best_ask_volume", "total_volume", "vtob_ratio"]
+    )
+
+
 def distance_weighted_imbalance(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
     ticks = BK.strict_ticks(_frames(spark, root), params)
     return ticks.select(

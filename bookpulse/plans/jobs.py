@@ -18,6 +18,7 @@ from bookpulse.config import DEFAULT, SLIDING_5M, Params
 from bookpulse.operators import alerts as A
 from bookpulse.operators import books as BK
 from bookpulse.operators import quality as Q
+from bookpulse.operators import sequence
 from bookpulse.operators import windows as W
 from bookpulse.session import work_dir
 from bookpulse.sources import frames as FR
@@ -143,6 +144,96 @@ def latest_state_job(
     )
 
 
+# Live-state expiry per kind: metrics as configured, window statistics five
+# minutes, books twice the snapshot throttle but at least thirty seconds.
+STATISTICS_TTL_SECONDS = 300
+BOOK_TTL_FLOOR_SECONDS = 30
+
+LIVE_STATE_COLUMNS = [
+    "kind", "symbol", "window_type", "time", "mid_price", "imbalance", "spread_bps", "total_volume",
+    "expires_at",
+]
+
+
+def _newest_per(df: DataFrame, key: list[str], order: list[str], values: list[Column]) -> DataFrame:
+    """One row per key: the values of the row that is last by ``order`` (a partial
+    aggregate per map task, so a hot key never gathers its rows in one place)."""
+    picked = df.groupBy(*key).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_v"))
+    return picked.select(*key, "_v.*")
+
+
+def _expiring(df: DataFrame, ttl_seconds: int) -> DataFrame:
+    return df.withColumn("expires_at", F.col("time") + F.make_dt_interval(secs=F.lit(ttl_seconds)))
+
+
+def live_state_entries(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
+    """Every entry the live cache would hold, unexpired or not: the newest metrics
+    record per symbol, the newest window statistics per symbol and window type,
+    and the newest throttled book per symbol, each with its ``expires_at``."""
+    sym = F.upper(F.trim(F.col("symbol")))
+    ticks = T.tick_metrics(spark, root).withColumn("symbol", sym).where(
+        F.col("time").isNotNull() & (F.col("symbol") != "")
+    )
+    metrics = _newest_per(
+        ticks, ["symbol"], ["time", "seq"],
+        [F.col("time"), F.col("mid_price"), F.col("imbalance_ratio").alias("imbalance"),
+         F.col("spread_bps"), F.col("total_volume")],
+    ).select(F.lit("metrics").alias("kind"), "symbol", F.lit(None).cast("string").alias("window_type"),
+             "time", "mid_price", "imbalance", "spread_bps", "total_volume")
+
+    windows = T.window_stats(spark, root).withColumn("symbol", sym).withColumn(
+        "time", F.coalesce(F.col("time"), F.col("window_end"))
+    ).where(F.col("time").isNotNull() & (F.col("symbol") != ""))
+    statistics = _newest_per(
+        windows, ["symbol", "window_type"], ["time", "seq"],
+        [F.col("time"), F.col("avg_mid_price").alias("mid_price"), F.col("avg_imbalance").alias("imbalance"),
+         F.col("avg_spread_bps").alias("spread_bps"), F.col("avg_total_volume").alias("total_volume")],
+    ).select(F.lit("statistics").alias("kind"), "symbol", "window_type", "time", "mid_price", "imbalance",
+             "spread_bps", "total_volume")
+
+    frames = T.depth_frames(spark, root)
+    cached = BK.cleaned(frames).select("frame_id", "symbol", "time").dropDuplicates(["frame_id", "symbol", "time"])
+    if params.snapshot_interval_seconds > 0:
+        cached = sequence.greedy_keep(cached, ["symbol"], "time", ["frame_id"], params.snapshot_interval_seconds)
+    newest_book = _newest_per(cached, ["symbol"], ["time", "frame_id"], [F.col("frame_id"), F.col("time")])
+    book_values = BK.book_metrics(frames, params).select(
+        "frame_id", "symbol", "time", "mid_price", F.col("imbalance_ratio").alias("imbalance"), "spread_bps",
+        "total_volume",
+    ).dropDuplicates(["frame_id", "symbol", "time"])
+    books = newest_book.join(book_values, on=["frame_id", "symbol", "time"], how="left").select(
+        F.lit("books").alias("kind"), "symbol", F.lit(None).cast("string").alias("window_type"), "time",
+        "mid_price", "imbalance", "spread_bps", "total_volume",
+    )
+    book_ttl = max(BOOK_TTL_FLOOR_SECONDS, 2 * params.snapshot_interval_seconds)
+    return (
+        _expiring(metrics, params.live_ttl_seconds)
+        .unionByName(_expiring(statistics, STATISTICS_TTL_SECONDS))
+        .unionByName(_expiring(books, book_ttl))
+        .select(*LIVE_STATE_COLUMNS)
+    )
+
+
+def latest_state(spark: SparkSession, root: str, as_of=None, params: Params = DEFAULT) -> DataFrame:
+    """The live cache at ``as_of`` (default: the newest entry time): every entry of
+    :func:`live_state_entries` that has not expired."""
+    entries = live_state_entries(spark, root, params)
+    end = _as_of(entries, as_of)
+    return entries.where(F.col("expires_at") > end)
+
+
+def live_statistics(
+    spark: SparkSession, root: str, window_type: str = SLIDING_5M, as_of=None, params: Params = DEFAULT
+) -> DataFrame:
+    """Per symbol, the unexpired window statistics of ``window_type``; when that type
+    has none, the newest unexpired statistics of any type."""
+    stats = latest_state(spark, root, as_of, params).where(F.col("kind") == "statistics")
+    preferred = F.struct((F.col("window_type") == F.lit(window_type)).alias("wanted"), F.col("time"),
+                         F.col("window_type"))
+    return stats.groupBy("symbol").agg(
+        F.max_by(F.struct(*[c for c in LIVE_STATE_COLUMNS if c != "symbol"]), preferred).alias("s")
+    ).select("symbol", "s.*")
+
+
 def _pct(cur: Column, avg: Column) -> Column:
     """Percent deviation rounded to 2 places; 0 against a zero average, null if either is missing."""
     return (

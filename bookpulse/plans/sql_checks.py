@@ -70,6 +70,13 @@ SELECT symbol, '5m_sliding' AS window_type, to_timestamp(ws) AS window_start,
 FROM t GROUP BY symbol, ws
 """
 
+# Both window kinds as one bag.
+WINDOWS_UNION_SQL = f"""
+SELECT * FROM ({WINDOWS_TUMBLING_1M_SQL})
+UNION ALL
+SELECT * FROM ({WINDOWS_SLIDING_5M_SQL})
+"""
+
 _BASELINE_CTE = """
 bt AS (SELECT v.*, (epoch_us(time) // 30000000) * 30 - k * 30 AS ws FROM valid v, range(10) r(k)),
 baseline AS (
@@ -648,6 +655,7 @@ FROM cur c LEFT JOIN prev p ON p.sym = c.sym LEFT JOIN win w ON w.sym = c.sym
 ORACLES = {
     "windows_tumbling_1m": WINDOWS_TUMBLING_1M_SQL,
     "windows_sliding_5m": WINDOWS_SLIDING_5M_SQL,
+    "windows_union": WINDOWS_UNION_SQL,
     "spread_baseline": SPREAD_BASELINE_SQL,
     "alert_extreme_imbalance": ALERT_EXTREME_IMBALANCE_SQL,
     "alert_imbalance_flip": ALERT_IMBALANCE_FLIP_SQL,

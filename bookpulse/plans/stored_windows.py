@@ -33,7 +33,7 @@ def _time_or_end() -> Column:
 
 
 def validate_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Normalised window rows with their verdict and reasons."""
+    """Normalised window rows with their outcome and reasons."""
     return Q.check_windows(_windows(spark, root)).select(
         "seq", "symbol", "window_type", "time", "window_duration_seconds", "is_valid", "reasons"
     )

@@ -40,7 +40,7 @@ def valid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored metric row with its verdict and the reasons it failed."""
+    """Every stored metric row with its outcome and the reasons it failed."""
     checked = Q.check_metrics(_ticks(spark, root))
     return checked.select("seq", "time", "symbol", "is_valid", "reasons")
 
@@ -71,6 +71,11 @@ def windows_sliding_5m(spark: SparkSession, root: str, params: Params = DEFAULT)
     return W.sliding(valid(spark, root), params)
 
 
+def windows_union(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
+    """Both window streams as one bag, told apart by ``window_type``."""
+    return windows_tumbling_1m(spark, root, params).unionByName(windows_sliding_5m(spark, root, params))
+
+
 def spread_baseline(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
     """Mean spread per symbol over 300-s windows sliding by 30 s: the spread-alert baseline."""
     return W.spread_baseline(valid(spark, root), params)

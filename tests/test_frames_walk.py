@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bookpulse.plans import frames
-from tests import book_reference as R
+from tests import book_walk as R
 
 
 def _frames(root):
@@ -30,7 +30,7 @@ def _key(row):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_book_metrics_match_reference(spark, data_dir, folder):
+def test_book_metrics_match_walk(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     want = [m for m in (R.book_metrics(*f) for f in _frames(root)) if m is not None]
     got = [r.asDict() for r in frames.book_metrics(spark, root).collect()]
@@ -43,7 +43,7 @@ def test_book_metrics_match_reference(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_sorted_sides_match_reference(spark, data_dir, folder):
+def test_sorted_sides_match_walk(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     want = {}
     for fid, _, _, payload in _frames(root):
@@ -59,7 +59,7 @@ def test_sorted_sides_match_reference(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_strict_check_matches_reference(spark, data_dir, folder):
+def test_strict_check_matches_walk(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     want = sorted(
         (fid, t[0]) for fid, _, _, p in _frames(root) if (t := R.strict_tick(p)) is not None
@@ -69,7 +69,7 @@ def test_strict_check_matches_reference(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_distance_weighted_imbalance_matches_reference(spark, data_dir, folder):
+def test_distance_weighted_imbalance_matches_walk(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     want = []
     for fid, sym, at, payload in _frames(root):
@@ -86,7 +86,7 @@ def test_distance_weighted_imbalance_matches_reference(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_snapshot_throttle_matches_reference(spark, data_dir, folder):
+def test_snapshot_throttle_matches_walk(spark, data_dir, folder):
     from datetime import timedelta
 
     root = os.path.join(data_dir, folder)
@@ -107,7 +107,7 @@ def _strict_ticks(root):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_downsample_bars_match_reference(spark, data_dir, folder):
+def test_downsample_bars_match_walk(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     want = R.bars(_strict_ticks(root))
     got = {
@@ -121,7 +121,7 @@ def test_downsample_bars_match_reference(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_downsample_summary_matches_reference(spark, data_dir, folder):
+def test_downsample_summary_matches_walk(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     ticks = _strict_ticks(root)
     bars = R.bars(ticks)
@@ -139,7 +139,7 @@ def test_downsample_summary_matches_reference(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_feed_scan_matches_reference(spark, data_dir, folder):
+def test_feed_scan_matches_walk(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     watch = pq.read_table(os.path.join(root, "watchlist.parquet")).to_pylist()
     wanted = {s.strip().upper() for w in watch for s in w["symbols"].split(",") if s.strip()}
@@ -150,3 +150,34 @@ def test_feed_scan_matches_reference(spark, data_dir, folder):
     )
     got = sorted((r.frame_id, r.symbol) for r in frames.feed_scan(spark, root).collect())
     assert got == want
+
+
+METRIC_GROUPS = {
+    "depth_volumes": ["bid_volume", "ask_volume", "total_volume"],
+    "imbalance_ratio": ["bid_volume", "ask_volume", "imbalance_ratio"],
+    "weighted_imbalance": ["weighted_imbalance"],
+    "top_of_book": ["best_bid", "best_ask", "best_bid_volume", "best_ask_volume", "mid_price"],
+    "spread": ["best_bid", "best_ask", "mid_price", "spread_abs", "spread_bps"],
+    "vtob_ratio": ["best_bid_volume", "best_ask_volume", "total_volume", "vtob_ratio"],
+}
+
+
+@pytest.mark.parametrize("name", sorted(METRIC_GROUPS))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_metric_groups_match_walk(spark, data_dir, folder, name):
+    root = os.path.join(data_dir, folder)
+    cols = METRIC_GROUPS[name]
+    want = [m for m in (R.book_metrics(*f) for f in _frames(root)) if m is not None]
+    df = getattr(frames, name)(spark, root)
+    assert df.columns == ["frame_id", "symbol", "time", *cols]
+    got = [r.asDict() for r in df.collect()]
+    for r in got:
+        r["time"] = R.as_utc_naive(r["time"])
+
+    def key(row):
+        return (row["frame_id"], row["time"], *[row[c] for c in cols])
+
+    assert len(got) == len(want)
+    for g, w in zip(sorted(got, key=key), sorted(want, key=key)):
+        for col in ["frame_id", "symbol", "time", *cols]:
+            assert _same(g[col], w[col]), (col, g, w)
