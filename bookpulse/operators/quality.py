@@ -3,8 +3,9 @@
 Each validator adds ``is_valid`` and ``reasons`` (each failed rule once,
 empty when valid) in one projection, so valid rows and quarantined rows come
 from the same scan.  Dedup keeps the earliest delivery per key with a
-``row_number`` over a high-cardinality key; Spark plans it with a partial
-``WindowGroupLimit`` before the shuffle.
+``min_by`` aggregate: each map task keeps one row per key before the shuffle,
+so even a group of copies holding a large share of the table shuffles as one row
+per task.
 """
 
 from __future__ import annotations
@@ -78,10 +79,19 @@ def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked.where(F.col("is_valid")), checked.where(~F.col("is_valid"))
 
 
-def earliest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first by ``order``.  Nulls in key columns match each other."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def earliest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str], last: bool = False) -> DataFrame:
+    """One row per key: the first by the ``order`` columns (the last with ``last``).
+
+    Nulls in key columns match each other; a null order value sorts first.  The
+    pick is an aggregate, so map tasks keep one row per key before the shuffle
+    and a key repeated on a large share of the rows never lands whole in one task.
+    """
+    pick = F.max_by if last else F.min_by
+    row = F.struct(*[F.col(c) for c in df.columns])
+    rank = F.struct(*[F.col(c) for c in order])
+    return df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(key)]).agg(
+        pick(row, rank).alias("_row")
+    ).select("_row.*")
 
 
 DELIVERY_KEY = ("symbol", "time", "update_id", "mid_price")
@@ -90,18 +100,18 @@ DELIVERY_KEY = ("symbol", "time", "update_id", "mid_price")
 def valid_ticks(tick_metrics: DataFrame) -> DataFrame:
     """Valid ticks with redeliveries of (symbol, time, update_id, mid_price) counted once."""
     valid, _ = split_valid(check_metrics(tick_metrics))
-    return earliest_per_key(valid, DELIVERY_KEY, [F.col("seq").asc()]).drop("reasons", "is_valid")
+    return earliest_per_key(valid, DELIVERY_KEY, ["seq"]).drop("reasons", "is_valid")
 
 
 def dedup_metrics(tick_metrics: DataFrame) -> DataFrame:
     """Earliest delivery per (symbol, time, update_id, mid_price), symbol as stored."""
-    return earliest_per_key(tick_metrics, DELIVERY_KEY, [F.col("seq").asc()])
+    return earliest_per_key(tick_metrics, DELIVERY_KEY, ["seq"])
 
 
 def dedup_windows(window_stats: DataFrame) -> DataFrame:
     """Earliest delivery per (symbol, window_type, window_start, window_end) as stored."""
     key = ("symbol", "window_type", "window_start", "window_end")
-    return earliest_per_key(window_stats, key, [F.col("seq").asc()])
+    return earliest_per_key(window_stats, key, ["seq"])
 
 
 # ------------------------------------------------------------------ windows

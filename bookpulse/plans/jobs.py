@@ -40,7 +40,7 @@ def book_metrics_job(
     frames = FR.feed_scan(T.depth_frames(spark, root), T.watchlist(spark, root))
     metrics = BK.book_metrics(frames, params)
     for _ in range(runs):
-        S.append_first_wins(spark, metrics, path, ["symbol", "time"], [F.col("frame_id").asc()])
+        S.append_first_wins(spark, metrics, path, ["symbol", "time"], ["frame_id"])
     return spark.read.parquet(path).select(*BK.METRIC_OUTPUT)
 
 
@@ -56,11 +56,11 @@ def alert_job(
     checked = Q.check_metrics(T.tick_metrics(spark, root))
     good, bad = Q.split_valid(checked)
     bad.write.mode("overwrite").parquet(base + "/quarantine")
-    ticks = Q.earliest_per_key(good, Q.DELIVERY_KEY, [F.col("seq").asc()]).drop("reasons", "is_valid")
+    ticks = Q.earliest_per_key(good, Q.DELIVERY_KEY, ["seq"]).drop("reasons", "is_valid")
     kept = A.cooldown(A.all_alerts(ticks, params), params)
     rows = A.to_alert_rows(kept)
     for _ in range(runs):
-        S.append_first_wins(spark, rows, base + "/alerts", ["id"], [F.col("time").asc()])
+        S.append_first_wins(spark, rows, base + "/alerts", ["id"], ["time"])
     return spark.read.parquet(base + "/alerts").select(*schemas.ALERT_COLUMNS)
 
 
@@ -78,7 +78,7 @@ def window_job(
     for _ in range(runs):
         S.append_first_wins(
             spark, good.drop("reasons", "is_valid"), base + "/windows",
-            ["time", "symbol", "window_type"], [F.col("window_start").asc()],
+            ["time", "symbol", "window_type"], ["window_start"],
         )
     return spark.read.parquet(base + "/windows").select(*schemas.WINDOW_COLUMNS)
 
@@ -92,17 +92,17 @@ def topic_persist_job(spark: SparkSession, root: str, target: Optional[str] = No
     base = _target(spark, "topic-persist", target)
     records = T.topic_records(spark, root)
     metrics = TP.metric_payloads(records).where(F.col("accepted")).drop("accepted")
-    S.append_first_wins(spark, metrics, base + "/metrics", ["symbol", "time"], [F.col("offset").asc()])
+    S.append_first_wins(spark, metrics, base + "/metrics", ["symbol", "time"], ["offset"])
     windows = Q.check_windows(S.written(spark, TP.window_payloads(records), base + "/window-payloads"))
     good, _ = Q.split_valid(windows)
     good = Q.dedup_windows(good).drop("reasons", "is_valid")
     S.append_first_wins(
         spark, good.where(F.col("time").isNotNull()), base + "/windows",
-        ["time", "symbol", "window_type"], [F.col("seq").asc()],
+        ["time", "symbol", "window_type"], ["seq"],
     )
     alerts = TP.alert_payloads(records).where(F.col("time").isNotNull() & F.col("symbol").isNotNull())
     alerts = alerts.withColumn("id", A.alert_id(F.col("symbol"), F.col("alert_type"), F.col("time")))
-    S.append_first_wins(spark, alerts, base + "/alerts", ["id"], [F.col("time").asc()])
+    S.append_first_wins(spark, alerts, base + "/alerts", ["id"], ["time"])
     parts = [
         spark.read.parquet(f"{base}/{name}").groupBy().agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("store"), "rows")

@@ -94,7 +94,7 @@ def important_alerts(spark: SparkSession, root: str, max_display: int = 5) -> Da
     """The first five HIGH or CRITICAL alerts of the default feed."""
     feed = _feed(_alerts(spark, root), 50, "1h", "ALL", "ALL", None)
     hot = feed.where(F.upper(F.col("severity")).isin("HIGH", "CRITICAL"))
-    return topk.ranked_limit(hot, [F.col("feed_rank").asc()], max_display).select(
+    return topk.ranked_limit(hot, ["feed_rank"], max_display).select(
         "rank", "id", "time", "severity"
     )
 

@@ -33,7 +33,7 @@ def metrics_append(spark: SparkSession, root: str, target: Optional[str] = None)
     path = _target(spark, "metrics-append", target) + "/metrics"
     rows = T.tick_metrics(spark, root).where(F.col("time").isNotNull() & F.col("symbol").isNotNull())
     for _ in range(2):
-        S.append_first_wins(spark, rows, path, ["symbol", "time"], [F.col("seq").asc()])
+        S.append_first_wins(spark, rows, path, ["symbol", "time"], ["seq"])
     return spark.read.parquet(path).select(*METRIC_STORE_COLUMNS)
 
 
@@ -43,7 +43,7 @@ def metrics_upsert(spark: SparkSession, root: str, target: Optional[str] = None)
     rows = T.tick_metrics(spark, root).where(F.col("time").isNotNull() & F.col("symbol").isNotNull())
     for i in range(2):
         S.upsert_last_wins(
-            spark, rows, base + "/metrics", f"{base}/staging-{i}", ["symbol", "time"], [F.col("seq").desc()]
+            spark, rows, base + "/metrics", f"{base}/staging-{i}", ["symbol", "time"], ["seq"]
         )
     return spark.read.parquet(base + "/metrics").select(*METRIC_STORE_COLUMNS)
 
@@ -58,7 +58,7 @@ def windows_append(spark: SparkSession, root: str, target: Optional[str] = None)
     for _ in range(2):
         S.append_first_wins(
             spark, good.drop("reasons", "is_valid"), base + "/windows",
-            ["time", "symbol", "window_type"], [F.col("seq").asc()],
+            ["time", "symbol", "window_type"], ["seq"],
         )
     return spark.read.parquet(base + "/windows").select(
         "seq", "time", "symbol", "window_type", "window_start", "window_end",
@@ -73,7 +73,7 @@ def alerts_append(spark: SparkSession, root: str, target: Optional[str] = None)
         "new_id", A.alert_id(F.col("symbol"), F.col("alert_type"), F.col("time"))
     )
     for _ in range(2):
-        S.append_first_wins(spark, rows, path, ["new_id"], [F.col("id").asc()])
+        S.append_first_wins(spark, rows, path, ["new_id"], ["id"])
     return spark.read.parquet(path).select(
         "new_id", "time", "symbol", "alert_type", "severity", "message", "metric_value"
     )

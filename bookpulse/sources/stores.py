@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from bookpulse.operators.quality import earliest_per_key
+
 PARTITION = "date"
 
 
@@ -61,9 +63,10 @@ def with_partition(df: DataFrame, time_col: str = "time") -> DataFrame:
     return df.withColumn(PARTITION, F.to_date(F.col(time_col)))
 
 
-def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str], last: bool = False) -> DataFrame:
+    """One row per key, the first by ``order`` (the last with ``last``), picked by a
+    partial aggregate so repeated keys collapse before the shuffle."""
+    return earliest_per_key(df, key, order, last)
 
 
 def append_first_wins(
@@ -71,11 +74,11 @@ def append_first_wins(
     rows: DataFrame,
     path: str,
     key: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[str],
     time_col: str = "time",
     max_records_per_file: int | None = None,
 ) -> None:
-    """Append rows whose key is not stored yet; within the batch the first by ``order`` wins.
+    """Append rows whose key is not stored yet; within the batch the first by the ``order`` columns wins.
 
     Rows already stored are never changed, so loading the same rows again is a
     no-op.  The anti-join reads only the partitions the batch touches.
@@ -98,16 +101,17 @@ def upsert_last_wins(
     path: str,
     staging: str,
     key: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[str],
     time_col: str = "time",
 ) -> None:
-    """Replace every value column of a stored key by the batch's last row for it.
+    """Replace every value column of a stored key by the batch's last row for it
+    (last by the ``order`` columns).
 
     Nulls in the winning row replace stored values.  Only the partitions the
     batch touches are rewritten: the merged partitions are staged first, then
     swapped in with a dynamic partition overwrite.
     """
-    batch = first_per_key(with_partition(rows, time_col), key, order)
+    batch = first_per_key(with_partition(rows, time_col), key, order, last=True)
     stored = read_store(spark, path)
     if stored is None:
         batch.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
