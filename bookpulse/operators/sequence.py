@@ -29,6 +29,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookpulse.operators.joins import BROADCAST_MAX_ROWS
 from bookpulse.session import checkpoint_base
 
 DEFAULT_BUCKET_SECONDS = 3600
@@ -154,21 +155,24 @@ def greedy_keep(
     checkpoint_base(df.sparkSession)
     step2 = step2.checkpoint()
 
-    # 3. short runs: fold each run inside one aggregate.
-    row = F.struct(F.col("_t").alias("t"), *[F.col(c) for c in order], F.struct(*cols).alias("row"))
-    runs = step2.groupBy(*key, "_run").agg(
-        F.count(F.lit(1)).alias("_n"), F.collect_list(row).alias("_rows")
-    )
-    short = runs.where(F.col("_n") <= max_fold_run).select(
-        F.explode(_fold_kept(F.array_sort(F.col("_rows")), gap_us)).alias("k")
-    )
-    kept_short = short.select("k.row.*")
-
+    # 3. run sizes (a partial count per map task): long runs are set aside before
+    # any run is gathered, so no run longer than ``max_fold_run`` is ever collected.
     sizes = step2.groupBy(*key, "_run").agg(F.count(F.lit(1)).alias("_n"))
     long_runs = sizes.where(F.col("_n") > max_fold_run).select(*key, "_run")
-    if long_runs.isEmpty():
+    n_long = long_runs.limit(BROADCAST_MAX_ROWS + 1).count()
+    long_side = F.broadcast(long_runs) if n_long <= BROADCAST_MAX_ROWS else long_runs
+    short_rows = step2 if n_long == 0 else step2.join(long_side, on=[*key, "_run"], how="left_anti")
+
+    # 4. short runs: fold each run inside one aggregate.
+    row = F.struct(F.col("_t").alias("t"), *[F.col(c) for c in order], F.struct(*cols).alias("row"))
+    runs = short_rows.groupBy(*key, "_run").agg(F.collect_list(row).alias("_rows"))
+    short = runs.select(F.explode(_fold_kept(F.array_sort(F.col("_rows")), gap_us)).alias("k"))
+    kept_short = short.select("k.row.*")
+    if n_long == 0:
         return kept_short
-    long_rows = step2.join(long_runs, on=[*key, "_run"], how="left_semi")
+
+    # 5. long runs: pointer doubling over joins.
+    long_rows = step2.join(long_side, on=[*key, "_run"], how="left_semi")
     kept_long = _pointer_doubling(long_rows, key, order, gap_us, bucket_seconds, time_col)
     return kept_short.unionByName(kept_long.select(*cols))
 
