@@ -6,7 +6,9 @@ key's timeline into fixed time buckets, partition by ``(key, bucket)``, and
 seed every bucket with what the rows before it left behind.  The seeds come
 from a per-bucket aggregate (one row per key and bucket), so the only large
 shuffle is on ``(key, bucket)`` and its size per task is bounded by the
-bucket length, not by the key.
+bucket length, not by the key.  When one bucket of one key is itself too hot
+(a burst), buckets are cut by row count instead, from a range partitioning of
+the rows in key and tick order.
 
 ``carry``
     For every row, the latest non-null value of some columns among the rows
@@ -33,6 +35,8 @@ from bookpulse.operators.joins import BROADCAST_MAX_ROWS
 from bookpulse.session import checkpoint_base
 
 DEFAULT_BUCKET_SECONDS = 3600
+# Most rows one (key, time bucket) may hold; above it, buckets are cut by row count.
+MAX_BUCKET_ROWS = 2_000_000
 # Longest run folded inside one aggregate; longer runs use pointer doubling.
 MAX_FOLD_RUN = 50_000
 
@@ -42,6 +46,37 @@ def bucket_of(time_col: Column, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(time_col) / F.lit(us)).cast("bigint")
 
 
+def bucketed(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    time_col: str,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
+) -> DataFrame:
+    """``df`` with ``_bkt``, a bucket id that grows with ``order`` inside each key.
+
+    Buckets are fixed time spans when no (key, span) holds more than
+    ``max_bucket_rows`` rows (checked with a partial count per span).  Otherwise
+    a span of one key is too hot for one task: the rows are range-partitioned on
+    ``(key, order)`` into partitions of about ``max_bucket_rows / 2`` rows, which
+    splits a hot key and a hot span alike, and the partition id becomes the
+    bucket.  That assignment is written once to the shared checkpoint folder so
+    every later use of the rows sees the same buckets.
+    """
+    key, order = list(key), list(order)
+    timed = df.withColumn("_bkt", bucket_of(F.col(time_col), bucket_seconds))
+    sizes = timed.groupBy(*key, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
+    most, total = sizes.agg(F.max("_n"), F.sum("_n")).first()
+    if most is None or most <= max_bucket_rows:
+        return timed
+    spark = df.sparkSession
+    checkpoint_base(spark)
+    parts = max(spark.sparkContext.defaultParallelism, -(-2 * int(total) // max_bucket_rows))
+    ranged = df.repartitionByRange(parts, *[F.col(c) for c in [*key, *order]])
+    return ranged.withColumn("_bkt", F.spark_partition_id().cast("bigint")).checkpoint()
+
+
 def carry(
     df: DataFrame,
     key: Sequence[str],
@@ -51,16 +86,18 @@ def carry(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     reverse: bool = False,
     prefix: str = "prev_",
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Add ``{prefix}{v}``: the nearest earlier (or later) non-null ``v`` of the key.
 
     ``order`` lists the columns that order rows within a key; the first is
     normally ``time_col``.  Rows with a null ``time_col`` must be removed first.
 
-    The input is shuffled once, on ``(key, bucket)``.  One window pass gives
-    each row the value carried within its bucket and the bucket's own edge
-    value; the edges (one row per bucket) are turned into seeds for the
-    following buckets and joined back on the same partitioning.
+    The input is shuffled once, on ``(key, bucket)`` (buckets as in
+    :func:`bucketed`).  One window pass gives each row the value carried within
+    its bucket and the bucket's own edge value; the edges (one row per bucket)
+    are turned into seeds for the following buckets and joined back on the same
+    partitioning.
     """
     key = list(key)
     order = list(order)
@@ -71,7 +108,7 @@ def carry(
         w_in = w_in.rowsBetween(1, Window.unboundedFollowing)
     else:
         w_in = w_in.rowsBetween(Window.unboundedPreceding, -1)
-    within = df.withColumn("_bkt", bucket_of(F.col(time_col), bucket_seconds))
+    within = bucketed(df, key, order, time_col, bucket_seconds, max_bucket_rows)
     for v in values:
         within = within.withColumn(f"_in_{v}", pick(F.col(v), ignorenulls=True).over(w_in))
         within = within.withColumn(f"_edge_{v}", pick(F.col(v), ignorenulls=True).over(w_bucket))
@@ -118,6 +155,7 @@ def greedy_keep(
     gap_seconds: float,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     max_fold_run: int = MAX_FOLD_RUN,
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Rows kept by the gap rule, per key in order of ``(time_col, *ties)``.
 
@@ -136,7 +174,7 @@ def greedy_keep(
 
     # 1. previous row time -> run starts (a gap of at least `gap` resets the fold).
     step1 = df.withColumn("_t", F.unix_micros(F.col(time_col)))
-    step1 = carry(step1, key, order, ["_t"], time_col, bucket_seconds)
+    step1 = carry(step1, key, order, ["_t"], time_col, bucket_seconds, max_bucket_rows=max_bucket_rows)
     step1 = step1.withColumn(
         "_start",
         F.when(
@@ -145,7 +183,7 @@ def greedy_keep(
         ),
     ).drop("prev__t")
     # 2. run id = the latest run start at or before the row.
-    step2 = carry(step1, key, order, ["_start"], time_col, bucket_seconds)
+    step2 = carry(step1, key, order, ["_start"], time_col, bucket_seconds, max_bucket_rows=max_bucket_rows)
     step2 = step2.withColumn("_run", F.coalesce(F.col("_start"), F.col("prev__start"))).drop(
         "prev__start"
     )
@@ -173,7 +211,7 @@ def greedy_keep(
 
     # 5. long runs: pointer doubling over joins.
     long_rows = step2.join(long_side, on=[*key, "_run"], how="left_semi")
-    kept_long = _pointer_doubling(long_rows, key, order, gap_us, bucket_seconds, time_col)
+    kept_long = _pointer_doubling(long_rows, key, order, gap_us, bucket_seconds, time_col, max_bucket_rows)
     return kept_short.unionByName(kept_long.select(*cols))
 
 
@@ -184,6 +222,7 @@ def _pointer_doubling(
     gap_us: int,
     bucket_seconds: int,
     time_col: str,
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Exact gap fold of long runs with O(log n) rounds of joins.
 
@@ -224,6 +263,7 @@ def _pointer_doubling(
         bucket_seconds,
         reverse=True,
         prefix="next",
+        max_bucket_rows=max_bucket_rows,
     )
     jump = (
         looked.where(F.col("_kind") == 0)

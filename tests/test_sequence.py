@@ -75,3 +75,46 @@ def test_carry_reverse_finds_next(spark):
         ordered = sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2]))
         for a, b in zip(ordered, ordered[1:] + [None]):
             assert got[a[2]] == (b[2] if b else None)
+
+
+def test_carry_with_row_count_buckets_is_lag(spark):
+    # a bound of 10 rows per bucket sends the made-up events through range partitioning
+    rows = _random_events(n=200)
+    df = spark.createDataFrame(rows, "key string, time timestamp, id long").withColumn("v", F.col("id"))
+    out = sequence.carry(df, ["key"], ["time", "id"], ["v"], "time", bucket_seconds=3600, max_bucket_rows=10)
+    got = {r.id: r.prev_v for r in out.collect()}
+    assert len(got) == len(rows)
+    for k in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2]))
+        prev = None
+        for r in ordered:
+            assert got[r[2]] == prev
+            prev = r[2]
+
+
+def test_greedy_keep_with_row_count_buckets_matches_brute_force(spark):
+    rows = _random_events(n=150)
+    df = spark.createDataFrame(rows, "key string, time timestamp, id long")
+    for max_run in (sequence.MAX_FOLD_RUN, 3):
+        kept = sequence.greedy_keep(
+            df, ["key"], "time", ["id"], 60, max_fold_run=max_run, max_bucket_rows=10
+        )
+        got = sorted((r.key, r.time) for r in kept.collect())
+        want = []
+        for k in sorted({r[0] for r in rows}):
+            want += [(k, t) for t in brute_keep([r[1] for r in rows if r[0] == k], timedelta(seconds=60))]
+        assert got == sorted(want)
+
+
+def test_hot_bucket_is_split_by_row_count(spark):
+    # made-up burst: 300 rows of one key inside one second
+    from datetime import datetime as dt
+
+    start = dt(2026, 3, 2, 10, 0, 0)
+    rows = [("HOT", start + timedelta(microseconds=i * 1000), i) for i in range(300)]
+    df = spark.createDataFrame(rows, "key string, time timestamp, id long")
+    out = sequence.bucketed(df, ["key"], ["time", "id"], "time", 3600, max_bucket_rows=40)
+    sizes = [r["count"] for r in out.groupBy("_bkt").count().collect()]
+    assert sum(sizes) == 300 and len(sizes) > 1 and max(sizes) <= 40
+    ids = sorted((r.id, r._bkt) for r in out.collect())
+    assert [b for _, b in ids] == sorted(b for _, b in ids)  # buckets follow tick order
