@@ -137,6 +137,7 @@ def with_context(
     params: Params = DEFAULT,
     bucket_seconds: int = sequence.DEFAULT_BUCKET_SECONDS,
     baselines: DataFrame | None = None,
+    max_bucket_rows: int | None = None,
 ) -> DataFrame:
     """Ticks with ``prev_tick`` (time and imbalance of the symbol's preceding tick)
     and ``baseline`` (latest closed spread baseline), from one ordered pass.
@@ -161,7 +162,8 @@ def with_context(
     )
     both = tick_rows.unionByName(base_rows, allowMissingColumns=True)
     carried = sequence.carry(
-        both, ["symbol"], ["time", "_kind", *TICK_ORDER[1:]], ["tick", "_baseline"], "time", bucket_seconds
+        both, ["symbol"], ["time", "_kind", *TICK_ORDER[1:]], ["tick", "_baseline"], "time", bucket_seconds,
+        max_bucket_rows=max_bucket_rows,
     )
     return (
         carried.where(F.col("_kind") == 1)
@@ -182,16 +184,26 @@ def detect(context: DataFrame, *alerts: Column) -> DataFrame:
     return context.select(F.inline(raised))
 
 
-def all_alerts(ticks: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Bag union of the four detectors, before rate limiting, in one pass."""
-    ctx = with_context(ticks, params)
+def all_alerts(ticks: DataFrame, params: Params = DEFAULT, max_bucket_rows: int | None = None) -> DataFrame:
+    """Bag union of the four detectors, before rate limiting, in one pass.
+
+    ``max_bucket_rows`` turns on the hot-bucket check of the ordered pass; give it
+    when ``ticks`` is a written table, so the check is a cheap scan.
+    """
+    ctx = with_context(ticks, params, max_bucket_rows=max_bucket_rows)
     return detect(ctx, extreme_alert(params), flip_alert(), velocity_alert(params), spread_alert(params))
 
 
-def cooldown(alerts: DataFrame, params: Params = DEFAULT, ties: tuple[str, ...] = ("update_id", "seq")) -> DataFrame:
+def cooldown(
+    alerts: DataFrame,
+    params: Params = DEFAULT,
+    ties: tuple[str, ...] = ("update_id", "seq"),
+    max_bucket_rows: int | None = None,
+) -> DataFrame:
     """Per (symbol, alert_type): keep an alert, drop the rest for ``cooldown`` seconds."""
     return sequence.greedy_keep(
-        alerts, ["symbol", "alert_type"], "time", list(ties), params.cooldown_seconds
+        alerts, ["symbol", "alert_type"], "time", list(ties), params.cooldown_seconds,
+        max_bucket_rows=max_bucket_rows,
     )
 
 

@@ -6,9 +6,10 @@ key's timeline into fixed time buckets, partition by ``(key, bucket)``, and
 seed every bucket with what the rows before it left behind.  The seeds come
 from a per-bucket aggregate (one row per key and bucket), so the only large
 shuffle is on ``(key, bucket)`` and its size per task is bounded by the
-bucket length, not by the key.  When one bucket of one key is itself too hot
-(a burst), buckets are cut by row count instead, from a range partitioning of
-the rows in key and tick order.
+bucket length, not by the key.  When one bucket of one key may itself be too
+hot (a burst), a caller passes ``max_bucket_rows``: the bucket sizes are
+checked and, above the bound, buckets are cut by row count instead, from a
+range partitioning of the rows in key and tick order.
 
 ``carry``
     For every row, the latest non-null value of some columns among the rows
@@ -52,20 +53,23 @@ def bucketed(
     order: Sequence[str],
     time_col: str,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    max_bucket_rows: int = MAX_BUCKET_ROWS,
+    max_bucket_rows: int | None = None,
 ) -> DataFrame:
     """``df`` with ``_bkt``, a bucket id that grows with ``order`` inside each key.
 
-    Buckets are fixed time spans when no (key, span) holds more than
-    ``max_bucket_rows`` rows (checked with a partial count per span).  Otherwise
-    a span of one key is too hot for one task: the rows are range-partitioned on
-    ``(key, order)`` into partitions of about ``max_bucket_rows / 2`` rows, which
+    Buckets are fixed time spans.  With ``max_bucket_rows`` the spans are first
+    checked with a partial count per (key, span), an extra pass over the input
+    that is cheap when the input is a written table.  When a span holds more
+    rows than the bound, it is too hot for one task: the rows are range-partitioned
+    on ``(key, order)`` into partitions of about ``max_bucket_rows / 2`` rows, which
     splits a hot key and a hot span alike, and the partition id becomes the
     bucket.  That assignment is written once to the shared checkpoint folder so
     every later use of the rows sees the same buckets.
     """
     key, order = list(key), list(order)
     timed = df.withColumn("_bkt", bucket_of(F.col(time_col), bucket_seconds))
+    if max_bucket_rows is None:
+        return timed
     sizes = timed.groupBy(*key, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
     most, total = sizes.agg(F.max("_n"), F.sum("_n")).first()
     if most is None or most <= max_bucket_rows:
@@ -86,12 +90,15 @@ def carry(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     reverse: bool = False,
     prefix: str = "prev_",
-    max_bucket_rows: int = MAX_BUCKET_ROWS,
+    max_bucket_rows: int | None = None,
 ) -> DataFrame:
     """Add ``{prefix}{v}``: the nearest earlier (or later) non-null ``v`` of the key.
 
     ``order`` lists the columns that order rows within a key; the first is
     normally ``time_col``.  Rows with a null ``time_col`` must be removed first.
+    A ``_bkt`` column already on the input (from :func:`bucketed` with the same
+    key and order) is used as it is and kept; otherwise buckets are time spans,
+    checked against ``max_bucket_rows`` when it is given.
 
     The input is shuffled once, on ``(key, bucket)`` (buckets as in
     :func:`bucketed`).  One window pass gives each row the value carried within
@@ -108,7 +115,8 @@ def carry(
         w_in = w_in.rowsBetween(1, Window.unboundedFollowing)
     else:
         w_in = w_in.rowsBetween(Window.unboundedPreceding, -1)
-    within = bucketed(df, key, order, time_col, bucket_seconds, max_bucket_rows)
+    given = "_bkt" in df.columns
+    within = df if given else bucketed(df, key, order, time_col, bucket_seconds, max_bucket_rows)
     for v in values:
         within = within.withColumn(f"_in_{v}", pick(F.col(v), ignorenulls=True).over(w_in))
         within = within.withColumn(f"_edge_{v}", pick(F.col(v), ignorenulls=True).over(w_bucket))
@@ -127,7 +135,8 @@ def carry(
     joined = within.drop(*[f"_edge_{v}" for v in values]).join(seeds, on=[*key, "_bkt"], how="left")
     for v in values:
         joined = joined.withColumn(f"{prefix}{v}", F.coalesce(F.col(f"_in_{v}"), F.col(f"_seed_{v}")))
-    return joined.drop("_bkt", *[f"_seed_{v}" for v in values], *[f"_in_{v}" for v in values])
+    joined = joined.drop(*[f"_seed_{v}" for v in values], *[f"_in_{v}" for v in values])
+    return joined if given else joined.drop("_bkt")
 
 
 def _fold_kept(run: Column, gap_us: int) -> Column:
@@ -155,7 +164,7 @@ def greedy_keep(
     gap_seconds: float,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     max_fold_run: int = MAX_FOLD_RUN,
-    max_bucket_rows: int = MAX_BUCKET_ROWS,
+    max_bucket_rows: int | None = None,
 ) -> DataFrame:
     """Rows kept by the gap rule, per key in order of ``(time_col, *ties)``.
 
@@ -173,8 +182,10 @@ def greedy_keep(
     order = [time_col, *ties]
 
     # 1. previous row time -> run starts (a gap of at least `gap` resets the fold).
-    step1 = df.withColumn("_t", F.unix_micros(F.col(time_col)))
-    step1 = carry(step1, key, order, ["_t"], time_col, bucket_seconds, max_bucket_rows=max_bucket_rows)
+    # Both carries share one bucketing of the rows.
+    step1 = bucketed(df, key, order, time_col, bucket_seconds, max_bucket_rows)
+    step1 = step1.withColumn("_t", F.unix_micros(F.col(time_col)))
+    step1 = carry(step1, key, order, ["_t"], time_col, bucket_seconds)
     step1 = step1.withColumn(
         "_start",
         F.when(
@@ -183,9 +194,9 @@ def greedy_keep(
         ),
     ).drop("prev__t")
     # 2. run id = the latest run start at or before the row.
-    step2 = carry(step1, key, order, ["_start"], time_col, bucket_seconds, max_bucket_rows=max_bucket_rows)
+    step2 = carry(step1, key, order, ["_start"], time_col, bucket_seconds)
     step2 = step2.withColumn("_run", F.coalesce(F.col("_start"), F.col("prev__start"))).drop(
-        "prev__start"
+        "prev__start", "_bkt"
     )
     step2 = step2.withColumn("_is_start", F.col("_start").isNotNull()).drop("_start")
     # The labelled rows feed both the run-length check and the fold: write them
@@ -222,7 +233,7 @@ def _pointer_doubling(
     gap_us: int,
     bucket_seconds: int,
     time_col: str,
-    max_bucket_rows: int = MAX_BUCKET_ROWS,
+    max_bucket_rows: int | None = None,
 ) -> DataFrame:
     """Exact gap fold of long runs with O(log n) rounds of joins.
 

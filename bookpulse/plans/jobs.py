@@ -45,7 +45,12 @@ def book_metrics_job(
 
 
 def alert_job(
-    spark: SparkSession, root: str, params: Params = DEFAULT, target: Optional[str] = None, runs: int = 2
+    spark: SparkSession,
+    root: str,
+    params: Params = DEFAULT,
+    target: Optional[str] = None,
+    runs: int = 2,
+    max_bucket_rows: int = sequence.MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Validated metrics through the four detectors and the cooldown into the alerts table.
 
@@ -57,7 +62,14 @@ def alert_job(
     good, bad = Q.split_valid(checked)
     bad.write.mode("overwrite").parquet(base + "/quarantine")
     ticks = Q.earliest_per_key(good, Q.DELIVERY_KEY, ["seq"]).drop("reasons", "is_valid")
-    kept = A.cooldown(A.all_alerts(ticks, params), params)
+    # The valid ticks and the raised alerts are written once, so the ordered passes
+    # can check for a hot (symbol, time bucket) with a cheap scan and cut buckets
+    # by row count when one is found.
+    ticks = S.written(spark, ticks, base + "/valid-ticks")
+    raised = S.written(
+        spark, A.all_alerts(ticks, params, max_bucket_rows=max_bucket_rows), base + "/raised"
+    )
+    kept = A.cooldown(raised, params, max_bucket_rows=max_bucket_rows)
     rows = A.to_alert_rows(kept)
     for _ in range(runs):
         S.append_first_wins(spark, rows, base + "/alerts", ["id"], ["time"])
