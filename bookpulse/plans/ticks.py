@@ -261,34 +261,38 @@ def pressure_labels(spark: SparkSession, root: str) -> DataFrame:
 def price_at_time(spark: SparkSession, root: str, instants=None) -> DataFrame:
     """Forward as-of: per symbol and instant, the first record at or after the instant.
 
-    Instants are a short parameter list; each is answered by one filtered
-    aggregate (``min_by`` over time, then seq) and the answers are unioned.
+    Instants are a short parameter list.  All of them are answered in one scan
+    and one aggregate: per instant, a ``min_by`` over (time, seq) of the rows at
+    or after it (partial per map task); the answers are then unpivoted into one
+    row per symbol and instant.  A symbol with no record after an instant gives
+    no row for it.
     """
     df = _known(_ticks(spark, root))
     if instants is None:
         inst_cols = [as_of_or_max(df, None) - F.expr("INTERVAL 24 HOURS")]
     else:
         inst_cols = [F.lit(t).cast("timestamp") for t in instants]
-    parts = []
-    for inst in inst_cols:
-        hit = F.min_by(F.struct("time", "mid_price", "best_bid", "best_ask"), F.struct("time", "seq"))
-        parts.append(
-            df.where(F.col("time") >= inst)
-            .groupBy("symbol")
-            .agg(hit.alias("h"))
-            .select(
-                "symbol",
-                inst.alias("instant"),
-                F.col("h.time").alias("time"),
-                F.col("h.mid_price").alias("mid_price"),
-                F.col("h.best_bid").alias("best_bid"),
-                F.col("h.best_ask").alias("best_ask"),
-            )
+    value = F.struct("time", "mid_price", "best_bid", "best_ask")
+    hits = [
+        F.min_by(value, F.when(F.col("time") >= inst, F.struct("time", "seq"))).alias(f"_h{i}")
+        for i, inst in enumerate(inst_cols)
+    ]
+    answers = df.groupBy("symbol").agg(*hits)
+    per_instant = F.array(
+        *[F.struct(inst.alias("instant"), F.col(f"_h{i}").alias("h")) for i, inst in enumerate(inst_cols)]
+    )
+    return (
+        answers.select("symbol", F.inline(per_instant))
+        .where(F.col("h").isNotNull())
+        .select(
+            "symbol",
+            "instant",
+            F.col("h.time").alias("time"),
+            F.col("h.mid_price").alias("mid_price"),
+            F.col("h.best_bid").alias("best_bid"),
+            F.col("h.best_ask").alias("best_ask"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
 
 
 def active_symbols(spark: SparkSession, root: str, as_of=None, ttl_seconds: int = 60) -> DataFrame:
