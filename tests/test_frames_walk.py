@@ -181,3 +181,18 @@ def test_metric_groups_match_walk(spark, data_dir, folder, name):
     for g, w in zip(sorted(got, key=key), sorted(want, key=key)):
         for col in ["frame_id", "symbol", "time", *cols]:
             assert _same(g[col], w[col]), (col, g, w)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quality_counts_match_walk(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    all_frames = _frames(root)
+    decoded = frames.undecodable_frame_count(spark, root).first()
+    assert decoded.frames == len(all_frames)
+    assert decoded.decoded + decoded.undecodable == len(all_frames)
+    assert decoded.decoded == frames.parse_depth_frames(spark, root).count()
+    strict = [t for t in (R.strict_tick(p) for *_, p in all_frames) if t is not None]
+    counts = frames.downsample_rejected_count(spark, root).first()
+    assert (counts.accepted, counts.rejected) == (
+        sum(1 for t in strict if t[0]), sum(1 for t in strict if not t[0])
+    )
