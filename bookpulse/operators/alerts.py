@@ -138,6 +138,7 @@ def with_context(
     bucket_seconds: int = sequence.DEFAULT_BUCKET_SECONDS,
     baselines: DataFrame | None = None,
     max_bucket_rows: int | None = None,
+    row_parts: int | None = None,
 ) -> DataFrame:
     """Ticks with ``prev_tick`` (time and imbalance of the symbol's preceding tick)
     and ``baseline`` (latest closed spread baseline), from one ordered pass.
@@ -163,7 +164,7 @@ def with_context(
     both = tick_rows.unionByName(base_rows, allowMissingColumns=True)
     carried = sequence.carry(
         both, ["symbol"], ["time", "_kind", *TICK_ORDER[1:]], ["tick", "_baseline"], "time", bucket_seconds,
-        max_bucket_rows=max_bucket_rows,
+        max_bucket_rows=max_bucket_rows, row_parts=row_parts,
     )
     return (
         carried.where(F.col("_kind") == 1)
@@ -172,10 +173,14 @@ def with_context(
     )
 
 
-def with_previous_tick(ticks: DataFrame, bucket_seconds: int = sequence.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def with_previous_tick(
+    ticks: DataFrame, bucket_seconds: int = sequence.DEFAULT_BUCKET_SECONDS, row_parts: int | None = None
+) -> DataFrame:
     """Ticks with ``prev_tick``: time and imbalance of the symbol's preceding tick."""
     df = ticks.withColumn("tick", F.struct("time", "imbalance_ratio"))
-    return sequence.carry(df, ["symbol"], TICK_ORDER, ["tick"], "time", bucket_seconds).drop("tick")
+    return sequence.carry(
+        df, ["symbol"], TICK_ORDER, ["tick"], "time", bucket_seconds, row_parts=row_parts
+    ).drop("tick")
 
 
 def detect(context: DataFrame, *alerts: Column) -> DataFrame:
@@ -184,13 +189,16 @@ def detect(context: DataFrame, *alerts: Column) -> DataFrame:
     return context.select(F.inline(raised))
 
 
-def all_alerts(ticks: DataFrame, params: Params = DEFAULT, max_bucket_rows: int | None = None) -> DataFrame:
+def all_alerts(
+    ticks: DataFrame, params: Params = DEFAULT, max_bucket_rows: int | None = None, row_parts: int | None = None
+) -> DataFrame:
     """Bag union of the four detectors, before rate limiting, in one pass.
 
     ``max_bucket_rows`` turns on the hot-bucket check of the ordered pass; give it
-    when ``ticks`` is a written table, so the check is a cheap scan.
+    when ``ticks`` is a written table, so the check is a cheap scan; or pass
+    ``row_parts`` when a hot bucket was already found on the stored table.
     """
-    ctx = with_context(ticks, params, max_bucket_rows=max_bucket_rows)
+    ctx = with_context(ticks, params, max_bucket_rows=max_bucket_rows, row_parts=row_parts)
     return detect(ctx, extreme_alert(params), flip_alert(), velocity_alert(params), spread_alert(params))
 
 

@@ -54,6 +54,7 @@ def bucketed(
     time_col: str,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     max_bucket_rows: int | None = None,
+    row_parts: int | None = None,
 ) -> DataFrame:
     """``df`` with ``_bkt``, a bucket id that grows with ``order`` inside each key.
 
@@ -65,22 +66,44 @@ def bucketed(
     splits a hot key and a hot span alike, and the partition id becomes the
     bucket.  That assignment is written once to the shared checkpoint folder so
     every later use of the rows sees the same buckets.
+
+    A caller that has already found a hot bucket on a cheaper table (see
+    :func:`row_parts_for`) passes ``row_parts`` and skips the check.
     """
     key, order = list(key), list(order)
-    timed = df.withColumn("_bkt", bucket_of(F.col(time_col), bucket_seconds))
-    if max_bucket_rows is None:
-        return timed
-    sizes = timed.groupBy(*key, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
-    most, total = sizes.agg(F.max("_n"), F.sum("_n")).first()
-    if most is None or most <= max_bucket_rows:
-        return timed
-    spark = df.sparkSession
-    checkpoint_base(spark)
-    parts = max(spark.sparkContext.defaultParallelism, -(-2 * int(total) // max_bucket_rows))
-    ranged = df.repartitionByRange(parts, *[F.col(c) for c in [*key, *order]])
+    if row_parts is None:
+        timed = df.withColumn("_bkt", bucket_of(F.col(time_col), bucket_seconds))
+        if max_bucket_rows is None:
+            return timed
+        row_parts = row_parts_for(timed, key, time_col, bucket_seconds, max_bucket_rows)
+        if row_parts is None:
+            return timed
+    checkpoint_base(df.sparkSession)
+    ranged = df.repartitionByRange(row_parts, *[F.col(c) for c in [*key, *order]])
     return ranged.withColumn("_bkt", F.spark_partition_id().cast("bigint")).checkpoint()
 
 
+def row_parts_for(
+    df: DataFrame,
+    key: Sequence[str],
+    time_col: str,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    max_bucket_rows: int = MAX_BUCKET_ROWS,
+) -> int | None:
+    """How many row-count buckets to cut ``df`` into when some (key, time span)
+    holds more than ``max_bucket_rows`` rows; None when no span does.
+
+    One partial count per (key, span): cheap on a plain scan of the key and time
+    columns, which also bounds any subset of its rows under the same key.
+    """
+    spans = df.groupBy(*key, bucket_of(F.col(time_col), bucket_seconds).alias("_span"))
+    most, total = spans.agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n"), F.sum("_n")).first()
+    if most is None or most <= max_bucket_rows:
+        return None
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return max(parallelism, -(-2 * int(total) // max_bucket_rows))
+
+
 def carry(
     df: DataFrame,
     key: Sequence[str],
@@ -91,6 +114,7 @@ def carry(
     reverse: bool = False,
     prefix: str = "prev_",
     max_bucket_rows: int | None = None,
+    row_parts: int | None = None,
 ) -> DataFrame:
     """Add ``{prefix}{v}``: the nearest earlier (or later) non-null ``v`` of the key.
 
@@ -116,7 +140,7 @@ def carry(
     else:
         w_in = w_in.rowsBetween(Window.unboundedPreceding, -1)
     given = "_bkt" in df.columns
-    within = df if given else bucketed(df, key, order, time_col, bucket_seconds, max_bucket_rows)
+    within = df if given else bucketed(df, key, order, time_col, bucket_seconds, max_bucket_rows, row_parts)
     for v in values:
         within = within.withColumn(f"_in_{v}", pick(F.col(v), ignorenulls=True).over(w_in))
         within = within.withColumn(f"_edge_{v}", pick(F.col(v), ignorenulls=True).over(w_bucket))
@@ -165,6 +189,7 @@ def greedy_keep(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     max_fold_run: int = MAX_FOLD_RUN,
     max_bucket_rows: int | None = None,
+    row_parts: int | None = None,
 ) -> DataFrame:
     """Rows kept by the gap rule, per key in order of ``(time_col, *ties)``.
 
@@ -183,7 +208,7 @@ def greedy_keep(
 
     # 1. previous row time -> run starts (a gap of at least `gap` resets the fold).
     # Both carries share one bucketing of the rows.
-    step1 = bucketed(df, key, order, time_col, bucket_seconds, max_bucket_rows)
+    step1 = bucketed(df, key, order, time_col, bucket_seconds, max_bucket_rows, row_parts)
     step1 = step1.withColumn("_t", F.unix_micros(F.col(time_col)))
     step1 = carry(step1, key, order, ["_t"], time_col, bucket_seconds)
     step1 = step1.withColumn(

@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookpulse.config import DEFAULT, Params
+from bookpulse.functions.book import norm_symbol
 from bookpulse.operators import alerts as A
 from bookpulse.operators import quality as Q
+from bookpulse.operators import sequence
 from bookpulse.operators import topk
 from bookpulse.operators import windows as W
 from bookpulse.sources import tables as T
@@ -36,6 +38,20 @@ def valid(spark: SparkSession, root: str) -> DataFrame:
     return Q.valid_ticks(_ticks(spark, root))
 
 
+def row_parts(spark: SparkSession, root: str, max_bucket_rows: int = sequence.MAX_BUCKET_ROWS) -> int | None:
+    """Row-count buckets for the ordered passes over valid ticks when a stored
+    symbol-hour holds more than ``max_bucket_rows`` rows, else None.
+
+    Valid ticks are a subset of the stored rows under the same normalised symbol
+    and time, so the stored table's counts bound theirs (the spread baselines
+    joined into the pass add at most 120 rows a symbol-hour).  Counting them
+    reads two columns of the stored table.
+    """
+    stored = _ticks(spark, root).where(F.col("time").isNotNull())
+    keys = stored.select(norm_symbol(F.col("symbol")).alias("symbol"), "time")
+    return sequence.row_parts_for(keys, ["symbol"], "time", sequence.DEFAULT_BUCKET_SECONDS, max_bucket_rows)
+
+
 # ------------------------------------------------------------- validation
 
 
@@ -94,36 +110,47 @@ def alert_extreme_imbalance(spark: SparkSession, root: str, params: Params = DEF
     return A.detect(valid(spark, root), A.extreme_alert(params)).select(*_ALERT_OUT)
 
 
-def alert_imbalance_flip(spark: SparkSession, root: str) -> DataFrame:
+def alert_imbalance_flip(
+    spark: SparkSession, root: str, max_bucket_rows: int = sequence.MAX_BUCKET_ROWS
+) -> DataFrame:
     """Sign flips of imbalance between consecutive valid ticks of a symbol."""
-    prev = A.with_previous_tick(valid(spark, root))
+    prev = A.with_previous_tick(valid(spark, root), row_parts=row_parts(spark, root, max_bucket_rows))
     out = prev.select(A.flip_alert().alias("a"), A.flip_direction().alias("direction"))
     return out.where(F.col("a").isNotNull()).select(*[f"a.{c}" for c in _ALERT_OUT], "direction")
 
 
-def alert_velocity_spike(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
+def alert_velocity_spike(
+    spark: SparkSession, root: str, params: Params = DEFAULT, max_bucket_rows: int = sequence.MAX_BUCKET_ROWS
+) -> DataFrame:
     """Imbalance moving faster than the threshold between consecutive valid ticks."""
-    prev = A.with_previous_tick(valid(spark, root))
+    prev = A.with_previous_tick(valid(spark, root), row_parts=row_parts(spark, root, max_bucket_rows))
     return A.detect(prev, A.velocity_alert(params)).select(*_ALERT_OUT)
 
 
-def alert_spread_widening(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
+def alert_spread_widening(
+    spark: SparkSession, root: str, params: Params = DEFAULT, max_bucket_rows: int = sequence.MAX_BUCKET_ROWS
+) -> DataFrame:
     """Spread above the multiplier times the latest closed five-minute baseline."""
-    ctx = A.with_context(valid(spark, root), params)
+    ctx = A.with_context(valid(spark, root), params, row_parts=row_parts(spark, root, max_bucket_rows))
     out = ctx.select(A.spread_alert(params).alias("a"), F.col("baseline"))
     return out.where(F.col("a").isNotNull()).select(*[f"a.{c}" for c in _ALERT_OUT], "baseline")
 
 
-def alerts_union(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
+def alerts_union(
+    spark: SparkSession, root: str, params: Params = DEFAULT, max_bucket_rows: int = sequence.MAX_BUCKET_ROWS
+) -> DataFrame:
     """All detector alerts over valid ticks as one bag, before rate limiting."""
-    return A.all_alerts(valid(spark, root), params).select(
+    parts = row_parts(spark, root, max_bucket_rows)
+    return A.all_alerts(valid(spark, root), params, row_parts=parts).select(
         "seq", "time", "symbol", "alert_type", "severity", "metric_value"
     )
 
 
-def imbalance_velocity(spark: SparkSession, root: str) -> DataFrame:
+def imbalance_velocity(
+    spark: SparkSession, root: str, max_bucket_rows: int = sequence.MAX_BUCKET_ROWS
+) -> DataFrame:
     """Signed change of imbalance per second from the symbol's previous valid tick."""
-    prev = A.with_previous_tick(valid(spark, root))
+    prev = A.with_previous_tick(valid(spark, root), row_parts=row_parts(spark, root, max_bucket_rows))
     dt = (F.unix_micros("time") - F.unix_micros("prev_tick.time")) / F.lit(1_000_000.0)
     velocity = F.when(
         F.col("prev_tick").isNotNull() & (dt != 0),

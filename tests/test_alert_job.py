@@ -22,3 +22,33 @@ def test_row_count_buckets_give_the_same_alerts(spark, data_dir, folder):
     by_rows = alerts(25)
     assert by_rows == by_time
     assert len(by_time) > 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["alerts_union", "alert_imbalance_flip", "alert_velocity_spike", "alert_spread_widening", "imbalance_velocity"],
+)
+def test_tick_passes_give_the_same_rows_with_row_count_buckets(spark, data_dir, name):
+    from bookpulse.plans import ticks
+
+    root = os.path.join(data_dir, "odd")
+    fn = getattr(ticks, name)
+    assert ticks.row_parts(spark, root, 25) is not None
+    assert ticks.row_parts(spark, root) is None
+
+    def rows(bound):
+        return sorted(tuple(str(v) for v in r) for r in fn(spark, root, max_bucket_rows=bound).collect())
+
+    assert rows(25) == rows(10**9)
+
+
+def test_stored_cooldown_gives_the_same_rows_with_row_count_buckets(spark, data_dir):
+    from bookpulse.plans import stored_alerts
+
+    root = os.path.join(data_dir, "sf0.01")
+
+    def rows(bound):
+        kept = stored_alerts.alert_cooldown(spark, root, max_bucket_rows=bound).collect()
+        return sorted((r.id, r.symbol, r.alert_type, r.time) for r in kept)
+
+    assert rows(5) == rows(10**9)
