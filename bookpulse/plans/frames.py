@@ -12,6 +12,7 @@ from bookpulse.config import DEFAULT, Params
 from bookpulse.operators import books as BK
 from bookpulse.operators import downsample as D
 from bookpulse.operators import sequence
+from bookpulse.session import checkpoint_base
 from bookpulse.sources import frames as FR
 from bookpulse.sources import tables as T
 
@@ -138,7 +139,10 @@ def book_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def snapshot_throttle(
-    spark: SparkSession, root: str, interval_seconds: float = DEFAULT.snapshot_interval_seconds
+    spark: SparkSession,
+    root: str,
+    interval_seconds: float = DEFAULT.snapshot_interval_seconds,
+    max_bucket_rows: int = sequence.MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Books the latest-book cache stores: first per symbol, then each next one at
     least ``interval_seconds`` after the last kept one."""
@@ -147,7 +151,13 @@ def snapshot_throttle(
         return books
     # Repeated frames share (time, frame_id): only the first copy can be kept.
     distinct_books = books.dropDuplicates(["frame_id", "symbol", "time"])
-    return sequence.greedy_keep(distinct_books, ["symbol"], "time", ["frame_id"], interval_seconds)
+    # The three decoded columns are written once: the fold's passes and its
+    # hot-bucket check then read them instead of decoding the payloads again.
+    checkpoint_base(spark)
+    decoded = distinct_books.checkpoint()
+    return sequence.greedy_keep(
+        decoded, ["symbol"], "time", ["frame_id"], interval_seconds, max_bucket_rows=max_bucket_rows
+    )
 
 
 def downsample_job(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:

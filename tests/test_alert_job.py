@@ -52,3 +52,15 @@ def test_stored_cooldown_gives_the_same_rows_with_row_count_buckets(spark, data_
         return sorted((r.id, r.symbol, r.alert_type, r.time) for r in kept)
 
     assert rows(5) == rows(10**9)
+
+
+def test_snapshot_throttle_gives_the_same_books_with_row_count_buckets(spark, data_dir):
+    from bookpulse.plans import frames
+
+    root = os.path.join(data_dir, "odd")
+
+    def rows(bound):
+        kept = frames.snapshot_throttle(spark, root, max_bucket_rows=bound).collect()
+        return sorted((r.frame_id, r.symbol, r.time) for r in kept)
+
+    assert rows(5) == rows(10**9)
