@@ -20,6 +20,7 @@ from bookpulse.operators import books as BK
 from bookpulse.operators import quality as Q
 from bookpulse.operators import sequence
 from bookpulse.operators import windows as W
+from bookpulse.plans import frames as FP
 from bookpulse.session import work_dir
 from bookpulse.sources import frames as FR
 from bookpulse.sources import stores as S
@@ -204,9 +205,7 @@ def live_state_entries(spark: SparkSession, root: str, params: Params = DEFAULT)
              "spread_bps", "total_volume")
 
     frames = T.depth_frames(spark, root)
-    cached = BK.cleaned(frames).select("frame_id", "symbol", "time").dropDuplicates(["frame_id", "symbol", "time"])
-    if params.snapshot_interval_seconds > 0:
-        cached = sequence.greedy_keep(cached, ["symbol"], "time", ["frame_id"], params.snapshot_interval_seconds)
+    cached = FP.snapshot_throttle(spark, root, params.snapshot_interval_seconds)
     newest_book = _newest_per(cached, ["symbol"], ["time", "frame_id"], [F.col("frame_id"), F.col("time")])
     book_values = BK.book_metrics(frames, params).select(
         "frame_id", "symbol", "time", "mid_price", F.col("imbalance_ratio").alias("imbalance"), "spread_bps",
