@@ -88,8 +88,10 @@ def windows_sliding_5m(spark: SparkSession, root: str, params: Params = DEFAULT)
 
 
 def windows_union(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
-    """Both window streams as one bag, told apart by ``window_type``."""
-    return windows_tumbling_1m(spark, root, params).unionByName(windows_sliding_5m(spark, root, params))
+    """Both window streams as one bag, told apart by ``window_type``.  The valid
+    ticks are aggregated once into one-minute panes that serve as the tumbling
+    windows and are merged into the sliding ones."""
+    return W.tumbling_and_sliding(valid(spark, root), params)
 
 
 def spread_baseline(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
