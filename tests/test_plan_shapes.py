@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
 
 from bookpulse.operators import quality as Q
 
@@ -35,3 +36,17 @@ def test_last_wins_pick_and_null_keys(spark):
     assert first == [("", "a"), ("X", "c")]
     assert last == [("", "b"), ("X", "d")]
     assert Q.earliest_per_key(df, ["k"], ["seq"]).columns == ["k", "seq", "v"]
+
+
+def test_top_k_per_key_is_limited_before_the_shuffle(spark):
+    from bookpulse.operators import topk
+
+    # made-up rows: one key ("ALL") holds every row, as the all-symbol feed does
+    rows = [("ALL", i) for i in range(1000)] + [("X", i) for i in range(3)]
+    df = spark.createDataFrame(rows, "feed string, n long")
+    out = topk.top_k(df, ["feed"], [F.col("n").desc()], 5, rank="rank")
+    plan = _plan(out)
+    assert "WindowGroupLimit" in plan
+    assert plan.rindex("WindowGroupLimit") > plan.index("Exchange")  # a partial limit runs below the shuffle
+    got = sorted((r.feed, r.rank, r.n) for r in out.collect())
+    assert got == [("ALL", k + 1, 999 - k) for k in range(5)] + [("X", k + 1, 2 - k) for k in range(3)]
