@@ -29,6 +29,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
+def vocabulary(rank_file: str | None = None) -> dict[bytes, int]:
+    """The ranks of a file, by default of the 50k vocabulary in the folder that TOKENIZER_DIR names."""
+    return read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
 def merge(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     """Fold the ranked merges over a piece's bytes.
 
@@ -90,8 +95,7 @@ def byte_pairs(docs: DataFrame, ids: list[str], text: str, rank_file: str | None
     folder that TOKENIZER_DIR names; only the driver reads it.  A null or empty
     text has no tokens.
     """
-    ranks = read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    shared = docs.sparkSession.sparkContext.broadcast(BytePairs(ranks))
+    shared = docs.sparkSession.sparkContext.broadcast(BytePairs(vocabulary(rank_file)))
 
     def work():
         pairs = shared.value

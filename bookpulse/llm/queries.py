@@ -6,16 +6,22 @@ labels come from ``{root}/labels.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bookpulse.llm.byte_pairs import byte_pairs
+from bookpulse.llm.byte_pairs import byte_pairs, vocabulary
 from bookpulse.llm.mixing import mix
 from bookpulse.llm.near_copies import near_copies
 from bookpulse.llm.personal_data import personal_data
+from bookpulse.llm.piece_counts import piece_counts
+from bookpulse.llm.quality import quality
+from bookpulse.llm.texts import group_count
 from bookpulse.llm.toxicity import toxicity
+from bookpulse.llm.weighted_samples import likeness, signatures
 from bookpulse.sources.tables import table_path
 
+# Texts whose words one task counts at a time.
+TEXTS_A_PARTITION = 1_500
 # Score from which a text counts as toxic.
 TOXIC = 0.3
 
@@ -76,3 +82,69 @@ def byte_pair_tokens(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Rule statistics of every document, and whether it passes the rules and the isolation forest."""
+    labels = spark.read.parquet(table_path(root, "labels"))
+    rule = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
+    judged = quality(documents(spark, root), labels, "doc_id", "text", "quality", rule)
+    return judged.withColumnRenamed("failed", "base_failed")
+
+
+def word_piece_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Words and greedy word pieces of every document, by the 50k byte vocabulary."""
+    pieces = set(vocabulary())
+    initial = {p[1:] for p in pieces if p.startswith(b" ")} | {bytes([i]) for i in range(256)}
+    inner = {p for p in pieces if not p.startswith(b" ")}
+    return piece_counts(documents(spark, root), "doc_id", "text", initial, inner)
+
+
+def neighbours(ids: DataFrame) -> DataFrame:
+    """Add ``next_id``, the next smaller doc_id, or the largest after the smallest.
+
+    Each range of ids is put in order by itself; only the largest id of each
+    range is compared across ranges.
+    """
+    ranges = ids.repartitionByRange(F.desc("doc_id")).withColumn("range", F.spark_partition_id()).checkpoint()
+    firsts = ranges.groupBy("range").agg(F.max("doc_id").alias("first"))
+    across = Window.orderBy("range")
+    following = F.coalesce(F.lead("first").over(across), F.max("first").over(Window.partitionBy()))
+    firsts = firsts.select("range", following.alias("following"))
+    within = F.lead("doc_id").over(Window.partitionBy("range").orderBy(F.desc("doc_id")))
+    return ranges.withColumn("within", within).join(firsts, "range").select(
+        *ids.columns, F.coalesce("within", "following").alias("next_id")
+    )
+
+
+def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every text and of an edited copy, whose last third comes from the next document.
+
+    Each document sends the beginning of its text to the one before it, so a
+    text is shuffled once, to the partition of its id, and worked on there.
+    """
+    docs = documents(spark, root).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    sizes = neighbours(docs.select("doc_id", F.char_length("text").cast("long").alias("n_chars"))).checkpoint()
+    placed = docs.repartition(group_count(sizes.count(), TEXTS_A_PARTITION), "doc_id")
+    third = F.floor(F.col("n_chars") / 3).cast("int")
+    wanted = sizes.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for"), third.alias("third"))
+    sent = placed.join(wanted, "doc_id").select(F.col("for").alias("doc_id"), "third", F.expr("left(text, third)").alias("end"))
+    kept = F.expr("left(text, char_length(text) - third)")
+    both = F.array(F.struct(F.lit(0).alias("copy"), F.col("text")), F.struct(F.lit(1).alias("copy"), F.concat(kept, "end").alias("text")))
+    texts = placed.join(sent, "doc_id").select("doc_id", F.explode(both).alias("of")).select("doc_id", "of.*")
+    found = signatures(texts, ["doc_id", "copy"])
+    found = found.groupBy("doc_id").agg(
+        F.max(F.when(F.col("copy") == 0, F.col("fingerprint"))).alias("fingerprint"),
+        F.max(F.when(F.col("copy") == 1, F.col("fingerprint"))).alias("edited_fingerprint"),
+        F.max(F.when(F.col("copy") == 1, F.col("sha256"))).alias("edited_sha256"),
+    ).checkpoint()
+    following = found.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    return found.join(sizes, "doc_id").join(following, "next_id").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        "fingerprint",
+        "edited_fingerprint",
+        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )
