@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bookpulse.llm import radix_windows, suffix_trees
 from bookpulse.llm.byte_pairs import byte_pairs, vocabulary
 from bookpulse.llm.mixing import mix
 from bookpulse.llm.near_copies import near_copies
@@ -148,3 +149,23 @@ def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         likeness("fingerprint", "next_fingerprint").alias("near_next"),
     )
+
+
+def repeated_words_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 13-word windows that a document with a smaller id has too."""
+    return suffix_trees.without_repeats(documents(spark, root), "doc_id", "text", length=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def repeated_bytes_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 100-byte strings that the corpus has earlier."""
+    left = radix_windows.without_repeats(documents(spark, root), "doc_id", "text", length=100)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
