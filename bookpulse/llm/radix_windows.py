@@ -15,8 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from bookpulse.llm.repeats import PACKED, Chunk, Corpus, blocks, joined, mix, originals, packed, split_by
+from bookpulse.llm.texts import group_count
 
 GRAM = 24
+# Windows that are sorted at a time.
+BATCH = 1 << 19
 RUN = np.dtype([("gram", np.uint64), ("doc", np.int64), ("row", np.int64), ("start", np.int64), ("before", np.int32), ("count", np.int32)])
 SPAN = np.dtype([("row", np.int64), ("start", np.int64), ("end", np.int64)])
 
@@ -43,26 +46,31 @@ def later_windows(runs: np.ndarray, text: np.ndarray, length: int) -> np.ndarray
         digits = (digits << np.uint64(8)) | padded[i : i + len(text)]
 
     order = np.argsort(first, kind="stable")
-    key, group = first[order], np.zeros(len(order), np.int64)
-    for place in [None, *range(0, length - 8, 8), length - 8]:
-        if place is not None:
-            key = digits[at[order] + place]
-            starts = np.flatnonzero(np.concatenate([[True], np.diff(group) != 0]))[: len(order)]
-            odd = key != np.repeat(key[starts], np.diff([*starts, len(order)]))
-            mixed = np.isin(group, np.unique(group[odd])) if odd.any() else odd
-            again = np.flatnonzero(mixed)
-            again_sorted = again[np.lexsort((key[again], group[again]))]
-            order[again], key[again] = order[again_sorted], key[again_sorted]
-        new = np.concatenate([[True], (key[1:] != key[:-1]) | (np.diff(group) != 0)])[: len(order)]
-        group = np.cumsum(new) - 1
-        # A group of one is settled: nothing equals it.
-        keep = np.bincount(group, minlength=1)[group] > 1
-        order, group = order[keep], group[keep]
+    order, group, starts = _groups(order, first[order], np.zeros(len(order), np.int64))
+    for place in [*range(0, length - 8, 8), length - 8]:
+        key = digits[at[order] + place]
+        mixed = np.zeros(len(starts), bool)
+        mixed[group[key != key[starts][group]]] = True
+        if mixed.any():
+            again = np.flatnonzero(mixed[group])
+            by_digit = again[np.lexsort((key[again], group[again]))]
+            order[again], key[again] = order[by_digit], key[by_digit]
+            order, group, starts = _groups(order, key, group)
     later = np.zeros(len(first), bool)
-    later[order[np.concatenate([[False], np.diff(group) == 0])[: len(order)]]] = True
+    later[order] = True
+    later[order[starts]] = False
     return later
 
 
+def _groups(order: np.ndarray, key: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted rows with the number of their new group and where groups start, without groups of one."""
+    new = np.ones(len(order) + 1, bool)
+    new[1:-1] = (key[1:] != key[:-1]) | (group[1:] != group[:-1])
+    alone = new[:-1] & new[1:]
+    order, new = order[~alone], new[:-1][~alone]
+    return order, np.cumsum(new) - 1, np.flatnonzero(new)
+
+
 def runs_of(flags: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last index of each run of set flags with one owner."""
     parted = np.concatenate([[True], np.diff(owner) != 0])[: len(flags)]
@@ -131,9 +139,17 @@ def without_repeats(docs: DataFrame, doc_id: str, text: str, length: int = 100)
             texts += np.split(text, np.cumsum(mine["count"] + length - 1)[:-1])
             owner.append(np.full(count, chunk))
         runs, owner = np.concatenate(runs), np.concatenate(owner)
-        order = np.lexsort((runs["start"], runs["row"], runs["doc"]))
-        runs, owner = runs[order], owner[order]
-        later = later_windows(runs, np.concatenate([texts[i] for i in order]), length)
+        # Windows with different anchors differ: they are sorted some anchors at a time.
+        batches = group_count(int(runs["count"].sum()), BATCH)
+        batch = mix(runs["gram"] + np.uint64(1)) % np.uint64(batches)
+        order = np.lexsort((runs["start"], runs["row"], runs["doc"], batch))
+        runs, owner, edges = runs[order], owner[order], np.searchsorted(batch[order], np.arange(batches + 1))
+        later = [
+            later_windows(runs[a:b], np.concatenate([texts[i] for i in order[a:b]]), length)
+            for a, b in zip(edges[:-1], edges[1:])
+            if a < b
+        ]
+        later = np.concatenate(later)
         run = np.repeat(np.arange(len(runs)), runs["count"])
         starts, ends = runs_of(later, run)
         origin = runs["start"] - (np.cumsum(runs["count"]) - runs["count"])
