@@ -35,8 +35,8 @@ def word_hashes(text: bytes) -> np.ndarray:
 
 def frequent_words(docs: DataFrame, doc_id: str, text: str, parts: int) -> np.ndarray:
     """Hashes of the words that begin more suffixes than a quarter of a part should hold."""
-    sample = docs.select(doc_id, text).orderBy(F.xxhash64(doc_id), doc_id).limit(SAMPLE_DOCS)
-    words = sample.select(F.explode(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("word"))
+    sample = docs.select(doc_id).orderBy(F.xxhash64(doc_id), doc_id).limit(SAMPLE_DOCS)
+    words = docs.select(doc_id, text).join(F.broadcast(sample), doc_id).select(F.explode(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("word"))
     counts = words.groupBy(F.xxhash64("word").alias("word")).count()
     total = F.sum("count").over(Window.partitionBy())
     found = counts.withColumn("total", total).where(F.col("count") * 4 * parts > F.col("total")).collect()
