@@ -37,10 +37,21 @@ def _one_value(payload: Column) -> Column:
     return F.concat(F.lit("["), payload, F.lit("]"))
 
 
+def _closes_once(payload: Column) -> Column:
+    """False for text that closes its ``[ ]`` wrapper early (``{"a":1}]junk``).
+
+    The text is read again as a member of an object: nothing can close both
+    wrappers early.  Only well-formedness is asked for, so no member is decoded.
+    """
+    wrapped = F.concat(F.lit('{"v":'), payload, F.lit("}"))
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "bad"}
+    return F.from_json(wrapped, "struct<bad:string>", options)["bad"].isNull()
+
+
 def is_json(payload: Column) -> Column:
     """True for exactly one well-formed JSON value (object, array, string, number or null)."""
     values = F.from_json(_one_value(payload), "array<string>", STRICT_JSON)
-    return F.coalesce(F.size(values) == 1, F.lit(False))
+    return F.coalesce((F.size(values) == 1) & _closes_once(payload), F.lit(False))
 
 
 def payload_map(payload: Column) -> Column:
@@ -49,7 +60,7 @@ def payload_map(payload: Column) -> Column:
     A repeated member is looked up at its first occurrence.
     """
     objects = F.from_json(_one_value(payload), "array<map<string,string>>", STRICT_JSON)
-    return F.when(F.size(objects) == 1, objects[0])
+    return F.when((F.size(objects) == 1) & _closes_once(payload), objects[0])
 
 
 def member(m: Column, key: str) -> Column:
@@ -66,16 +77,13 @@ def raw_side(m: Column, primary: str, fallback: str) -> Column:
     return F.when(F.size(first) > 0, first).otherwise(second)
 
 
-def raw_bids(m: Column) -> Column:
-    return raw_side(m, "bids", "b")
-
-
-def raw_asks(m: Column) -> Column:
-    return raw_side(m, "asks", "a")
-
-
 def level_item(level: Column, i: int) -> Column:
-    return F.trim(F.get(level, i)).try_cast("double")
+    """A level's price or volume; null unless it is a plain decimal number.
+
+    A cast alone would also take Java's suffixed and hexadecimal forms (``1d``, ``0x1p3``).
+    """
+    text = F.trim(F.get(level, i))
+    return F.when(~text.rlike("[dDfFxX]"), text.try_cast("double"))
 
 
 def level_ok(level: Column) -> Column:
@@ -115,15 +123,6 @@ def kept_levels(parsed: Column) -> Column:
     return strip_levels(F.filter(parsed, parsed_ok))
 
 
-def clean_side(side: Column) -> Column:
-    """Surviving levels in sent order as ``struct(price, volume)`` doubles."""
-    kept = F.filter(side, level_ok)
-    return F.transform(
-        kept,
-        lambda lv: F.struct(level_item(lv, 0).alias("price"), level_item(lv, 1).alias("volume")),
-    )
-
-
 def sort_side(levels: Column, descending: bool) -> Column:
     """Stable sort by price; equal prices keep sent order and are never merged."""
     sign = -1.0 if descending else 1.0

@@ -206,13 +206,13 @@ def cooldown(
     alerts: DataFrame,
     params: Params = DEFAULT,
     ties: tuple[str, ...] = ("update_id", "seq"),
-    max_bucket_rows: int | None = None,
 ) -> DataFrame:
     """Per (symbol, alert_type): keep an alert, drop the rest for ``cooldown`` seconds."""
-    return sequence.greedy_keep(
-        alerts, ["symbol", "alert_type"], "time", list(ties), params.cooldown_seconds,
-        max_bucket_rows=max_bucket_rows,
-    )
+    return sequence.greedy_keep(alerts, ["symbol", "alert_type"], "time", list(ties), params.cooldown_seconds)
+
+
+# What makes two stored alerts the same; the hashed id is a column for lookups.
+ALERT_KEY = ["symbol", "alert_type", "time"]
 
 
 def alert_id(symbol: Column, alert_type: Column, time: Column) -> Column:

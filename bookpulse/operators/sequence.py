@@ -19,27 +19,26 @@ range partitioning of the rows in key and tick order.
 
 ``greedy_keep``
     The cooldown / throttle fold: keep a key's first row, then each next row
-    at least ``gap`` after the last kept one.  Runs separated by a gap of at
-    least ``gap`` are independent; each run is folded inside one aggregate
-    when it is short, and by pointer doubling over joins when it is long, so
-    no group of unbounded size ever lands in one task.
+    at least ``gap`` after the last kept one, for runs of any length.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from bookpulse.operators.joins import BROADCAST_MAX_ROWS
 from bookpulse.session import checkpoint_base
 
 DEFAULT_BUCKET_SECONDS = 3600
 # Most rows one (key, time bucket) may hold; above it, buckets are cut by row count.
 MAX_BUCKET_ROWS = 2_000_000
-# Longest run folded inside one aggregate; longer runs use pointer doubling.
-MAX_FOLD_RUN = 50_000
 
 
 def bucket_of(time_col: Column, bucket_seconds: int) -> Column:
@@ -163,21 +162,14 @@ def carry(
     return joined if given else joined.drop("_bkt")
 
 
-def _fold_kept(run: Column, gap_us: int) -> Column:
-    """Kept elements of a time-sorted array of ``struct(t, ...)`` under the gap rule."""
-
-    def step(acc, x):
-        keep = acc["last"].isNull() | (x["t"] >= acc["last"] + F.lit(gap_us))
-        return F.when(
-            keep,
-            F.struct(x["t"].alias("last"), F.array_append(acc["kept"], x).alias("kept")),
-        ).otherwise(acc)
-
-    start = F.struct(
-        F.lit(None).cast("bigint").alias("last"),
-        F.filter(run, lambda x: F.lit(False)).alias("kept"),
-    )
-    return F.aggregate(run, start, step)["kept"]
+def _kept(times: np.ndarray, last: int | None, gap_us: int) -> list[int]:
+    """Indices of the times kept after ``last``, each at least ``gap_us`` after the one before."""
+    at = 0 if last is None else int(np.searchsorted(times, last + gap_us))
+    kept = []
+    while at < len(times):
+        kept.append(at)
+        at = int(np.searchsorted(times, times[at] + gap_us))
+    return kept
 
 
 def greedy_keep(
@@ -187,9 +179,6 @@ def greedy_keep(
     ties: Sequence[str],
     gap_seconds: float,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    max_fold_run: int = MAX_FOLD_RUN,
-    max_bucket_rows: int | None = None,
-    row_parts: int | None = None,
 ) -> DataFrame:
     """Rows kept by the gap rule, per key in order of ``(time_col, *ties)``.
 
@@ -197,139 +186,70 @@ def greedy_keep(
     least ``gap_seconds`` after the last kept row.  Dropped rows do not extend
     the wait.  ``(key, time_col, *ties)`` must identify a row.  Rows with a
     null time are not kept.  The result has the input's columns.
+
+    The rule is a chain through a key's whole history, but a time bucket only
+    depends on the last time kept before it.  Each bucket first works out, for
+    every row that could be its first kept one, which time it would keep last.
+    These short tables are chained per key, and each bucket then marks its kept
+    times from where the chain enters it.
     """
     key, ties = list(key), list(ties)
     df = df.where(F.col(time_col).isNotNull())
     if gap_seconds <= 0:
         return df
-    gap_us = int(round(gap_seconds * 1_000_000))
-    cols = df.columns
-    order = [time_col, *ties]
-
-    # 1. previous row time -> run starts (a gap of at least `gap` resets the fold).
-    # Both carries share one bucketing of the rows.
-    step1 = bucketed(df, key, order, time_col, bucket_seconds, max_bucket_rows, row_parts)
-    step1 = step1.withColumn("_t", F.unix_micros(F.col(time_col)))
-    step1 = carry(step1, key, order, ["_t"], time_col, bucket_seconds)
-    step1 = step1.withColumn(
-        "_start",
-        F.when(
-            F.col("prev__t").isNull() | (F.col("_t") - F.col("prev__t") >= F.lit(gap_us)),
-            F.struct(*[F.col(c) for c in order]),
-        ),
-    ).drop("prev__t")
-    # 2. run id = the latest run start at or before the row.
-    step2 = carry(step1, key, order, ["_start"], time_col, bucket_seconds)
-    step2 = step2.withColumn("_run", F.coalesce(F.col("_start"), F.col("prev__start"))).drop(
-        "prev__start", "_bkt"
-    )
-    step2 = step2.withColumn("_is_start", F.col("_start").isNotNull()).drop("_start")
-    # The labelled rows feed both the run-length check and the fold: write them
-    # once to the shared checkpoint folder instead of computing them twice.
+    gap_us, width = int(round(gap_seconds * 1_000_000)), bucket_seconds * 1_000_000
     checkpoint_base(df.sparkSession)
-    step2 = step2.checkpoint()
-
-    # 3. run sizes (a partial count per map task): long runs are set aside before
-    # any run is gathered, so no run longer than ``max_fold_run`` is ever collected.
-    sizes = step2.groupBy(*key, "_run").agg(F.count(F.lit(1)).alias("_n"))
-    long_runs = sizes.where(F.col("_n") > max_fold_run).select(*key, "_run")
-    n_long = long_runs.limit(BROADCAST_MAX_ROWS + 1).count()
-    long_side = F.broadcast(long_runs) if n_long <= BROADCAST_MAX_ROWS else long_runs
-    short_rows = step2 if n_long == 0 else step2.join(long_side, on=[*key, "_run"], how="left_anti")
-
-    # 4. short runs: fold each run inside one aggregate.
-    row = F.struct(F.col("_t").alias("t"), *[F.col(c) for c in order], F.struct(*cols).alias("row"))
-    runs = short_rows.groupBy(*key, "_run").agg(F.collect_list(row).alias("_rows"))
-    short = runs.select(F.explode(_fold_kept(F.array_sort(F.col("_rows")), gap_us)).alias("k"))
-    kept_short = short.select("k.row.*")
-    if n_long == 0:
-        return kept_short
-
-    # 5. long runs: pointer doubling over joins.
-    long_rows = step2.join(long_side, on=[*key, "_run"], how="left_semi")
-    kept_long = _pointer_doubling(long_rows, key, order, gap_us, bucket_seconds, time_col, max_bucket_rows)
-    return kept_short.unionByName(kept_long.select(*cols))
-
-
-def _pointer_doubling(
-    rows: DataFrame,
-    key: list[str],
-    order: list[str],
-    gap_us: int,
-    bucket_seconds: int,
-    time_col: str,
-    max_bucket_rows: int | None = None,
-) -> DataFrame:
-    """Exact gap fold of long runs with O(log n) rounds of joins.
-
-    ``next(e)`` is the first row of the same run at or after ``t(e) + gap``.
-    The kept rows of a run are its start followed by ``next`` repeatedly.  With
-    ``P_k = next^(2^k)`` and ``R_{k+1} = R_k + P_k(R_k)``, ``R_k`` holds the
-    first ``2^k`` kept rows; the loop stops when ``R`` stops growing.  Each
-    round's tables are checkpointed to the shared folder to cut lineage.
-    """
-    checkpoint_base(rows.sparkSession)
-    rkey = [*key, "_run"]
-    nodes = rows.withColumn("node", F.struct(*[F.col(c) for c in order]))
-    node_type = nodes.schema["node"].dataType
-
-    # next pointers: a probe at t + gap looks forward for the first node at or after it.
-    targets = nodes.select(
-        *rkey,
-        F.col(time_col).alias("_time"),
-        F.lit(1).alias("_kind"),
-        "node",
-        F.col("node").alias("_target"),
-        F.lit(None).cast(node_type).alias("_from"),
-    )
-    probes = nodes.select(
-        *rkey,
-        F.timestamp_micros(F.col("_t") + F.lit(gap_us)).alias("_time"),
-        F.lit(0).alias("_kind"),
-        "node",
-        F.lit(None).cast(node_type).alias("_target"),
-        F.col("node").alias("_from"),
+    times = df.select(*key, F.unix_micros(time_col).alias("_t"), bucket_of(F.col(time_col), bucket_seconds).alias("_bkt"))
+    times = times.distinct().checkpoint()
+    keys = StructType(df.select(*key).schema.fields)
+
+    def table(group: tuple, columns: dict[str, pa.Array]) -> pa.Table:
+        rows = len(next(iter(columns.values())))
+        return pa.table({name: pa.repeat(value, rows) for name, value in zip(key, group)} | columns)
+
+    def passages(group: tuple, rows: pa.Table) -> pa.Table:
+        t = np.sort(rows.column("_t").to_numpy())
+        following = np.searchsorted(t, t + gap_us)
+        last = np.arange(len(t))
+        for i in range(len(t) - 1, -1, -1):
+            if following[i] < len(t):
+                last[i] = last[following[i]]
+        # A time kept before the bucket holds back rows of its first gap only.
+        entries = int(np.searchsorted(t, group[-1].as_py() * width + gap_us)) + 1
+        entry, leave = t[:entries], t[last[:entries]]
+        bucket = pa.repeat(group[-1], len(entry))
+        return table(group[:-1], {"_bkt": bucket, "_entry": pa.array(entry), "_leave": pa.array(leave)})
+
+    def chain(group: tuple, rows: pa.Table) -> pa.Table:
+        bucket, entry, leave = (rows.column(c).to_numpy() for c in ("_bkt", "_entry", "_leave"))
+        order = np.lexsort((entry, bucket))
+        bucket, entry, leave = bucket[order], entry[order], leave[order]
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(bucket) != 0]))
+        last, seeds = None, []
+        for a, b in zip(starts, [*starts[1:], len(bucket)]):
+            seeds.append(last)
+            at = a if last is None else a + int(np.searchsorted(entry[a:b], last + gap_us))
+            last = int(leave[at]) if at < b else last
+        return table(group, {"_bkt": pa.array(bucket[starts]), "_last": pa.array(seeds, pa.int64())})
+
+    def mark(group: tuple, rows: pa.Table) -> pa.Table:
+        t = np.sort(rows.column("_t").to_numpy())
+        return table(group[:-1], {"_kept": pa.array(t[_kept(t, rows.column("_last")[0].as_py(), gap_us)])})
+
+    def schema(*columns: str) -> StructType:
+        return StructType([*keys.fields, *(StructField(c, LongType()) for c in columns)])
+
+    passed = times.groupBy(*key, "_bkt").applyInArrow(passages, schema("_bkt", "_entry", "_leave"))
+    seeds = passed.groupBy(*key).applyInArrow(chain, schema("_bkt", "_last"))
+    seeded = times.alias("t").join(seeds.alias("s"), _same([*key, "_bkt"], "t", "s")).select("t.*", "s._last")
+    kept = seeded.groupBy(*key, "_bkt").applyInArrow(mark, schema("_kept"))
+    # Of rows at one kept time the first by the ties is kept.
+    first = df.withColumn("_kept", F.unix_micros(time_col)).groupBy(*key, "_kept").agg(
+        F.min_by(F.struct(*df.columns), F.struct(*ties)).alias("_row")
     )
-    looked = carry(
-        targets.unionByName(probes),
-        rkey,
-        ["_time", "_kind", "node"],
-        ["_target"],
-        "_time",
-        bucket_seconds,
-        reverse=True,
-        prefix="next",
-        max_bucket_rows=max_bucket_rows,
-    )
-    jump = (
-        looked.where(F.col("_kind") == 0)
-        .select(*rkey, F.col("_from").alias("src"), F.col("next_target").alias("dst"))
-        .checkpoint()
-    )
-    reach = nodes.where(F.col("_is_start")).select(*rkey, F.col("node").alias("src")).checkpoint()
-    size = reach.count()
-    while True:
-        stepped = reach.join(jump, on=[*rkey, "src"], how="inner").where(F.col("dst").isNotNull())
-        grown = (
-            reach.unionByName(stepped.select(*rkey, F.col("dst").alias("src")))
-            .distinct()
-            .checkpoint()
-        )
-        new_size = grown.count()
-        reach = grown
-        if new_size == size:
-            break
-        size = new_size
-        a, b = jump.alias("a"), jump.alias("b")
-        cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in rkey] + [F.col("a.dst") == F.col("b.src")]
-        jump = (
-            a.join(b, on=cond, how="left")
-            .select(
-                *[F.col(f"a.{k}").alias(k) for k in rkey],
-                F.col("a.src").alias("src"),
-                F.col("b.dst").alias("dst"),
-            )
-            .checkpoint()
-        )
-    kept_nodes = reach.select(*rkey, F.col("src").alias("node"))
-    return nodes.join(kept_nodes, on=[*rkey, "node"], how="left_semi").drop("node")
+    return first.alias("f").join(kept.alias("k"), _same([*key, "_kept"], "f", "k"), "left_semi").select("_row.*")
+
+
+def _same(columns: Sequence[str], left: str, right: str) -> Column:
+    """Equality of the columns of two sides, null being equal to null."""
+    return reduce(and_, (F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns))

@@ -142,7 +142,6 @@ def snapshot_throttle(
     spark: SparkSession,
     root: str,
     interval_seconds: float = DEFAULT.snapshot_interval_seconds,
-    max_bucket_rows: int = sequence.MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Books the latest-book cache stores: first per symbol, then each next one at
     least ``interval_seconds`` after the last kept one."""
@@ -151,13 +150,11 @@ def snapshot_throttle(
         return books
     # Repeated frames share (time, frame_id): only the first copy can be kept.
     distinct_books = books.dropDuplicates(["frame_id", "symbol", "time"])
-    # The three decoded columns are written once: the fold's passes and its
-    # hot-bucket check then read them instead of decoding the payloads again.
+    # The three decoded columns are written once: the passes of the throttle then
+    # read them instead of decoding the payloads again.
     checkpoint_base(spark)
     decoded = distinct_books.checkpoint()
-    return sequence.greedy_keep(
-        decoded, ["symbol"], "time", ["frame_id"], interval_seconds, max_bucket_rows=max_bucket_rows
-    )
+    return sequence.greedy_keep(decoded, ["symbol"], "time", ["frame_id"], interval_seconds)
 
 
 def downsample_job(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:

@@ -33,15 +33,14 @@ def _target(spark: SparkSession, name: str, target: Optional[str]) -> str:
 
 
 def book_metrics_job(
-    spark: SparkSession, root: str, params: Params = DEFAULT, target: Optional[str] = None, runs: int = 2
+    spark: SparkSession, root: str, params: Params = DEFAULT, target: Optional[str] = None
 ) -> DataFrame:
     """Depth frames of watched symbols to the stored metrics table, first frame winning
     per (symbol, time).  Running it again (after a stop) adds no duplicate rows."""
     path = _target(spark, "book-metrics", target) + "/metrics"
     frames = FR.feed_scan(T.depth_frames(spark, root), T.watchlist(spark, root))
     metrics = BK.book_metrics(frames, params)
-    for _ in range(runs):
-        S.append_first_wins(spark, metrics, path, ["symbol", "time"], ["frame_id"])
+    S.append_first_wins(spark, metrics, path, ["symbol", "time"], ["frame_id"])
     return spark.read.parquet(path).select(*BK.METRIC_OUTPUT)
 
 
@@ -50,13 +49,12 @@ def alert_job(
     root: str,
     params: Params = DEFAULT,
     target: Optional[str] = None,
-    runs: int = 2,
     max_bucket_rows: int = sequence.MAX_BUCKET_ROWS,
 ) -> DataFrame:
     """Validated metrics through the four detectors and the cooldown into the alerts table.
 
-    Invalid metric rows are quarantined with reasons.  Alert ids derive from
-    (symbol, alert_type, time), so a re-run adds nothing.
+    Invalid metric rows are quarantined with reasons.  An alert is stored once for
+    its (symbol, alert_type, time), so a re-run adds nothing.
     """
     base = _target(spark, "alerts", target)
     checked = Q.check_metrics(T.tick_metrics(spark, root))
@@ -70,15 +68,13 @@ def alert_job(
     raised = S.written(
         spark, A.all_alerts(ticks, params, max_bucket_rows=max_bucket_rows), base + "/raised"
     )
-    kept = A.cooldown(raised, params, max_bucket_rows=max_bucket_rows)
-    rows = A.to_alert_rows(kept)
-    for _ in range(runs):
-        S.append_first_wins(spark, rows, base + "/alerts", ["id"], ["time"])
+    rows = A.to_alert_rows(A.cooldown(raised, params))
+    S.append_first_wins(spark, rows, base + "/alerts", A.ALERT_KEY, ["id"])
     return spark.read.parquet(base + "/alerts").select(*schemas.ALERT_COLUMNS)
 
 
 def window_job(
-    spark: SparkSession, root: str, params: Params = DEFAULT, target: Optional[str] = None, runs: int = 2
+    spark: SparkSession, root: str, params: Params = DEFAULT, target: Optional[str] = None
 ) -> DataFrame:
     """Validated metrics to 1m tumbling and 5m sliding windows, checked and stored
     first-wins per (time, symbol, window_type)."""
@@ -88,11 +84,10 @@ def window_job(
     checked = Q.check_windows(out)
     good, bad = Q.split_valid(checked)
     bad.write.mode("overwrite").parquet(base + "/quarantine")
-    for _ in range(runs):
-        S.append_first_wins(
-            spark, good.drop("reasons", "is_valid"), base + "/windows",
-            ["time", "symbol", "window_type"], ["window_start"],
-        )
+    S.append_first_wins(
+        spark, good.drop("reasons", "is_valid"), base + "/windows",
+        ["time", "symbol", "window_type"], ["window_start"],
+    )
     return spark.read.parquet(base + "/windows").select(*schemas.WINDOW_COLUMNS)
 
 
@@ -114,8 +109,10 @@ def topic_persist_job(spark: SparkSession, root: str, target: Optional[str] = No
         ["time", "symbol", "window_type"], ["seq"],
     )
     alerts = TP.alert_payloads(records).where(F.col("time").isNotNull() & F.col("symbol").isNotNull())
-    alerts = alerts.withColumn("id", A.alert_id(F.col("symbol"), F.col("alert_type"), F.col("time")))
-    S.append_first_wins(spark, alerts, base + "/alerts", ["id"], ["time"])
+    alerts = alerts.withColumnRenamed("id", "offset").withColumn(
+        "id", A.alert_id(F.col("symbol"), F.col("alert_type"), F.col("time"))
+    )
+    S.append_first_wins(spark, alerts, base + "/alerts", A.ALERT_KEY, ["offset"])
     parts = [
         spark.read.parquet(f"{base}/{name}").groupBy().agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("store"), "rows")
@@ -132,8 +129,11 @@ def latest_state_job(
     spark: SparkSession, root: str, as_of=None, ttl_seconds: int = 60, target: Optional[str] = None
 ) -> DataFrame:
     """Newest metrics record per symbol kept in a state table (merged by symbol, newest
-    wins) and reported while unexpired at ``as_of``."""
-    path = _target(spark, "latest-state", target) + "/state"
+    wins) and reported while unexpired at ``as_of``.
+
+    Each run merges into a new version of the table under ``target``; earlier
+    versions stay as they are."""
+    current, path = S.versions(spark, _target(spark, "latest-state", target) + "/state")
     ticks = T.tick_metrics(spark, root).where(F.col("time").isNotNull())
     end = _as_of(ticks, as_of)
     rows = ticks.withColumn("symbol", F.upper(F.trim(F.col("symbol")))).where(
@@ -144,14 +144,13 @@ def latest_state_job(
     newest = rows.groupBy("symbol").agg(
         F.max_by(F.struct(*values), F.struct("time", "seq")).alias("s")
     ).select("symbol", "s.*")
-    stored = S.read_store(spark, path)
-    merged = newest if stored is None else stored.unionByName(newest)
+    merged = newest if current is None else spark.read.parquet(current).select(*newest.columns).unionByName(newest)
     state = merged.groupBy("symbol").agg(
         F.max_by(F.struct(*values), F.struct("time", "seq")).alias("s")
     ).select("symbol", "s.*")
     state = state.withColumn("expires_at", F.col("time") + F.make_dt_interval(secs=F.lit(ttl_seconds)))
-    state.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).where(F.col("expires_at") > end).select(
+    state.write.parquet(path)
+    return spark.read.parquet(path).where((F.col("expires_at") > end) & (F.col("time") <= end)).select(
         "symbol", "time", "mid_price", "imbalance_ratio", "weighted_imbalance", "spread_bps",
         "total_volume", "update_id", "expires_at",
     )
@@ -179,6 +178,21 @@ def _expiring(df: DataFrame, ttl_seconds: int) -> DataFrame:
     return df.withColumn("expires_at", F.col("time") + F.make_dt_interval(secs=F.lit(ttl_seconds)))
 
 
+def statistics_entries(spark: SparkSession, root: str) -> DataFrame:
+    """The newest stored window statistics per symbol and window type, with their expiry."""
+    windows = T.window_stats(spark, root).withColumn("symbol", F.upper(F.trim(F.col("symbol")))).withColumn(
+        "time", F.coalesce(F.col("time"), F.col("window_end"))
+    ).where(F.col("time").isNotNull() & (F.col("symbol") != ""))
+    statistics = _newest_per(
+        windows, ["symbol", "window_type"], ["time", "seq"],
+        [F.col("time"), F.col("avg_mid_price").alias("mid_price"), F.col("avg_imbalance").alias("imbalance"),
+         F.col("avg_spread_bps").alias("spread_bps"), F.col("avg_total_volume").alias("total_volume")],
+    )
+    return _expiring(statistics.withColumn("kind", F.lit("statistics")), STATISTICS_TTL_SECONDS).select(
+        *LIVE_STATE_COLUMNS
+    )
+
+
 def live_state_entries(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
     """Every entry the live cache would hold, unexpired or not: the newest metrics
     record per symbol, the newest window statistics per symbol and window type,
@@ -194,16 +208,6 @@ def live_state_entries(spark: SparkSession, root: str, params: Params = DEFAULT)
     ).select(F.lit("metrics").alias("kind"), "symbol", F.lit(None).cast("string").alias("window_type"),
              "time", "mid_price", "imbalance", "spread_bps", "total_volume")
 
-    windows = T.window_stats(spark, root).withColumn("symbol", sym).withColumn(
-        "time", F.coalesce(F.col("time"), F.col("window_end"))
-    ).where(F.col("time").isNotNull() & (F.col("symbol") != ""))
-    statistics = _newest_per(
-        windows, ["symbol", "window_type"], ["time", "seq"],
-        [F.col("time"), F.col("avg_mid_price").alias("mid_price"), F.col("avg_imbalance").alias("imbalance"),
-         F.col("avg_spread_bps").alias("spread_bps"), F.col("avg_total_volume").alias("total_volume")],
-    ).select(F.lit("statistics").alias("kind"), "symbol", "window_type", "time", "mid_price", "imbalance",
-             "spread_bps", "total_volume")
-
     frames = T.depth_frames(spark, root)
     cached = FP.snapshot_throttle(spark, root, params.snapshot_interval_seconds)
     newest_book = _newest_per(cached, ["symbol"], ["time", "frame_id"], [F.col("frame_id"), F.col("time")])
@@ -218,7 +222,7 @@ def live_state_entries(spark: SparkSession, root: str, params: Params = DEFAULT)
     book_ttl = max(BOOK_TTL_FLOOR_SECONDS, 2 * params.snapshot_interval_seconds)
     return (
         _expiring(metrics, params.live_ttl_seconds)
-        .unionByName(_expiring(statistics, STATISTICS_TTL_SECONDS))
+        .unionByName(statistics_entries(spark, root))
         .unionByName(_expiring(books, book_ttl))
         .select(*LIVE_STATE_COLUMNS)
     )
@@ -237,7 +241,8 @@ def live_statistics(
 ) -> DataFrame:
     """Per symbol, the unexpired window statistics of ``window_type``; when that type
     has none, the newest unexpired statistics of any type."""
-    stats = latest_state(spark, root, as_of, params).where(F.col("kind") == "statistics")
+    entries = statistics_entries(spark, root)
+    stats = entries.where(F.col("expires_at") > _as_of(entries, as_of))
     preferred = F.struct((F.col("window_type") == F.lit(window_type)).alias("wanted"), F.col("time"),
                          F.col("window_type"))
     return stats.groupBy("symbol").agg(

@@ -183,16 +183,10 @@ def alert_kpis(spark: SparkSession, root: str, since=None, symbol: Optional[str]
     )
 
 
-def alert_cooldown(
-    spark: SparkSession, root: str, cooldown_seconds: float = 60, max_bucket_rows: int = sequence.MAX_BUCKET_ROWS
-) -> DataFrame:
+def alert_cooldown(spark: SparkSession, root: str, cooldown_seconds: float = 60) -> DataFrame:
     """Per (symbol, alert_type) as stored: keep an alert, then drop the rest for the
-    cooldown counted from that kept alert.  The input is a plain scan, so the
-    hot-bucket check is a cheap count."""
-    df = _alerts(spark, root)
-    kept = sequence.greedy_keep(
-        df, ["symbol", "alert_type"], "time", ["id"], cooldown_seconds, max_bucket_rows=max_bucket_rows
-    )
+    cooldown counted from that kept alert."""
+    kept = sequence.greedy_keep(_alerts(spark, root), ["symbol", "alert_type"], "time", ["id"], cooldown_seconds)
     return kept.select("id", "time", "symbol", "alert_type", "severity")
 
 

@@ -1,8 +1,8 @@
 """Loading the stores with their conflict rules, retention, and row counts.
 
 Each loader writes into a fresh folder under the session's shared checkpoint
-folder (or the ``target`` given), loads the rows twice to show that a replay
-changes nothing, and returns the stored table as read back.
+folder (or the ``target`` given) and returns the stored table as read back.
+Loading the same rows into the same ``target`` again changes nothing.
 """
 
 from __future__ import annotations
@@ -32,8 +32,7 @@ def metrics_append(spark: SparkSession, root: str, target: Optional[str] = None)
     """Metrics store, first stored row winning per (symbol, time)."""
     path = _target(spark, "metrics-append", target) + "/metrics"
     rows = T.tick_metrics(spark, root).where(F.col("time").isNotNull() & F.col("symbol").isNotNull())
-    for _ in range(2):
-        S.append_first_wins(spark, rows, path, ["symbol", "time"], ["seq"])
+    S.append_first_wins(spark, rows, path, ["symbol", "time"], ["seq"])
     return spark.read.parquet(path).select(*METRIC_STORE_COLUMNS)
 
 
@@ -41,10 +40,8 @@ def metrics_upsert(spark: SparkSession, root: str, target: Optional[str] = None)
     """Metrics store, last row winning per (symbol, time) for every value column."""
     base = _target(spark, "metrics-upsert", target)
     rows = T.tick_metrics(spark, root).where(F.col("time").isNotNull() & F.col("symbol").isNotNull())
-    for i in range(2):
-        S.upsert_last_wins(
-            spark, rows, base + "/metrics", f"{base}/staging-{i}", ["symbol", "time"], ["seq"]
-        )
+    staging = work_dir(spark, "metrics-staging")
+    S.upsert_last_wins(spark, rows, base + "/metrics", staging, ["symbol", "time"], ["seq"])
     return spark.read.parquet(base + "/metrics").select(*METRIC_STORE_COLUMNS)
 
 
@@ -55,11 +52,10 @@ def windows_append(spark: SparkSession, root: str, target: Optional[str] = None)
     checked = Q.check_windows(T.window_stats(spark, root))
     good, bad = Q.split_valid(checked)
     bad.write.mode("overwrite").parquet(base + "/quarantine")
-    for _ in range(2):
-        S.append_first_wins(
-            spark, good.drop("reasons", "is_valid"), base + "/windows",
-            ["time", "symbol", "window_type"], ["seq"],
-        )
+    S.append_first_wins(
+        spark, good.drop("reasons", "is_valid"), base + "/windows",
+        ["time", "symbol", "window_type"], ["seq"],
+    )
     return spark.read.parquet(base + "/windows").select(
         "seq", "time", "symbol", "window_type", "window_start", "window_end",
         "window_duration_seconds", "avg_imbalance", "sample_count",
@@ -72,8 +68,7 @@ def alerts_append(spark: SparkSession, root: str, target: Optional[str] = None)
     rows = T.alert_log(spark, root).withColumn(
         "new_id", A.alert_id(F.col("symbol"), F.col("alert_type"), F.col("time"))
     )
-    for _ in range(2):
-        S.append_first_wins(spark, rows, path, ["new_id"], ["id"])
+    S.append_first_wins(spark, rows, path, A.ALERT_KEY, ["id"])
     return spark.read.parquet(path).select(
         "new_id", "time", "symbol", "alert_type", "severity", "message", "metric_value"
     )

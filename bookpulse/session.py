@@ -12,13 +12,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects: UTC session time, AQE with skew handling.
+# Settings every job expects: UTC session time, AQE with skew handling, and splits
+# small enough that decoding depth frames keeps all cores busy.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.driver.memory": "8g",
 }
 

@@ -14,18 +14,21 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from bookpulse.operators.quality import earliest_per_key
 
 PARTITION = "date"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _has_data(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds anything but Spark's own marker files."""
+    fs, p = _file_system(spark, path)
+    return fs.exists(p) and any(s.getPath().getName()[0] not in "_." for s in fs.listStatus(p))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -36,16 +39,24 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The stored table at ``path``, or None before its first write."""
-    if not _exists(spark, path):
+    """The stored table at ``path``, or None before its first write; a table that is
+    there but can't be read is an error."""
+    if not _has_data(spark, path):
         return None
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    try:
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
+    return reader.parquet(path)
+
+
+def versions(spark: SparkSession, path: str) -> tuple[str | None, str]:
+    """The newest complete version of the table under ``path``, if any, and a path for the next one."""
+    fs, folder = _file_system(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    numbers = sorted(int(n) for n in names if n.isdigit())
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    complete = [n for n in numbers if fs.exists(jvm_path(f"{path}/{n}/_SUCCESS"))]
+    return (f"{path}/{complete[-1]}" if complete else None), f"{path}/{numbers[-1] + 1 if numbers else 1}"
 
 
 def written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -23,17 +23,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def depth_frames(spark: SparkSession, root: str) -> DataFrame:
-    """Depth frames, spread over all cores when the scan has fewer splits than cores.
-
-    Decoding JSON books is CPU-bound; a small table stored as one or two row
-    groups would otherwise decode on one or two cores.  A large table already
-    has many splits, so nothing changes there.
-    """
-    frames = read_table(spark, root, "depth_frames")
-    cores = spark.sparkContext.defaultParallelism
-    if frames.rdd.getNumPartitions() < cores:
-        return frames.repartition(cores)
-    return frames
+    """Depth frames.  Decoding their books is CPU-bound, so the session's split size
+    (``spark.sql.files.maxPartitionBytes``) should be small."""
+    return read_table(spark, root, "depth_frames")
 
 
 def tick_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -64,8 +56,3 @@ def watched_symbols(watch: DataFrame) -> DataFrame:
         .where(F.col("symbol") != "")
         .distinct()
     )
-
-
-def max_value(df: DataFrame, column: str):
-    """The maximum of one column as a Python value, for defaulting an ``as_of``."""
-    return df.agg(F.max(column).alias("m")).first()["m"]

@@ -15,7 +15,7 @@ def test_row_count_buckets_give_the_same_alerts(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
 
     def alerts(bound):
-        rows = jobs.alert_job(spark, root, runs=1, max_bucket_rows=bound).collect()
+        rows = jobs.alert_job(spark, root, max_bucket_rows=bound).collect()
         return sorted((r.id, r.symbol, r.alert_type, r.time, r.severity) for r in rows)
 
     by_time = alerts(10**9)
@@ -42,25 +42,21 @@ def test_tick_passes_give_the_same_rows_with_row_count_buckets(spark, data_dir,
     assert rows(25) == rows(10**9)
 
 
-def test_stored_cooldown_gives_the_same_rows_with_row_count_buckets(spark, data_dir):
+def test_stored_cooldown_matches_a_plain_loop(spark, data_dir):
     from bookpulse.plans import stored_alerts
 
     root = os.path.join(data_dir, "sf0.01")
-
-    def rows(bound):
-        kept = stored_alerts.alert_cooldown(spark, root, max_bucket_rows=bound).collect()
-        return sorted((r.id, r.symbol, r.alert_type, r.time) for r in kept)
-
-    assert rows(5) == rows(10**9)
-
-
-def test_snapshot_throttle_gives_the_same_books_with_row_count_buckets(spark, data_dir):
-    from bookpulse.plans import frames
-
-    root = os.path.join(data_dir, "odd")
-
-    def rows(bound):
-        kept = frames.snapshot_throttle(spark, root, max_bucket_rows=bound).collect()
-        return sorted((r.frame_id, r.symbol, r.time) for r in kept)
-
-    assert rows(5) == rows(10**9)
+    last, want = {}, []
+    stored = spark.read.parquet(f"{root}/alert_log.parquet").select("time", "id", "symbol", "alert_type").collect()
+    for r in sorted(r for r in stored if r.time is not None):
+        key = r.symbol, r.alert_type
+        if key not in last or (r.time - last[key]).total_seconds() >= 60:
+            last[key] = r.time
+            want.append(r.id)
+    assert sorted(r.id for r in stored_alerts.alert_cooldown(spark, root).collect()) == sorted(want)
+
+
+def test_running_the_alert_job_again_adds_nothing(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    first = sorted(jobs.alert_job(spark, root, target=str(tmp_path)).collect())
+    assert sorted(jobs.alert_job(spark, root, target=str(tmp_path)).collect()) == first

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -83,16 +83,38 @@ def test_latest_state_matches_walk(spark, data_dir, folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_live_statistics_prefers_named_type(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
-    entries = _entries(root)
-    as_of = max(e[3] for e in entries)
-    live = [e for e in entries if e[0] == "statistics" and e[3] + e[5] > as_of]
-    want = {}
-    for e in live:
-        rank = (e[2] == "5m_sliding", e[3], e[2])
-        if e[1] not in want or rank > want[e[1]][0]:
-            want[e[1]] = (rank, e[2], e[3])
-    got = {
-        r.symbol: (r.window_type, R.as_utc_naive(r.time))
-        for r in jobs.live_statistics(spark, root, "5m_sliding").collect()
-    }
-    assert got == {s: (v[1], v[2]) for s, v in want.items()}
+    entries = [e for e in _entries(root) if e[0] == "statistics"]
+    newest = max(e[3] for e in entries)
+    # by default at the newest statistics; else at the given time, here when some have expired
+    for as_of in (None, newest, newest + timedelta(seconds=200), newest + timedelta(days=1)):
+        want = {}
+        for e in entries:
+            rank = (e[2] == "5m_sliding", e[3], e[2])
+            if e[3] + e[5] > (as_of or newest) and (e[1] not in want or rank > want[e[1]][0]):
+                want[e[1]] = (rank, e[2], e[3])
+        got = {
+            r.symbol: (r.window_type, R.as_utc_naive(r.time))
+            for r in jobs.live_statistics(spark, root, "5m_sliding", as_of).collect()
+        }
+        assert got == {s: (v[1], v[2]) for s, v in want.items()}
+        assert bool(got) == (as_of != newest + timedelta(days=1))
+
+
+def test_state_table_is_merged_by_a_second_run(spark, tmp_path):
+    # made-up ticks: the second delivery has a newer, an older and a new symbol
+    start = datetime(2026, 3, 2, 10, 0, 0)
+
+    def deliver(name, rows):
+        ticks = [(seq, start + timedelta(seconds=s), symbol, float(seq)) for seq, s, symbol in rows]
+        df = spark.createDataFrame(ticks, "seq long, time timestamp, symbol string, mid_price double")
+        df.write.parquet(f"{tmp_path}/{name}/tick_metrics.parquet")
+        found = jobs.latest_state_job(spark, f"{tmp_path}/{name}", start + timedelta(seconds=30), target=f"{tmp_path}/kept")
+        return {r.symbol: r.mid_price for r in found.collect()}
+
+    assert deliver("first", [(1, 5, "AAA"), (2, 20, "BBB")]) == {"AAA": 1.0, "BBB": 2.0}
+    assert deliver("second", [(3, 9, "aaa "), (4, 1, "BBB"), (5, 7, "CCC")]) == {"AAA": 3.0, "BBB": 2.0, "CCC": 5.0}
+
+
+def test_statistics_lookup_reads_no_frames(spark, data_dir):
+    plan = jobs.live_statistics(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().toString()
+    assert "window_stats" in plan and "depth_frames" not in plan

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -44,8 +45,8 @@ def _random_events(n_keys=3, n=400, seed=7):
 def test_greedy_keep_matches_brute_force(spark):
     rows = _random_events()
     df = spark.createDataFrame(rows, "key string, time timestamp, id long")
-    for max_run in (sequence.MAX_FOLD_RUN, 3):  # 3 forces the pointer-doubling path
-        kept = sequence.greedy_keep(df, ["key"], "time", ["id"], 60, bucket_seconds=120, max_fold_run=max_run)
+    for bucket_seconds in (7, 120, 3600):  # buckets shorter and longer than the gap
+        kept = sequence.greedy_keep(df, ["key"], "time", ["id"], 60, bucket_seconds=bucket_seconds)
         got = sorted((r.key, r.time) for r in kept.collect())
         want = []
         for k in sorted({r[0] for r in rows}):
@@ -92,18 +93,21 @@ def test_carry_with_row_count_buckets_is_lag(spark):
             prev = r[2]
 
 
-def test_greedy_keep_with_row_count_buckets_matches_brute_force(spark):
-    rows = _random_events(n=150)
+def test_greedy_keep_on_a_symbol_that_never_pauses(spark):
+    # 200,000 books of one symbol, 100 ms apart
+    df = spark.range(200_000).select(
+        F.lit("HOT").alias("key"), F.timestamp_millis(F.lit(1_772_409_600_000) + F.col("id") * 100).alias("time"), "id"
+    )
+    start = time.monotonic()
+    kept = sorted(r.id for r in sequence.greedy_keep(df, ["key"], "time", ["id"], 60).collect())
+    assert kept == list(range(0, 200_000, 600))
+    assert time.monotonic() - start < 60
+
+
+def test_greedy_keep_takes_the_first_of_equal_times(spark):
+    rows = [(None, T0, 2), (None, T0, 1), ("A", None, 3), ("A", T0, 4)]
     df = spark.createDataFrame(rows, "key string, time timestamp, id long")
-    for max_run in (sequence.MAX_FOLD_RUN, 3):
-        kept = sequence.greedy_keep(
-            df, ["key"], "time", ["id"], 60, max_fold_run=max_run, max_bucket_rows=10
-        )
-        got = sorted((r.key, r.time) for r in kept.collect())
-        want = []
-        for k in sorted({r[0] for r in rows}):
-            want += [(k, t) for t in brute_keep([r[1] for r in rows if r[0] == k], timedelta(seconds=60))]
-        assert got == sorted(want)
+    assert sorted(r.id for r in sequence.greedy_keep(df, ["key"], "time", ["id"], 60).collect()) == [1, 4]
 
 
 def test_hot_bucket_is_split_by_row_count(spark):
