@@ -49,11 +49,17 @@ def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     return reader.parquet(path)
 
 
-def versions(spark: SparkSession, path: str) -> tuple[str | None, str]:
-    """The newest complete version of the table under ``path``, if any, and a path for the next one."""
+def numbered(spark: SparkSession, path: str) -> list[int]:
+    """The files and folders under ``path`` that have a number for a name, in order."""
     fs, folder = _file_system(spark, path)
     names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-    numbers = sorted(int(n) for n in names if n.isdigit())
+    return sorted(int(n) for n in names if n.isdigit())
+
+
+def versions(spark: SparkSession, path: str) -> tuple[str | None, str]:
+    """The newest complete version of the table under ``path``, if any, and a path for the next one."""
+    fs, _ = _file_system(spark, path)
+    numbers = numbered(spark, path)
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     complete = [n for n in numbers if fs.exists(jvm_path(f"{path}/{n}/_SUCCESS"))]
     return (f"{path}/{complete[-1]}" if complete else None), f"{path}/{numbers[-1] + 1 if numbers else 1}"
