@@ -123,10 +123,15 @@ def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
     Each document sends the beginning of its text to the one before it, so a
     text is shuffled once, to the partition of its id, and worked on there.
+    An id that comes more than once has one row, for the shortest of its texts;
+    rows without an id have no next document and are left out.
     """
-    docs = documents(spark, root).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sizes = neighbours(docs.select("doc_id", F.char_length("text").cast("long").alias("n_chars"))).checkpoint()
+    docs = documents(spark, root).where("doc_id is not null")
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    n_chars = F.char_length("text").cast("long")
+    sizes = neighbours(docs.groupBy("doc_id").agg(F.min(n_chars).alias("n_chars"))).checkpoint()
     placed = docs.repartition(group_count(sizes.count(), TEXTS_A_PARTITION), "doc_id")
+    placed = placed.groupBy("doc_id").agg(F.min(F.struct(n_chars, "text")).alias("least")).select("doc_id", "least.text")
     third = F.floor(F.col("n_chars") / 3).cast("int")
     wanted = sizes.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for"), third.alias("third"))
     sent = placed.join(wanted, "doc_id").select(F.col("for").alias("doc_id"), "third", F.expr("left(text, third)").alias("end"))
