@@ -62,6 +62,8 @@ class Params:
     # Latest-book cache throttle and bar bucket.
     snapshot_interval_seconds: int = 60
     bar_seconds: int = 60
+    # Strict ticks: compare the best bid with the best ask, not the worst kept bid.
+    strict_best_bid: bool = False
     # Time to live of the live metric state.
     live_ttl_seconds: int = 60
 

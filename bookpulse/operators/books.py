@@ -226,7 +226,7 @@ def strict_checked(frames: DataFrame, params: Params = DEFAULT) -> DataFrame:
 
     The whole tick is rejected when any kept level is bad, a side is empty, a
     side is out of order, or the last kept (worst) bid is at or above the
-    first ask.  Adds ``accepted`` and, for accepted ticks, typed ``bids``/``asks``.
+    first ask; with ``strict_best_bid`` the first bid is compared.  Adds ``accepted`` and, for accepted ticks, typed ``bids``/``asks``.
     """
     d = params.depth
     df = stage(
@@ -243,7 +243,7 @@ def strict_checked(frames: DataFrame, params: Params = DEFAULT) -> DataFrame:
     )
     bp, ap = F.col("_bp"), F.col("_ap")
     ordered = (bp == F.reverse(F.array_sort(bp))) & (ap == F.array_sort(ap))
-    not_crossed = F.element_at(bp, -1) < F.element_at(ap, 1)
+    not_crossed = F.element_at(bp, 1 if params.strict_best_bid else -1) < F.element_at(ap, 1)
     accepted = F.col("_ok") & F.coalesce(ordered & not_crossed, F.lit(False))
     return stage(
         df.withColumn("accepted", accepted)

@@ -298,12 +298,20 @@ def price_change_24h(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     )
 
 
-def metric_vs_window(spark: SparkSession, root: str, window_type: str = SLIDING_5M) -> DataFrame:
-    """Deviation of the newest tick's imbalance, spread and volume from the latest window."""
-    ticks = T.tick_metrics(spark, root).where(F.col("time").isNotNull() & F.col("symbol").isNotNull())
-    cur = ticks.groupBy("symbol").agg(
-        F.max_by(F.struct("imbalance_ratio", "spread_bps", "total_volume"), F.struct("time", "seq")).alias("c")
-    )
+def metric_vs_window(
+    spark: SparkSession, root: str, window_type: str = SLIDING_5M, current: Optional[DataFrame] = None
+) -> DataFrame:
+    """Deviation of current imbalance, spread and volume from the latest window.
+
+    ``current`` has one row per symbol with ``imbalance_ratio``, ``spread_bps``
+    and ``total_volume``; by default it is each symbol's newest tick.
+    """
+    values = F.struct("imbalance_ratio", "spread_bps", "total_volume")
+    if current is None:
+        ticks = T.tick_metrics(spark, root).where(F.col("time").isNotNull() & F.col("symbol").isNotNull())
+        cur = ticks.groupBy("symbol").agg(F.max_by(values, F.struct("time", "seq")).alias("c"))
+    else:
+        cur = current.select("symbol", values.alias("c"))
     win = _newest_window(T.window_stats(spark, root), window_type)
     joined = cur.join(win, on="symbol", how="inner")
     return joined.select(

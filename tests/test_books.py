@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from bookpulse.config import Params
 from bookpulse.operators import books as BK
 from tests.conftest import frames_df
 
@@ -155,3 +156,10 @@ def test_repeated_member_is_read_at_its_first_occurrence(spark):
     payload = '{"bids": [["1", "1"]], "asks": [["3", "1"]], "asks": [["2", "1"]]}'
     row = BK.sort_book_sides(frames_df(spark, [payload])).first()
     assert [lv.price for lv in row.asks] == [3.0]
+
+
+def test_strict_check_of_the_best_bid(spark):
+    # A made-up book whose best bid crosses the ask while its worst bid does not.
+    frames = frames_df(spark, ['{"bids": [["101", "1"], ["99", "1"]], "asks": [["100", "1"]]}'])
+    assert BK.validate_ticks_strict(frames).first().accepted
+    assert not BK.validate_ticks_strict(frames, Params(strict_best_bid=True)).first().accepted
