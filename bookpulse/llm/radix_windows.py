@@ -6,6 +6,11 @@ anchor and its place; it deals windows to parts, and a run of neighbouring
 windows with one anchor travels as one stretch of text.  Each following digit is
 eight bytes, and a pass sorts only within groups that are equal so far and still
 differ.  Groups left after the last pass are exactly the repeated windows.
+
+Where a line stands in many documents, each in other surroundings, one anchor has
+more windows than a task should sort.  The windows of such frequent anchors are
+dealt by a hash of their whole content instead, so that only equal ones meet, and
+each chunk sends only its earliest of them.  They are compared by two 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -14,13 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from bookpulse.llm.repeats import PACKED, Chunk, Corpus, blocks, joined, mix, originals, packed, split_by
+from bookpulse.llm.repeats import ANCHORS, PACKED, Chunk, Corpus, blocks, candidates, joined, mix, originals, packed, split_by
 from bookpulse.llm.texts import group_count
 
 GRAM = 24
-# Windows that are sorted at a time.
+# Windows that are sorted at a time; an anchor that may have more is frequent.
 BATCH = 1 << 19
 RUN = np.dtype([("gram", np.uint64), ("doc", np.int64), ("row", np.int64), ("start", np.int64), ("before", np.int32), ("count", np.int32)])
+WINDOW = np.dtype([("hash", np.uint64), ("other", np.uint64), ("doc", np.int64), ("row", np.int32), ("start", np.int32)])
 SPAN = np.dtype([("row", np.int64), ("start", np.int64), ("end", np.int64)])
 
 
@@ -71,6 +77,26 @@ def _groups(order: np.ndarray, key: np.ndarray, group: np.ndarray) -> tuple[np.n
     return order, np.cumsum(new) - 1, np.flatnonzero(new)
 
 
+def later_hashes(windows: np.ndarray) -> np.ndarray:
+    """Which windows are equal to one of a smaller document, or to one before them of the same document."""
+    order = np.lexsort((windows["doc"], windows["other"], windows["hash"]))
+    key, other = windows["hash"][order], windows["other"][order]
+    later = np.zeros(len(windows), bool)
+    later[order[1:]] = (key[1:] == key[:-1]) & (other[1:] == other[:-1])
+    return later
+
+
+def spans_of(windows: np.ndarray, length: int) -> np.ndarray:
+    """The stretches that windows cover; neighbours in the order of rows and places become one."""
+    windows = windows[np.lexsort((windows["start"], windows["row"]))]
+    row, start = windows["row"].astype(np.int64), windows["start"].astype(np.int64)
+    new = np.ones(len(windows) + 1, bool)
+    new[1:-1] = (row[1:] != row[:-1]) | (start[1:] > start[:-1] + length)
+    spans = np.empty(new[:-1].sum(), SPAN)
+    spans["row"], spans["start"], spans["end"] = row[new[:-1]], start[new[:-1]], start[new[1:]] + length
+    return spans
+
+
 def runs_of(flags: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last index of each run of set flags with one owner."""
     parted = np.concatenate([[True], np.diff(owner) != 0])[: len(flags)]
@@ -94,10 +120,18 @@ def without_repeats(docs: DataFrame, doc_id: str, text: str, length: int = 100)
     parts = corpus.parts
 
     def stretches(chunk: Chunk) -> pa.Table:
-        repeated, rows = joined(chunk.answers, np.uint64), []
-        seen, settled = set(), []
+        anchors, rows = joined(chunk.answers, ANCHORS), []
+        many = anchors["count"] > BATCH // (length - GRAM + 1)
+        repeated, frequent = anchors["gram"][~many], anchors["gram"][many]
+        seen, settled, windows = set(), [], [np.zeros(0, WINDOW)]
         for block in blocks(originals(chunk, byte_tokens), length):
             anchor, grams = block.anchors(length, GRAM)
+            if len(frequent):
+                dealt = candidates(grams, anchor, frequent)
+                at, found = block.at[dealt], np.empty(dealt.sum(), WINDOW)
+                found["hash"], found["other"] = block.hashes(at, length), block.rehashed().hashes(at, length)
+                found["doc"], found["row"], found["start"] = chunk.ids[block.row[dealt]], block.row[dealt], block.start[dealt]
+                windows.append(found)
             first = np.flatnonzero(np.concatenate([[True], np.diff(anchor) != 0]))
             count = np.diff([*first, len(anchor)])
             chosen = np.isin(grams[first], repeated)
@@ -121,15 +155,25 @@ def without_repeats(docs: DataFrame, doc_id: str, text: str, length: int = 100)
             for number, mine in split_by(part[fresh], np.flatnonzero(fresh)):
                 texts = [block.tokens[a : a + n + length - 1].tobytes() for a, n in zip(at[mine], count[mine])]
                 rows.append((number, chunk.number, np.int64(len(mine)).tobytes() + runs[mine].tobytes() + b"".join(texts)))
-        if settled and sum(map(len, settled)):
-            rows.append((parts + chunk.number, chunk.number, np.concatenate(settled).tobytes()))
+        windows = np.concatenate(windows)
+        later = later_hashes(windows)
+        settled.append(spans_of(windows[later], length))
+        windows = windows[~later]
+        for number, mine in split_by((windows["hash"] % np.uint64(parts)).astype(np.int64), windows):
+            rows.append((parts + number, chunk.number, mine.tobytes()))
+        if sum(map(len, settled)):
+            rows.append((2 * parts + chunk.number, chunk.number, np.concatenate(settled).tobytes()))
         return packed(rows)
 
     def decide(table: pa.Table) -> pa.Table:
         part, chunks = table.column("part")[0].as_py(), table.column("chunk").to_numpy()
         data = table.column("data").to_pylist()
-        if part >= parts:
+        if part >= 2 * parts:
             return packed([(part, int(c), x) for c, x in zip(chunks, data)])
+        if part >= parts:
+            windows, owner = joined(data, WINDOW), np.repeat(chunks, [len(x) // WINDOW.itemsize for x in data])
+            later = later_hashes(windows)
+            return packed([(part, c, spans_of(x, length).tobytes()) for c, x in split_by(owner[later], windows[later])])
         runs, texts, owner = [], [], []
         for chunk, x in zip(chunks, data):
             count = int(np.frombuffer(x, np.int64, 1)[0])

@@ -29,6 +29,8 @@ CHUNK_BYTES = 4 << 20
 PART_BYTES = 8 << 20
 BLOCK = 1 << 19
 PACKED = "part long, chunk long, data binary"
+# An anchor's gram by its hash, and how many stretches of text have it as their anchor.
+ANCHORS = np.dtype([("gram", np.uint64), ("count", np.int32)])
 
 _BASE = 0xD6E8FEB86659FD93
 
@@ -61,6 +63,10 @@ class Block(NamedTuple):
         """Hashes of the stretches of ``length`` tokens that start at ``at``."""
         return mix((self.sums[at + length] - self.sums[at]) * _INVERSE[at])
 
+    def rehashed(self) -> Block:
+        """The same block with other hashes, for telling apart what the first ones do not."""
+        return self._replace(sums=_sums(self.tokens, 1 << 32))
+
     def anchors(self, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
         """Where the anchor of each window is, and the hash of its gram."""
         grams = self.hashes(np.arange(len(self.tokens) - gram + 1), gram)
@@ -99,9 +105,13 @@ def _block(held: list[tuple[int, int, np.ndarray]], length: int) -> Block:
     at = inside + np.repeat(ends - counts - length + 1, counts)
     row = np.repeat([row for row, _, _ in held], counts)
     start = inside + np.repeat([start for _, start, _ in held], counts)
+    return Block(tokens, _sums(tokens, 1), at, row, start)
+
+
+def _sums(tokens: np.ndarray, salt: int) -> np.ndarray:
     sums = np.zeros(len(tokens) + 1, np.uint64)
-    np.cumsum(mix(tokens.astype(np.uint64) + np.uint64(1)) * _POWERS[: len(tokens)], out=sums[1:])
-    return Block(tokens, sums, at, row, start)
+    np.cumsum(mix(tokens.astype(np.uint64) + np.uint64(salt)) * _POWERS[: len(tokens)], out=sums[1:])
+    return sums
 
 
 class Chunk(NamedTuple):
@@ -173,7 +183,7 @@ class Corpus:
         return self.docs.groupBy("chunk").cogroup(side.groupBy("chunk")).applyInArrow(run, schema)
 
     def repeated_grams(self, tokens: Callable[[bytes], np.ndarray], length: int, gram: int) -> DataFrame:
-        """For each chunk, the hashes of its anchors that occur twice in the corpus: (part, chunk, data)."""
+        """For each chunk, its anchors that occur twice in the corpus, as ``ANCHORS``: (part, chunk, data)."""
         parts = self.parts
 
         def send(chunk: Chunk) -> pa.Table:
@@ -181,21 +191,24 @@ class Corpus:
             for block in blocks(originals(chunk, tokens), length):
                 anchor, grams = block.anchors(length, gram)
                 found.append(grams[np.concatenate([[True], np.diff(anchor) != 0])])
-            # What the chunk has twice is sent twice, and so counts as repeated.
-            found, counts = np.unique(np.concatenate(found), return_counts=True)
-            found = np.repeat(found, np.minimum(counts, 2))
-            edges = np.searchsorted(found, np.array([(i << 64) // parts for i in range(parts)], np.uint64))
+            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+            found = np.empty(len(hashes), ANCHORS)
+            found["gram"], found["count"] = hashes, counts
+            edges = np.searchsorted(hashes, np.array([(i << 64) // parts for i in range(parts)], np.uint64))
             slices = zip(range(parts), edges, [*edges[1:], len(found)])
             return packed([(i, chunk.number, found[a:b].tobytes()) for i, a, b in slices if a < b])
 
         def meet(table: pa.Table) -> pa.Table:
             part, chunks = table.column("part")[0].as_py(), table.column("chunk").to_numpy()
-            arrays = [np.frombuffer(x, np.uint64) for x in table.column("data").to_pylist()]
-            hashes, owner = np.concatenate(arrays), np.repeat(chunks, list(map(len, arrays)))
-            order = np.argsort(hashes, kind="stable")
-            twice = hashes[order[1:]] == hashes[order[:-1]]
-            twice = order[np.concatenate([[False], twice]) | np.concatenate([twice, [False]])]
-            return packed([(part, c, v.tobytes()) for c, v in split_by(owner[twice], hashes[twice])])
+            arrays = [np.frombuffer(x, ANCHORS) for x in table.column("data").to_pylist()]
+            found, owner = np.concatenate(arrays), np.repeat(chunks, list(map(len, arrays)))
+            order = np.argsort(found["gram"], kind="stable")
+            found, owner = found[order], owner[order]
+            new = np.concatenate([[True], found["gram"][1:] != found["gram"][:-1]])
+            total = np.add.reduceat(found["count"].astype(np.int64), np.flatnonzero(new))
+            found["count"] = np.minimum(total, np.iinfo(np.int32).max)[np.cumsum(new) - 1]
+            twice = found["count"] > 1
+            return packed([(part, c, v.tobytes()) for c, v in split_by(owner[twice], found[twice])])
 
         return self.ask(send, None, PACKED).groupBy("part").applyInArrow(meet, PACKED)
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookpulse.llm.repeats import PACKED, Chunk, Corpus, blocks, candidates, joined, mix, originals, packed, split_by
+from bookpulse.llm.repeats import ANCHORS, PACKED, Chunk, Corpus, blocks, candidates, joined, mix, originals, packed, split_by
 from bookpulse.llm.texts import WORD
 
 STEM = 5
@@ -68,7 +68,7 @@ def without_repeats(docs: DataFrame, doc_id: str, text: str, length: int = 13) -
     frequent = frequent_words(docs, doc_id, text, parts)
 
     def suffixes(chunk: Chunk) -> pa.Table:
-        repeated, found, prefixes = joined(chunk.answers, np.uint64), [np.zeros(0, LEAF)], [np.zeros(0, np.uint64)]
+        repeated, found, prefixes = joined(chunk.answers, ANCHORS)["gram"], [np.zeros(0, LEAF)], [np.zeros(0, np.uint64)]
         for block in blocks(originals(chunk, word_hashes), length):
             anchor, grams = block.anchors(length, GRAM)
             chosen = candidates(grams, anchor, repeated)

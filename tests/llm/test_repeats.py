@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from bookpulse.llm import radix_windows, repeats, suffix_trees
@@ -29,8 +31,8 @@ def test_words_of_windows_with_an_earlier_document_go(spark, chunk_bytes):
     assert any(n for _, n, _ in wanted.values())
 
 
-def test_bytes_of_strings_that_start_earlier_go(spark, chunk_bytes):
-    texts, seen, wanted = prose(2, 40), set(), {}
+def assert_earlier_strings_go(spark, texts):
+    seen, wanted = set(), {}
     for i, text in enumerate(texts):
         raw = (text or "").encode()
         gone = bytearray(len(raw))
@@ -46,6 +48,27 @@ def test_bytes_of_strings_that_start_earlier_go(spark, chunk_bytes):
     assert any(n for _, n, _, _ in wanted.values())
 
 
+@pytest.mark.parametrize("batch", [radix_windows.BATCH, 160])
+def test_bytes_of_strings_that_start_earlier_go(spark, chunk_bytes, monkeypatch, batch):
+    monkeypatch.setattr(radix_windows, "BATCH", batch)
+    assert_earlier_strings_go(spark, prose(2, 40))
+
+
+def test_a_line_in_many_surroundings_is_not_sorted_at_once(spark, monkeypatch):
+    def bounded(runs, text, length, sort=radix_windows.later_windows):
+        assert runs["count"].sum() <= 4_000
+        return sort(runs, text, length)
+
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 8_000)
+    monkeypatch.setattr(repeats, "PART_BYTES", 8_000)
+    monkeypatch.setattr(radix_windows, "BATCH", 2_000)
+    monkeypatch.setattr(radix_windows, "later_windows", bounded)
+    draw, line = random.Random(12), "one line that very many of the documents have in common"
+    own = ["".join(draw.choices("abcdefgh ", k=240)) for _ in range(400)]
+    texts = [f"{t[:120]}{line}{t[120:]}" for t in own]
+    assert_earlier_strings_go(spark, [*texts, *(f"{t[60:]} again" for t in texts[:40])])
+
+
 def test_a_document_longer_than_a_block(monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK", 64)
     text = bytes(range(256)) * 3
