@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -157,7 +158,7 @@ class Corpus:
         copies = known.join(first, same).where("doc_id > first")
         self.copies = copies.select(
             hash_group(self.chunks, "doc_id").alias("chunk"),
-            F.col("doc_id").alias("copy"),
+            F.struct("doc_id", "size", "h").alias("copy"),
             F.lit(None).cast("binary").alias("data"),
         )
         self.docs = docs.withColumn("chunk", hash_group(self.chunks, "doc_id")).repartition("chunk")
@@ -166,7 +167,7 @@ class Corpus:
         """Run ``work`` on every chunk, with the answers (chunk, data) that it got."""
         side = self.copies
         if answers is not None:
-            side = side.union(answers.select("chunk", F.lit(None).cast("long").alias("copy"), "data"))
+            side = side.union(answers.select("chunk", F.lit(None).cast(side.schema["copy"].dataType).alias("copy"), "data"))
 
         def run(left: pa.Table, right: pa.Table) -> pa.Table:
             ids = left.column("doc_id").to_pylist()
@@ -175,10 +176,13 @@ class Corpus:
             rows = sorted(zip((last if i is None else i for i in ids), texts))
             ids = np.array([i for i, _ in rows], np.int64)
             # A chunk without answers comes with a table that has no columns.
-            named = right.column("copy").drop_null().to_numpy() if right.num_rows else []
+            named = right.column("copy").drop_null().to_pylist() if right.num_rows else []
+            named = {(c["doc_id"], c["size"], c["h"] % (1 << 64)) for c in named}
+            copied = np.isin(ids, [i for i, _, _ in named])
+            copies = [c and (i, len(t), xxhash.xxh64_intdigest(t, 42)) in named for c, (i, t) in zip(copied.tolist(), rows)]
             data = right.column("data").drop_null().to_pylist() if right.num_rows else []
             number = left.column("chunk")[0].as_py() if len(rows) else -1
-            return work(Chunk(number, ids, [t for _, t in rows], np.isin(ids, named), data))
+            return work(Chunk(number, ids, [t for _, t in rows], np.array(copies, bool), data))
 
         return self.docs.groupBy("chunk").cogroup(side.groupBy("chunk")).applyInArrow(run, schema)
 

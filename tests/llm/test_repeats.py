@@ -77,6 +77,15 @@ def test_a_document_longer_than_a_block(monkeypatch):
     assert windows == [text[i : i + 20] for i in range(len(text) - 19)]
 
 
+@pytest.mark.parametrize("operator", [suffix_trees, radix_windows])
+def test_a_copy_does_not_take_another_text_of_its_id(spark, operator):
+    a, b = (" ".join(f"{x}{i}" for i in range(40)) for x in ("é", "b"))
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (3, b)], "doc_id long, text string")
+    found = operator.without_repeats(docs, "doc_id", "text").collect()
+    kept = sorted((r.doc_id, r.kept if isinstance(r.kept, str) else bytes(r.kept).decode()) for r in found)
+    assert kept == [(1, a), (2, ""), (2, b), (3, "")]
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert suffix_trees.without_repeats(empty, "doc_id", "text").count() == 0
