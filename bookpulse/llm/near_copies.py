@@ -51,13 +51,13 @@ def fingerprint(text: str, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(majority).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, doc_id: str, text: str, shingle_words: int = 5) -> DataFrame:
-    """(doc_id, simhash) of every row; the fingerprint is a signed long."""
+def fingerprints(docs: DataFrame, ids: list[str], text: str, shingle_words: int = 5) -> DataFrame:
+    """The ``ids`` columns and ``simhash`` of every row; the fingerprint is a signed long."""
 
     def work():
         return lambda texts: [np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64)]
 
-    return map_texts(docs, [doc_id], text, work, "simhash long")
+    return map_texts(docs, ids, text, work, "simhash long")
 
 
 def _vantage(path: np.ndarray, block: int) -> np.ndarray:
@@ -145,7 +145,9 @@ def links(nodes: DataFrame, max_bits: int) -> DataFrame:
     return dealt.groupBy("leaf", "i", "j").applyInArrow(compare, "a long, b long")
 
 
-def near_copies(docs: DataFrame, doc_id: str, text: str, shingle_words: int = 5, max_bits: int = 3) -> DataFrame:
+def near_copies(
+    docs: DataFrame, doc_id: str, text: str, shingle_words: int = 5, max_bits: int = 3, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Every row's id, its ``simhash`` (long) and ``component``: the smallest id among its near copies.
 
     Documents are linked when their fingerprints differ in at most ``max_bits``
@@ -153,10 +155,11 @@ def near_copies(docs: DataFrame, doc_id: str, text: str, shingle_words: int = 5,
     Null and wordless texts have fingerprint 0 and are linked like any other.
     Ids are integers; repeated ids each keep their row, and a component of rows
     without an id has a null component.  An empty table gives an empty result.
+    The columns named in ``carry`` come along.
     """
-    prints = fingerprints(docs, doc_id, text, shingle_words).checkpoint()
+    prints = fingerprints(docs, [doc_id, *carry], text, shingle_words).checkpoint()
     nodes = prints.groupBy("simhash").agg(F.min(doc_id).cast("long").alias("node"))
     named = nodes.where("node is not null").checkpoint()
     groups = connected_components(links(named, max_bits))
     labelled = named.join(groups, "node", "left").select("simhash", F.coalesce("component", "node").alias("component"))
-    return prints.join(labelled, "simhash", "left").select(doc_id, "simhash", "component")
+    return prints.join(labelled, "simhash", "left").select(doc_id, "simhash", "component", *carry)

@@ -31,12 +31,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Rows repeated with the same id and text count once; rows without an id stay.
+    Rows repeated with the same id and text count once, and other texts of an id
+    are judged by themselves; rows without an id stay.
     """
-    found = near_copies(docs, "doc_id", "text", shingle_words=4, max_bits=4)
-    copies = found.where("doc_id <> component").select("doc_id").distinct()
+    digest = F.xxhash64("text")
+    texts = docs.select("doc_id", "text", digest.alias("digest"))
+    found = near_copies(texts, "doc_id", "text", shingle_words=4, max_bits=4, carry=("digest",))
+    copies = found.where("doc_id <> component").select(F.col("doc_id").alias("copy_id"), F.col("digest").alias("copy_digest")).distinct()
     once = docs.repartition("doc_id").dropDuplicates(["doc_id", "text"])
-    return once.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    same = (once["doc_id"] == copies["copy_id"]) & (F.xxhash64(once["text"]) == copies["copy_digest"])
+    return once.join(copies, same, "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
