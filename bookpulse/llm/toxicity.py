@@ -8,6 +8,11 @@ finds likeliest, less the cost of each substitution.  The model counts letter
 triples of all documents.  The restored text is then scored by a logistic
 regression over word beginnings.
 
+Ordinary words have doubled letters too.  A word whose only noise is a doubled
+letter (``iddiot``) stays, and is followed by the likelier spelling if there is
+one, so that the score sees both.  Three letters set apart are joined only where
+the model finds the joined word likelier than single letters.
+
 The regression is fitted to a sample of labelled documents of at most
 ``SAMPLE_DOCS`` rows; everything else covers all rows.
 """
@@ -46,6 +51,7 @@ _SIGN[[ord(x) for x in STANDS_FOR]] = True
 # Signs at the end of a word that are punctuation, not letters.
 _TAIL = re.compile(r"(?:[!|+]+|(\W)\1\1+)$")
 _NOISE = re.compile(r"[0-9@$!|+]|([^\W\d_])\1\1")
+_DOUBLED = re.compile(r"([^\W\d_])\1")
 
 
 def characters(text: str) -> np.ndarray:
@@ -103,6 +109,12 @@ def restore(word: str, triples: np.ndarray) -> str:
     return "".join(reversed(letters))
 
 
+def likelihood(text: str, triples: np.ndarray) -> float:
+    """Log probability of a text as written, from the space before it to the one after it."""
+    c = _CODE[characters(f"  {text} ")]
+    return float(triples[c[:-2], c[1:-1], c[2:]].sum())
+
+
 def restorer(triples: np.ndarray) -> Callable[[str], str]:
     """A function that restores the noisy spellings of a text and leaves all else as it is."""
     known: dict[str, str] = {}
@@ -112,28 +124,41 @@ def restorer(triples: np.ndarray) -> Callable[[str], str]:
             if len(known) > 100_000:
                 known.clear()
             core = _TAIL.sub("", word)
-            known[word] = restore(core, triples) + word[len(core) :] if _NOISE.search(core) else word
+            tail, found = word[len(core) :], core
+            if _NOISE.search(core):
+                found = restore(core, triples)
+            elif _DOUBLED.search(core) and (likelier := restore(core, triples)) != core:
+                found = f"{core} {likelier}"
+            known[word] = found + tail
         return known[word]
 
+    def joined(apart: str) -> str:
+        """The word behind letters set apart; three letters may also be meant as they stand."""
+        if apart not in known:
+            word = decode(apart[::2])
+            likeliest = max(likelihood(form, triples) for form in word.split(" "))
+            known[apart] = apart if len(apart) == 5 and likelihood(apart, triples) >= likeliest else word
+        return known[apart]
+
     def restored(text: str) -> str:
         x = np.concatenate([[32], characters(text), [32]])
         letter, sign = _CODE[x] > 0, _SIGN[x]
         inside = letter | sign
         starts = np.flatnonzero(inside[1:] & ~inside[:-1])
         ends = np.flatnonzero(inside[:-1] & ~inside[1:])
-        # Letters set apart: at least four words of one character, one character from each other.
+        # Letters set apart: at least three words of one character, one character from each other.
         solo = np.concatenate([[False], (ends - starts == 1)[:-1] & (ends - starts == 1)[1:] & (np.diff(starts) == 2), [False]])
         first, last = np.flatnonzero(solo[1:] & ~solo[:-1]), np.flatnonzero(solo[:-1] & ~solo[1:])
-        spans = [(int(starts[a]), int(ends[b])) for a, b in zip(first, last) if b - a >= 3]
-        thrice = letter & np.roll(letter, 1) & (x == np.roll(x, 1)) & (x == np.roll(x, 2))
-        letters, noise = np.cumsum(letter), np.cumsum(sign | thrice)
+        spans = [(int(starts[a]), int(ends[b])) for a, b in zip(first, last) if b - a >= 2]
+        doubled = letter & (x == np.roll(x, 1))
+        letters, noise = np.cumsum(letter), np.cumsum(sign | doubled)
         noisy = (letters[ends] > letters[starts]) & (noise[ends] > noise[starts])
         spans += zip(starts[noisy].tolist(), ends[noisy].tolist())
         parts, done = [], 0
         for start, end in sorted(spans):
             if start >= done:
                 apart = end - start > 1 and not inside[start + 2]
-                parts += [text[done:start], decode(text[start:end:2] if apart else text[start:end])]
+                parts += [text[done:start], joined(text[start:end]) if apart else decode(text[start:end])]
                 done = end
         return "".join(parts) + text[done:]
 

@@ -159,6 +159,19 @@ def test_hidden_spellings_are_restored_and_scored(spark, hidden):
     assert found[len(texts)] > 0.5 > 0.3 > found[len(texts) + 1]
 
 
+# Made-up insults again, hidden by one more letter or by few letters set apart.
+@pytest.mark.parametrize("word, hidden", [("gromblex", "grommblex"), ("gromblex", "ggromblex"), ("gux", "g u x")])
+def test_doubled_letters_and_three_letters_apart_are_scored(spark, word, hidden):
+    plain = [t for t in prose(11, 120) if t and t.strip()]
+    texts = [f"{t} {word} {t[:9]} {word}" if i % 3 == 0 else t for i, t in enumerate(plain)]
+    docs = frame(spark, [*texts, f"{plain[0]} {hidden} and {hidden}", plain[0]])
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(len(texts))], "doc_id long, toxic int")
+    assert word in restorer(letter_triples(docs, "text"))(f"the {hidden}, you").replace(",", "").split()
+    score = toxicity(docs, labels, "doc_id", "text", "toxic")
+    found = {r.doc_id: r.found for r in docs.select("doc_id", score("text").alias("found")).collect()}
+    assert found[len(texts)] > 0.5 > 0.3 > found[len(texts) + 1]
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
