@@ -37,9 +37,22 @@ _FIRST = r"[0-9](?<![0-9]{2})"
 _IP = re.compile(_FIRST + r"[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(_FIRST + r"(?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# The start of an account number, and by lookahead all that may belong to it.
+_IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9].)(?=([A-Z][0-9]{2}(?:\x20?[A-Z0-9]){11,30}))")
+_WORD_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
 _LOCAL_PHONE = re.compile(_FIRST + r"[0-9]{2}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])")
 _SECRET = re.compile(r"[=:]\x20?[\"']?([A-Za-z0-9+/_-]{12,})")
+# How many characters an account number has in each country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 
 def luhn(digits: str) -> bool:
@@ -65,6 +78,26 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that pass mod-97, without the words after them.
+
+    A number ends where its country prescribes, if a word ends there and the
+    checksum agrees, and otherwise as late as possible.
+    """
+    done = 0
+    for m in _IBAN.finditer(text):
+        if m.start() < done:
+            continue
+        ends = [e.start() for e in _WORD_END.finditer(text, m.start(), m.end(1) + 1) if e.start() <= m.end(1)]
+        numbers = [(end, text[m.start() : end].replace(" ", "")) for end in ends]
+        prescribed = [n for n in numbers if len(n[1]) == _IBAN_LENGTHS.get(n[1][:2])]
+        for end, number in prescribed + numbers[-1:]:
+            if len(number) >= 15 and mod97(number):
+                yield m.start(), end
+                done = end
+                break
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -81,9 +114,8 @@ def _candidates(text: str) -> Iterator[tuple[int, int, str, float]]:
     for m in _PHONE.finditer(text):
         if 9 <= len(_digits(m[0])) <= 15:
             yield *m.span(), "phone", 1.0
-    for m in _IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield *m.span(), "iban", 0.7
+    for start, end in _accounts(text):
+        yield start, end, "iban", 0.7
     for m in _LOCAL_PHONE.finditer(text):
         yield *m.span(), "local_phone", 0.3
     for m in _SECRET.finditer(text):

@@ -58,6 +58,14 @@ def test_context_decides_on_weak_spans():
     assert find_spans("checksum=1cfe32532b58a53af4") == []
 
 
+def test_account_numbers_end_before_the_next_words():
+    # Well-known example account numbers, with made-up words around them.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for text in (f"IBAN {german} BIC COBADEFFXXX", f"REF AB12 {german} {british} OK", f"{german.replace(' ', '')} EUR 100"):
+        found = [text[a:b].replace(" ", "") for a, b, kind, _ in find_spans(text) if kind == "iban"]
+        assert found == [x.replace(" ", "") for x in (german, british) if x in text or x == german], text
+
+
 def test_long_runs_take_linear_time():
     assert find_spans("a" * 300_000 + " " + "7" * 300_000 + "1.x" * 100_000) == []
 
