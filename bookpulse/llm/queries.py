@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bookpulse.llm import radix_windows, suffix_trees
+from bookpulse.llm import merkle, radix_windows, suffix_trees, whitening
 from bookpulse.llm.byte_pairs import byte_pairs, vocabulary
 from bookpulse.llm.mixing import mix
 from bookpulse.llm.near_copies import near_copies
 from bookpulse.llm.personal_data import personal_data
 from bookpulse.llm.piece_counts import piece_counts
 from bookpulse.llm.quality import quality
+from bookpulse.llm.sharding import shards
 from bookpulse.llm.texts import group_count
 from bookpulse.llm.toxicity import toxicity
 from bookpulse.llm.weighted_samples import likeness, signatures
@@ -174,3 +175,69 @@ def repeated_bytes_removed(spark: SparkSession, root: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def dataset_manifest(spark: SparkSession, root: str, height: int = merkle.LEVELS) -> DataFrame:
+    """The Merkle manifest of the documents, checked against a copy in which half of the texts lost their line breaks."""
+    docs = documents(spark, root)
+    columns = {name: F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")}
+    damaged = merkle.leaf([*(columns | {"text": F.replace("text", F.lit("\n"), F.lit(""))}).values()])
+    hit = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    whole = merkle.leaf([*columns.values()])
+    hashed = docs.select("doc_id", "source", whole.alias("leaf"), F.when(hit, damaged).otherwise(whole).alias("offered"))
+    found = merkle.manifest(hashed, height)
+    return found.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.replace(F.array_join("proof", ""), F.lit("_"), F.lit("")), 256).alias("proof_sha256"),
+        F.col("refolded").alias("folded_root"),
+        (F.col("refolded") == F.col("root")).alias("verified"),
+    )
+
+
+def corpus_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Forty shards with equally many documents, equal texts together as far as they fit."""
+    text = F.coalesce("text", F.lit(""))
+    sized = documents(spark, root).select(
+        "doc_id",
+        F.struct(F.xxhash64(text), F.crc32(text), F.octet_length(text)).alias("key"),
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+    )
+    return shards(sized.checkpoint(), 40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The eight strongest components of every embedding, without correlation and each with variance 1.
+
+    Entries are taken as whole steps of 1/1024.  Rows are left out if their vector is missing, has another
+    length than most, or holds entries that are missing, not finite or of 2**40 and more.  Without any
+    variation there are no components, and so no rows.
+    """
+    vectors = whitening.complete(spark.read.parquet(table_path(root, "embeddings")), "embedding")
+    vectors = vectors.where(F.forall("embedding", lambda x: F.abs(x) < 2.0**40))
+    steps = F.transform("embedding", lambda x: F.try_add(F.floor(x.cast("double") * 1024), F.lit(100_000)))
+    vectors = vectors.select("vec_id", steps.alias("steps"))
+    found = whitening.fit(vectors, "steps", most=8)
+    if found is None:
+        empty = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], empty)
+    # Kept with the id, as vectors may share one.
+    sums = F.lit(found.sums).cast("array<long>")
+    squares = F.transform(F.zip_with("steps", sums, lambda x, s: (x * found.count - s).cast("decimal(19,0)")), lambda d: d * d)
+    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d).cast("decimal(38,0)"))
+    rows = vectors.select(F.struct("vec_id", deviation.try_cast("long").alias("deviation")).alias("of"), "steps")
+    rows = whitening.whitened(rows, "of", "steps", found).select("of.*", F.posexplode("values").alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(found.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(found.explained), F.col("at")).alias("explained"),
+        F.lit(found.identity_error).alias("identity_error"),
+    )
