@@ -119,6 +119,38 @@ def tumbling_and_sliding(ticks: DataFrame, params: Params = DEFAULT) -> DataFram
     return tumble.unionByName(slide)
 
 
+def _late_for(ticks: DataFrame, length: int, step: int, window_type: str, params: Params) -> DataFrame:
+    """The ticks that came too late for a window, once for each such window."""
+    offsets = F.sequence(F.lit(0), F.lit(length // step - 1))
+    first = F.unix_micros(floor_time(F.col("time"), step))
+    starts = F.transform(offsets, lambda back: F.timestamp_micros(first - back * F.lit(step * 1_000_000)))
+    closes = F.timestamp_micros(F.unix_micros("window_start") + F.lit((length + params.watermark_seconds) * 1_000_000))
+    rows = ticks.select("symbol", F.lit(window_type).alias("window_type"), "published_at", F.explode(starts).alias("window_start"))
+    return rows.where(F.col("published_at") > closes).drop("published_at")
+
+
+def late_minutes(ticks: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """(symbol, minute) of every slide step that shares a window with a tick that came late for one.
+
+    ``ticks`` may hold invalid and repeated ticks; these only add minutes.
+    """
+    step, length = params.sliding_step_seconds, params.sliding_seconds
+    closes = F.unix_micros(floor_time(F.col("time"), step)) + F.lit((step + params.watermark_seconds) * 1_000_000)
+    late = ticks.where(F.unix_micros("published_at") > closes)
+    around = F.sequence(F.lit(1 - length // step), F.lit(length // step - 1))
+    minutes = late.select(F.upper(F.trim("symbol")).alias("symbol"), floor_time(F.col("time"), step).alias("at"), F.explode(around).alias("by"))
+    minute = F.timestamp_micros(F.unix_micros("at") + F.col("by") * F.lit(step * 1_000_000))
+    return minutes.select("symbol", minute.alias("minute")).distinct()
+
+
+def with_late_ticks(ticks: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """The windows of both kinds that have late ticks, over all their ticks, with ``late_count``."""
+    s, length, step = params.tumbling_seconds, params.sliding_seconds, params.sliding_step_seconds
+    late = _late_for(ticks, s, s, TUMBLING_1M, params).unionByName(_late_for(ticks, length, step, SLIDING_5M, params))
+    key = ["symbol", "window_type", "window_start"]
+    return tumbling_and_sliding(ticks, params).join(late.groupBy(*key).agg(F.count("*").alias("late_count")), key)
+
+
 def spread_baseline(ticks: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Mean spread_bps per symbol over 300-s windows sliding by 30 s."""
     length, step = params.spread_window_seconds, params.spread_slide_seconds

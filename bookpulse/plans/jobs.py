@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from bookpulse import schemas
 from bookpulse.config import DEFAULT, SLIDING_5M, Params
+from bookpulse.functions.book import norm_symbol
 from bookpulse.operators import alerts as A
 from bookpulse.operators import books as BK
 from bookpulse.operators import quality as Q
 from bookpulse.operators import sequence
 from bookpulse.operators import windows as W
+from bookpulse.operators.joins import checked_broadcast
 from bookpulse.plans import frames as FP
 from bookpulse.session import work_dir
 from bookpulse.sources import frames as FR
@@ -91,6 +93,36 @@ def window_job(
     return spark.read.parquet(base + "/windows").select(*schemas.WINDOW_COLUMNS)
 
 
+def window_repair_job(
+    spark: SparkSession, root: str, params: Params = DEFAULT, target: Optional[str] = None
+) -> DataFrame:
+    """Restate the windows that were closed before all their ticks had arrived.
+
+    A tick is late for a window when it was published more than the watermark delay
+    after the window's end.  Only the minutes around late ticks are aggregated again.
+    The restated windows are written to ``{target}/restated`` and replace those of the
+    same key in the windows store ``{target}/windows``; all others stay as they are,
+    and running the job again changes nothing.
+    """
+    base = _target(spark, "window-repair", target)
+    ticks = T.tick_metrics(spark, root)
+    late = W.late_minutes(ticks, params).withColumnRenamed("symbol", "of")
+    minute = W.floor_time(F.col("time"), params.sliding_step_seconds)
+    near = ticks.join(
+        checked_broadcast(late), (norm_symbol(F.col("symbol")) == F.col("of")) & (minute == F.col("minute")), "left_semi"
+    )
+    restated = W.with_late_ticks(Q.valid_ticks(near), params)
+    restated = S.written(spark, restated, base + "/restated")
+    S.upsert_last_wins(
+        spark, restated.select(*schemas.WINDOW_COLUMNS), base + "/windows", work_dir(spark, "window-repair-staging"),
+        ["symbol", "window_type", "window_start"], ["window_end"],
+    )
+    return restated.select(
+        "symbol", "window_type", "window_start", "window_end", "late_count", "sample_count", "avg_mid_price",
+        "avg_imbalance", "min_imbalance", "max_imbalance", "avg_spread_bps", "total_volume",
+    )
+
+
 def topic_persist_job(spark: SparkSession, root: str, target: Optional[str] = None) -> DataFrame:
     """Route broker records to the metrics, windows and alerts stores.
 

@@ -651,8 +651,67 @@ SELECT c.sym AS symbol, c.time, c.mid_price, c.imbalance_ratio, c.spread_bps, c.
 FROM cur c LEFT JOIN prev p ON p.sym = c.sym LEFT JOIN win w ON w.sym = c.sym
 """
 
+ALERT_INCIDENTS_SQL = """
+WITH named AS (
+  SELECT id, time, upper(trim(symbol)) AS symbol, upper(trim(alert_type)) AS alert_type, metric_value,
+    coalesce(list_position(['LOW', 'MEDIUM', 'HIGH', 'CRITICAL'], upper(trim(severity))), 1) AS rank
+  FROM alert_log WHERE trim(symbol) <> '' AND time IS NOT NULL
+), alerts AS (
+  SELECT * FROM named QUALIFY row_number() OVER (PARTITION BY symbol, alert_type, time ORDER BY id) = 1
+), marked AS (
+  SELECT *, time > lag(time) OVER w + INTERVAL 2 MINUTE AS apart FROM alerts WINDOW w AS (PARTITION BY symbol ORDER BY time)
+), numbered AS (
+  SELECT *, sum(coalesce(apart, false)::INT) OVER (PARTITION BY symbol ORDER BY time) AS incident FROM marked
+)
+SELECT symbol, min(time) AS start_time, max(time) AS end_time, count(*) AS alert_count,
+  list_sort(list(DISTINCT alert_type)) AS alert_types,
+  ['LOW', 'MEDIUM', 'HIGH', 'CRITICAL'][max(greatest(rank, 1))] AS severity,
+  max(metric_value) FILTER (alert_type = 'EXTREME_IMBALANCE') AS peak_imbalance
+FROM numbered GROUP BY symbol, incident
+"""
+
+SIGNAL_OUTCOMES_SQL = """
+WITH usable AS (
+  SELECT upper(trim(symbol)) AS symbol, time, seq, mid_price, imbalance_ratio FROM tick_metrics
+  WHERE time IS NOT NULL AND trim(symbol) <> '' AND isfinite(mid_price) AND mid_price > 0
+    AND isfinite(imbalance_ratio) AND imbalance_ratio BETWEEN -1 AND 1
+), ticks AS (
+  SELECT * FROM usable QUALIFY row_number() OVER (PARTITION BY symbol, time ORDER BY seq) = 1
+), followed AS (
+  SELECT s.symbol, s.mid_price, CASE WHEN s.imbalance_ratio > 0 THEN 'BUY' ELSE 'SELL' END AS side,
+    CASE WHEN abs(s.imbalance_ratio) >= 0.85 THEN 'CRITICAL' WHEN abs(s.imbalance_ratio) >= 0.70 THEN 'HIGH'
+      WHEN abs(s.imbalance_ratio) >= 0.50 THEN 'MEDIUM' ELSE 'LOW' END AS severity,
+    CASE WHEN o.time <= s.time + INTERVAL 120 SECOND THEN o.mid_price END AS outcome
+  FROM (SELECT *, time + INTERVAL 60 SECOND AS due FROM ticks WHERE imbalance_ratio <> 0) s
+  ASOF LEFT JOIN ticks o ON s.symbol = o.symbol AND s.due <= o.time
+)
+SELECT symbol, side, severity, count(*) AS signals, count(outcome) AS resolved,
+  avg(CASE WHEN outcome IS NOT NULL THEN (CASE side WHEN 'BUY' THEN outcome > mid_price ELSE outcome < mid_price END)::INT END) AS hit_rate,
+  avg((outcome / mid_price - 1) * 10000) AS avg_move_bps
+FROM followed GROUP BY symbol, side, severity
+"""
+
+WINDOW_REPAIR_JOB_SQL = f"""
+WITH {VALID_TICKS_CTE},
+placed AS (
+  SELECT *, '1m_tumbling' AS window_type, time_bucket(INTERVAL 1 MINUTE, time) AS window_start, INTERVAL 1 MINUTE AS span FROM valid
+  UNION ALL
+  SELECT valid.*, '5m_sliding', time_bucket(INTERVAL 1 MINUTE, time) - to_minutes(back), INTERVAL 5 MINUTE
+  FROM valid, (SELECT unnest(range(5))::INT AS back)
+)
+SELECT symbol, window_type, window_start, window_start + any_value(span) AS window_end,
+  count(*) FILTER (published_at > window_start + span + INTERVAL 5 SECOND) AS late_count, count(*) AS sample_count,
+  avg(mid_price) AS avg_mid_price, avg(imbalance_ratio) AS avg_imbalance, min(imbalance_ratio) AS min_imbalance,
+  max(imbalance_ratio) AS max_imbalance, avg(spread_bps) AS avg_spread_bps, sum(coalesce(total_volume, 0)) AS total_volume
+FROM placed GROUP BY symbol, window_type, window_start
+HAVING late_count > 0
+"""
+
 
 ORACLES = {
+    "alert_incidents": ALERT_INCIDENTS_SQL,
+    "signal_outcomes": SIGNAL_OUTCOMES_SQL,
+    "window_repair_job": WINDOW_REPAIR_JOB_SQL,
     "windows_tumbling_1m": WINDOWS_TUMBLING_1M_SQL,
     "windows_sliding_5m": WINDOWS_SLIDING_5M_SQL,
     "windows_union": WINDOWS_UNION_SQL,

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookpulse.config import ALERT_TYPES, SEVERITIES, SLIDING_5M
+from bookpulse.functions.book import norm_symbol
 from bookpulse.operators import quality as Q
 from bookpulse.operators import sequence, topk
 from bookpulse.sources import tables as T
@@ -239,3 +240,40 @@ def series_with_alerts(spark: SparkSession, root: str, as_of=None, markers: int
         "severity",
     )
     return series.unionByName(marks)
+
+
+def alert_incidents(
+    spark: SparkSession, root: str, gap_seconds: float = 120, max_bucket_rows: int = sequence.MAX_BUCKET_ROWS
+) -> DataFrame:
+    """Bursts of alerts: a symbol's alerts, each at most ``gap_seconds`` after the one before.
+
+    Alerts at one time are summed up first.  Each such point learns when the one before
+    it was and, if that is too long ago, opens an incident; the others take the latest
+    opening.  Both look-ups run over time buckets, so an incident may span many buckets
+    and a symbol many tasks.
+    """
+    kind, severity = norm_symbol(F.col("alert_type")), norm_symbol(F.col("severity"))
+    rank = F.greatest(F.array_position(F.lit(list(SEVERITIES)), severity), F.lit(1))
+    alerts = T.alert_log(spark, root).select(
+        "id", "time", norm_symbol(F.col("symbol")).alias("symbol"), kind.alias("alert_type"),
+        F.coalesce(rank, F.lit(1)).alias("rank"), "metric_value",
+    )
+    alerts = Q.earliest_per_key(alerts.where("time is not null and symbol <> ''"), ["symbol", "alert_type", "time"], ["id"])
+    points = alerts.groupBy("symbol", "time").agg(
+        F.count("*").alias("alerts"),
+        F.collect_set("alert_type").alias("types"),
+        F.max("rank").alias("rank"),
+        F.max(F.when(F.col("alert_type") == "EXTREME_IMBALANCE", F.col("metric_value"))).alias("peak"),
+    ).withColumn("point", F.col("time"))
+    points = sequence.bucketed(points, ["symbol"], ["time"], "time", max_bucket_rows=max_bucket_rows)
+    linked = sequence.carry(points, ["symbol"], ["time"], ["point"])
+    joins = F.col("time") <= F.col("prev_point") + F.make_dt_interval(secs=F.lit(float(gap_seconds)))
+    opened = linked.withColumn("opening", F.when(~F.coalesce(joins, F.lit(False)), F.col("time")))
+    opened = sequence.carry(opened, ["symbol"], ["time"], ["opening"])
+    return opened.groupBy("symbol", F.coalesce("opening", "prev_opening").alias("start_time")).agg(
+        F.max("time").alias("end_time"),
+        F.sum("alerts").alias("alert_count"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("types")))).alias("alert_types"),
+        F.element_at(F.lit(list(SEVERITIES)), F.max("rank").cast("int")).alias("severity"),
+        F.max("peak").alias("peak_imbalance"),
+    )

@@ -91,6 +91,12 @@ TOPIC_RECORDS = _schema(
 
 WATCHLIST = _schema("list_id bigint, symbols string, updated_at timestamp")
 
+BOOK_UPDATES = StructType([
+    *_schema("update_seq bigint, symbol string, kind string, time timestamp, first_id bigint, last_id bigint").fields,
+    StructField("bids", LEVELS),
+    StructField("asks", LEVELS),
+])
+
 TABLES = {
     "depth_frames": DEPTH_FRAMES,
     "tick_metrics": TICK_METRICS,
@@ -98,4 +104,5 @@ TABLES = {
     "alert_log": ALERT_LOG,
     "topic_records": TOPIC_RECORDS,
     "watchlist": WATCHLIST,
+    "book_updates": BOOK_UPDATES,
 }

@@ -48,6 +48,10 @@ def watchlist(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "watchlist")
 
 
+def book_updates(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "book_updates")
+
+
 def watched_symbols(watch: DataFrame) -> DataFrame:
     """Distinct configured symbols: comma items trimmed, upper-cased, blanks dropped."""
     items = watch.select(F.explode(F.split(F.col("symbols"), ",")).alias("item"))

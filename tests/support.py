@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
-TABLES = ("depth_frames", "tick_metrics", "window_stats", "alert_log", "topic_records", "watchlist")
+TABLES = ("depth_frames", "tick_metrics", "window_stats", "alert_log", "topic_records", "watchlist", "book_updates")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
