@@ -137,14 +137,8 @@ def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     wanted = sizes.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for"), third.alias("third"))
     sent = placed.join(wanted, "doc_id").select(F.col("for").alias("doc_id"), "third", F.expr("left(text, third)").alias("end"))
     kept = F.expr("left(text, char_length(text) - third)")
-    both = F.array(F.struct(F.lit(0).alias("copy"), F.col("text")), F.struct(F.lit(1).alias("copy"), F.concat(kept, "end").alias("text")))
-    texts = placed.join(sent, "doc_id").select("doc_id", F.explode(both).alias("of")).select("doc_id", "of.*")
-    found = signatures(texts, ["doc_id", "copy"])
-    found = found.groupBy("doc_id").agg(
-        F.max(F.when(F.col("copy") == 0, F.col("fingerprint"))).alias("fingerprint"),
-        F.max(F.when(F.col("copy") == 1, F.col("fingerprint"))).alias("edited_fingerprint"),
-        F.max(F.when(F.col("copy") == 1, F.col("sha256"))).alias("edited_sha256"),
-    ).checkpoint()
+    texts = placed.join(sent, "doc_id").select("doc_id", "text", F.concat(kept, "end").alias("edited"))
+    found = signatures(texts, ["doc_id"], ["text", "edited"]).withColumnRenamed("text_fingerprint", "fingerprint").checkpoint()
     following = found.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     return found.join(sizes, "doc_id").join(following, "next_id").select(
         "doc_id",

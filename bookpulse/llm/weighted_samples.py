@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PLACES = 64
-QUANTILES = 512
+# Places drawn for in one row: with many more, the generated code would be too long to be compiled.
+TOGETHER = 8
+QUANTILES = 256
 SEPARATOR = r"[\x20\x09-\x0D]+"
 
 
@@ -33,64 +35,89 @@ def gamma_quantiles(count: int = QUANTILES) -> np.ndarray:
     return (low + high) / 2
 
 
-def _sample(place: int, gamma: np.ndarray) -> Column:
-    """A word's sample at one place: its value above, the word and its weight's step below.
+def _samples(place: Column, r_of: Column, log_of: Column, weights: list[str]) -> list[Column]:
+    """A word's sample at one place for each of its weights: the value above, the word and its weight's step below.
 
     With r and c gamma-distributed and b uniform, the weight w falls on step
-    t = floor(ln w / r + b), and the value is ln c - r (t - b + 1).
+    t = floor(ln w / r + b), and the value is ln c - r (t - b + 1).  All weights
+    share the draws.
     """
-    drawn = F.xxhash64("term", F.lit(place))
+    drawn = F.xxhash64("term", place)
     r_at = drawn.bitwiseAND(QUANTILES - 1).cast("int")
     c_at = F.shiftrightunsigned(drawn, 20).bitwiseAND(QUANTILES - 1).cast("int")
     b = F.shiftrightunsigned(drawn, 40).bitwiseAND((1 << 20) - 1) / F.lit(float(1 << 20))
-    r, c = F.get(F.lit(gamma), r_at), F.get(F.lit(np.log(gamma)), c_at)
-    step = F.floor(F.col("log_weight") / r + b)
-    value = ((c - r * (step - b + 1) + 100) * float(1 << 23)).cast("long")
-    return F.shiftleft(value, 32).bitwiseOR(F.col("term").bitwiseXOR(step).bitwiseAND(0xFFFFFFFF))
+    r, log_c = F.get(r_of, r_at), F.get(log_of, c_at)
 
+    def sample(log_weight: str) -> Column:
+        step = F.floor(F.col(log_weight) / r + b)
+        value = ((log_c - r * (step - b + 1) + 100) * float(1 << 23)).cast("long")
+        return F.shiftleft(value, 32).bitwiseOR(F.col("term").bitwiseXOR(step).bitwiseAND(0xFFFFFFFF))
 
-def signatures(texts: DataFrame, key: list[str]) -> DataFrame:
-    """The fingerprint and the SHA-256 of every text: (key, fingerprint, sha256).
+    return [sample(w) for w in weights]
 
-    ``texts`` has the ``key`` columns and ``text``, and each key once.  When it
-    is partitioned by a part of the key, nothing is shuffled.  The fingerprint
-    has four hexadecimal digits for each place; equal texts have equal
-    fingerprints, and texts without words have that of zeros.
-    """
-    words = F.array_remove(F.split("text", SEPARATOR), "")
-    # The digest travels with the words, as one that no text can have.
-    items = F.concat(words, F.array(F.concat(F.lit("\n"), F.sha2("text", 256))))
-    items = texts.select(*key, F.explode(items).alias("item"))
-    digest = F.col("item").startswith("\n")
 
-    def quarter(i: int) -> Column:
-        return F.when(digest, F.conv(F.substring("item", 2 + 16 * i, 16), 16, -10).cast("long"))
+def signatures(rows: DataFrame, key: list[str], texts: list[str]) -> DataFrame:
+    """The fingerprint and the SHA-256 of every text: ``key``, and for each column of
+    ``texts`` its name with ``_fingerprint`` and ``_sha256`` added.
 
+    Each key comes once.  When ``rows`` is partitioned by a part of the key, nothing is
+    shuffled.  Texts of one row are worked on together, so versions of a text that share
+    most of their words cost little more than one.  The fingerprint has four hexadecimal
+    digits for each place; equal texts have equal fingerprints, and texts without words
+    have that of zeros.
+    """
+    lists = []
+    for text in texts:
+        # The digest travels with the words, as one that no text can have.
+        digest = F.concat(F.lit("\n"), F.sha2(text, 256))
+        lists.append(F.concat(F.array_remove(F.split(text, SEPARATOR), ""), F.array(digest)))
+    sizes = [F.size(words).alias(f"size{i}") for i, words in enumerate(lists)]
+    # Sized before they are taken apart, so that no text is split again for each of its words.
+    listed = rows.select(*key, *sizes, F.concat(*lists).alias("items"))
+    items = listed.select(*key, *(f"size{i}" for i in range(len(texts))), F.posexplode("items").alias("at", "item"))
+    is_digest = F.col("item").startswith("\n")
+    of = [F.col("at") < F.lit(0)]
+    for i in range(len(texts)):
+        of.append(F.col("at") < sum((F.col(f"size{j}") for j in range(i + 1)), F.lit(0)))
+
+    def inside(i: int) -> Column:
+        return of[i + 1] & ~of[i]
+
+    def quarter(i: int, q: int) -> Column:
+        return F.when(is_digest & inside(i), F.conv(F.substring("item", 2 + 16 * q, 16), 16, -10).cast("long"))
+
+    numbered = [(i, q) for i in range(len(texts)) for q in range(4)]
     terms = items.select(
         *key,
-        F.when(~digest, F.xxhash64("item")).alias("term"),
-        F.char_length("item").alias("chars"),
-        *(quarter(i).alias(f"sha{i}") for i in range(4)),
+        F.when(~is_digest, F.xxhash64("item")).alias("term"),
+        *(F.when(inside(i), F.char_length("item")).alias(f"chars{i}") for i in range(len(texts))),
+        *(quarter(i, q).alias(f"sha{i}_{q}") for i, q in numbered),
     )
+    weights = [f"log_weight{i}" for i in range(len(texts))]
     terms = terms.groupBy(*key, "term").agg(
-        F.log(F.sum("chars")).alias("log_weight"), *(F.max(f"sha{i}").alias(f"sha{i}") for i in range(4))
+        *(F.log(F.sum(f"chars{i}")).alias(w) for i, w in enumerate(weights)), *(F.max(f"sha{i}_{q}").alias(f"sha{i}_{q}") for i, q in numbered)
     )
+    # Short numbers, since the plan's text repeats the tables for every place.
     gamma = gamma_quantiles()
-    places = [F.min(_sample(i, gamma)).alias(f"p{i}") for i in range(PLACES)]
-    found = terms.groupBy(*key).agg(*places, *(F.max(f"sha{i}").alias(f"sha{i}") for i in range(4)))
-
-    def packed(i: int) -> Column:
-        four = [F.coalesce(f"p{j}", F.lit(0)).bitwiseAND(0xFFFF) for j in range(4 * i, 4 * i + 4)]
-        bits = F.shiftleft(four[0], 48).bitwiseOR(F.shiftleft(four[1], 32))
-        return bits.bitwiseOR(F.shiftleft(four[2], 16)).bitwiseOR(four[3])
-
-    def hexadecimal(longs: list[Column]) -> Column:
-        return F.lower(F.concat(*(F.lpad(F.hex(x), 16, "0") for x in longs)))
-
-    return found.select(
-        *key,
-        hexadecimal([packed(i) for i in range(PLACES // 4)]).alias("fingerprint"),
-        hexadecimal([F.col(f"sha{i}") for i in range(4)]).alias("sha256"),
+    r_of, log_of = F.lit(gamma.round(4)), F.lit(np.log(gamma).round(4))
+    terms = terms.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1), F.lit(TOGETHER))))
+    places = []
+    for place in range(TOGETHER):
+        samples = _samples(F.col("first") + place, r_of, log_of, weights)
+        places += [F.min(sample).alias(f"p{i}_{place}") for i, sample in enumerate(samples)]
+    found = terms.groupBy(*key, "first").agg(*places, *(F.max(f"sha{i}_{q}").alias(f"sha{i}_{q}") for i, q in numbered))
+
+    def hexadecimal(numbers: list[Column], digits: int) -> Column:
+        return F.lower(F.concat(*(F.lpad(F.hex(x), digits, "0") for x in numbers)))
+
+    parts = []
+    for i in range(len(texts)):
+        marks = [F.coalesce(f"p{i}_{place}", F.lit(0)).bitwiseAND(0xFFFF) for place in range(TOGETHER)]
+        parts.append(F.struct("first", hexadecimal(marks, 4).alias("marks")).alias(f"part{i}"))
+    digests = [hexadecimal([F.col(f"sha{i}_{q}") for q in range(4)], 16).alias(f"sha{i}") for i in range(len(texts))]
+    return found.select(*key, *parts, *digests).groupBy(*key).agg(
+        *(F.array_join(F.array_sort(F.collect_list(f"part{i}"))["marks"], "").alias(f"{text}_fingerprint") for i, text in enumerate(texts)),
+        *(F.first(f"sha{i}").alias(f"{text}_sha256") for i, text in enumerate(texts)),
     )
 
 

@@ -4,12 +4,13 @@ import os
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from bookpulse.llm import byte_pairs, quality
+from bookpulse.llm import byte_pairs, quality, queries
 from bookpulse.llm.personal_data import find_spans, luhn, mod97, personal_data, redacted
 from bookpulse.llm.piece_counts import PieceCounter, piece_counts
 from bookpulse.llm.toxicity import letter_triples, restorer, toxicity
@@ -123,11 +124,9 @@ def weights(text: str) -> Counter:
 def test_fingerprints_estimate_the_share_of_common_text(spark):
     texts = [t for t in prose(9, 80) if t and t.strip()]
     pairs = [(a, " ".join(a.split()[: len(a.split()) * k // 4]) + " " + b) for k, (a, b) in enumerate(zip(texts, texts[1:]), 1) for k in [k % 4]]
-    rows = [(i, side, text) for i, pair in enumerate(pairs) for side, text in enumerate(pair)]
-    found = signatures(spark.createDataFrame([*rows, (-1, 0, ""), (-1, 1, " ")], "id long, side int, text string"), ["id", "side"])
-    both = found.where("side = 0").select("id", F.col("fingerprint").alias("a"))
-    both = both.join(found.where("side = 1").select("id", F.col("fingerprint").alias("b")), "id")
-    like = {r.id: r.like for r in both.select("id", likeness("a", "b").alias("like")).collect()}
+    rows = spark.createDataFrame([*((i, *pair) for i, pair in enumerate(pairs)), (-1, "", " ")], "id long, a string, b string")
+    found = signatures(rows, ["id"], ["a", "b"])
+    like = {r.id: r.like for r in found.select("id", likeness("a_fingerprint", "b_fingerprint").alias("like")).collect()}
     assert like.pop(-1) == 1
     off = []
     for i, (a, b) in enumerate(pairs):
@@ -137,6 +136,34 @@ def test_fingerprints_estimate_the_share_of_common_text(spark):
     assert max(map(abs, off)) < 0.3
 
 
+def test_edited_texts_and_next_documents(spark, tmp_path):
+    texts = [*prose(12, 60), "word " * 40_000]
+    docs = frame(spark, texts).withColumns({"size0": F.lit("x"), "next_id": F.lit("x"), "edited": F.lit("x")})
+    docs.orderBy(F.xxhash64("doc_id")).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in queries.edited_fingerprints(spark, str(tmp_path)).collect()}
+    assert sorted(found) == list(range(len(texts)))
+    marks = {}
+    for i, text in enumerate(texts):
+        own, following = text or "", texts[i - 1] or ""
+        third = len(own) // 3
+        edited = own[: len(own) - third] + following[:third]
+        assert (found[i].n_chars, found[i].edited_sha256) == (len(own), sha256(edited.encode()).hexdigest())
+        for of, mark in ((own, found[i].fingerprint), (edited, found[i].edited_fingerprint)):
+            assert marks.setdefault(of, mark) == mark and len(mark) == 256
+        a, b, c = weights(own), weights(edited), weights(following)
+        if own.split() and c:
+            assert abs(found[i].near_edited - sum((a & b).values()) / sum((a | b).values())) < 0.3
+            assert abs(found[i].near_next - sum((a & c).values()) / sum((a | c).values())) < 0.3
+    assert len(set(marks.values())) > 60
+
+
+@pytest.mark.parametrize("texts", [[], ["a b"]])
+def test_few_edited_texts(spark, tmp_path, texts):
+    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.edited_fingerprints(spark, str(tmp_path)).collect()
+    assert [(r.near_edited > 0, r.near_next) for r in found] == [(True, 1.0)] * len(texts)
+
+
 def test_repeated_words_and_quality(spark):
     assert quality.repeated_words([b"a"] * 8) == 0
     assert quality.repeated_words([b"a"] * 9) == 9
