@@ -54,13 +54,34 @@ def is_json(payload: Column) -> Column:
     return F.coalesce((F.size(values) == 1) & _closes_once(payload), F.lit(False))
 
 
+# A number outside of quotes, after any quoted texts and signs since the last one.
+_BARE_NUMBER = (
+    r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)'
+)
+# Marks a number that was put in quotes; a character for private use, which no payload has.
+_MARK = "\uE000"
+
+
+def quoted_numbers(json: Column, mark: str = "") -> Column:
+    """JSON text with its numbers as strings, since decoding would read them as
+    doubles and write them anew (``1.5`` for ``1.50``, ``1.77E9``)."""
+    return F.regexp_replace(json, F.lit(_BARE_NUMBER), F.lit(f'$1"{mark}$2"'))
+
+
 def payload_map(payload: Column) -> Column:
     """Top-level members of a JSON object as text; null when the payload is not an object.
 
-    A repeated member is looked up at its first occurrence.
+    A string is without its quotes, a number as it was written, also inside of a
+    member that is an object or a list.  A repeated member is looked up at its
+    first occurrence.
     """
-    objects = F.from_json(_one_value(payload), "array<map<string,string>>", STRICT_JSON)
-    return F.when((F.size(objects) == 1) & _closes_once(payload), objects[0])
+    objects = F.from_json(_one_value(quoted_numbers(payload, _MARK)), "array<map<string,string>>", STRICT_JSON)
+    found = F.when((F.size(objects) == 1) & _closes_once(payload), objects[0])
+    inner = F.lit(f'"{_MARK}([^"]*)"')
+    return F.transform_values(
+        found,
+        lambda _, text: F.when(text.startswith(_MARK), F.substr(text, F.lit(2))).otherwise(F.regexp_replace(text, inner, F.lit("$1"))),
+    )
 
 
 def member(m: Column, key: str) -> Column:
@@ -72,8 +93,8 @@ def raw_side(m: Column, primary: str, fallback: str) -> Column:
 
     A member that is not a list of lists counts as missing (null).
     """
-    first = F.from_json(member(m, primary), RAW_LEVELS)
-    second = F.from_json(member(m, fallback), RAW_LEVELS)
+    first = F.from_json(quoted_numbers(member(m, primary)), RAW_LEVELS)
+    second = F.from_json(quoted_numbers(member(m, fallback)), RAW_LEVELS)
     return F.when(F.size(first) > 0, first).otherwise(second)
 
 

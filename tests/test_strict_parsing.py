@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bookpulse.functions import book
 from bookpulse.functions.times import parse_event_time
-from bookpulse.sources import stores, topics
+from bookpulse.sources import stores
 
 
 # Deliberately broken payloads, made up for the test.
@@ -41,7 +41,7 @@ def test_levels_are_plain_decimal_numbers(spark):
 
 def test_fields_keep_numbers_as_written(spark):
     value = '{"time": 1772587575.877499, "p": 1.50, "s": "1.50", "n": null, "o": {"p": 2.50}, "i": 10}'
-    found = spark.createDataFrame([(value,)], "v string").select(topics.fields(F.col("v")).alias("f")).first().f
+    found = spark.createDataFrame([(value,)], "v string").select(payload_map(F.col("v")).alias("f")).first().f
     assert {k: found[k] for k in "psni"} == {"p": "1.50", "s": "1.50", "n": None, "i": "10"}
     assert found["time"] == "1772587575.877499"
 
