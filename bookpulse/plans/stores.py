@@ -91,29 +91,19 @@ def _usable_time(name: str) -> F.Column:
 
 
 def retention_job(spark: SparkSession, root: str, as_of=None, target: Optional[str] = None) -> DataFrame:
-    """Expire rows past their time to live at ``as_of`` and rewrite each table with the rest.
+    """Expire rows past their time to live at ``as_of`` and keep each table's other rows.
 
-    ``as_of`` defaults to the maximum time over the three tables.  The kept
-    rows are written to ``{target}/{table}``; the counts are returned.
+    ``as_of`` defaults to the maximum time over the three tables.  The tables are
+    kept day by day under ``{target}/{table}``; called again with the same ``target``
+    and a later ``as_of``, the job goes on from the rows it kept.  See
+    :func:`bookpulse.sources.stores.expire`; ``unexpired`` there reads the kept rows.
     """
     base = _target(spark, "retention", target)
     tables = {name: T.read_table(spark, root, name) for name in RETENTION_SECONDS}
     if as_of is None:
-        maxes = [df.select(F.max(_usable_time(n))).scalar() for n, df in tables.items()]
-        end = F.greatest(*maxes)
-    else:
-        end = F.lit(as_of).cast("timestamp")
-    counts = []
-    for name, df in tables.items():
-        split = S.retention_split(df, RETENTION_SECONDS[name], end, _usable_time(name))
-        split.where(F.col("keep")).drop("keep").write.mode("overwrite").parquet(f"{base}/{name}")
-        counts.append(
-            split.groupBy().agg(
-                F.count_if(F.col("keep")).alias("rows_kept"),
-                F.count_if(~F.col("keep")).alias("rows_removed"),
-            ).select(F.lit(name).alias("table_name"), "rows_kept", "rows_removed")
-        )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        as_of = max((t for n, df in tables.items() if (t := df.agg(F.max(_usable_time(n))).first()[0])), default=None)
+    counts = [
+        (name, *S.expire(spark, df, f"{base}/{name}", RETENTION_SECONDS[name], F.lit(as_of).cast("timestamp"), _usable_time(name)))
+        for name, df in tables.items()
+    ]
+    return spark.createDataFrame(counts, "table_name string, rows_kept long, rows_removed long")

@@ -1,5 +1,5 @@
 """Keyed writes on plain Parquet tables: first-wins append, last-wins upsert,
-idempotent alerts, retention, and the JDBC transport.
+idempotent alerts, expiry by day, and the JDBC transport.
 
 Stored tables are partitioned by ``date`` (the UTC day of the event time), so
 conflict checks, upserts and retention touch only the days a batch carries.
@@ -10,6 +10,7 @@ batch) converges to the same table.
 
 from __future__ import annotations
 
+import uuid
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -93,7 +94,6 @@ def append_first_wins(
     key: Sequence[str],
     order: Sequence[str],
     time_col: str = "time",
-    max_records_per_file: int | None = None,
 ) -> None:
     """Append rows whose key is not stored yet; within the batch the first by the ``order`` columns wins.
 
@@ -106,10 +106,7 @@ def append_first_wins(
         touched = batch.select(PARTITION).distinct()
         old_keys = stored.join(touched, on=PARTITION, how="left_semi").select(PARTITION, *key)
         batch = batch.join(old_keys, on=[PARTITION, *key], how="left_anti")
-    writer = batch.write.mode("append").partitionBy(PARTITION)
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.parquet(path)
+    batch.write.mode("append").partitionBy(PARTITION).parquet(path)
 
 
 def upsert_last_wins(
@@ -147,10 +144,52 @@ def upsert_last_wins(
     )
 
 
-def retention_split(df: DataFrame, ttl_seconds: int, as_of: Column, time_col: Column) -> DataFrame:
-    """Add ``keep``: the row's time plus its time to live is after ``as_of``."""
-    expires = time_col + F.make_dt_interval(secs=F.lit(ttl_seconds))
-    return df.withColumn("keep", F.coalesce(expires > as_of, F.lit(False)))
+PARTS = "path string, rows long, first timestamp, last timestamp"
+
+
+def expire(
+    spark: SparkSession, rows: DataFrame, folder: str, ttl_seconds: int, as_of, time_col: Column
+) -> tuple[int, int]:
+    """Expire the table under ``folder`` at ``as_of``; returns the numbers of rows kept and removed.
+
+    The table is a list of parts, one for each day.  A day that is still alive as a
+    whole stays where it is, and one that is over as a whole leaves the list; neither
+    is read.  Only days that ``as_of`` cuts are written anew.  Each run writes a new
+    version of the list, so a stopped run changes nothing.  Files of expired days are
+    no longer part of the table, but they are not deleted.
+
+    ``rows`` is the table before the first run.  Rows without a time are removed.
+    """
+    current, next_version = versions(spark, f"{folder}/parts")
+    kept, cut, before = [], rows, None
+    if current:
+        alive = F.col("first") + F.make_dt_interval(secs=F.lit(ttl_seconds)) > as_of
+        over = F.col("last") + F.make_dt_interval(secs=F.lit(ttl_seconds)) <= as_of
+        parts = spark.read.schema(PARTS).parquet(current).select("*", alive.alias("alive"), over.alias("over")).collect()
+        kept, before = [p for p in parts if p.alive], sum(p.rows for p in parts)
+        paths = [p.path for p in parts if not p.alive and not p.over]
+        cut = spark.read.schema(rows.schema).parquet(*paths) if paths else None
+    made = []
+    if cut is not None:
+        path = f"{folder}/rows-{uuid.uuid4().hex[:12]}"
+        left = cut.where(time_col + F.make_dt_interval(secs=F.lit(ttl_seconds)) > as_of)
+        left.withColumn(PARTITION, F.to_date(time_col)).write.partitionBy(PARTITION).parquet(path)
+        # A row's day is in the name of its folder.
+        written_rows = spark.read.schema(rows.schema).parquet(f"{path}/{PARTITION}=*") if _has_data(spark, path) else left.limit(0)
+        day = F.regexp_extract(F.input_file_name(), rf"{PARTITION}=([0-9-]+)", 1).alias("day")
+        days = written_rows.select(day, time_col.alias("at")).groupBy("day").agg(F.count("*").alias("rows"), F.min("at"), F.max("at"))
+        made = [(f"{path}/{PARTITION}={r[0]}", *r[1:]) for r in days.collect()]
+    listed = [(p.path, p.rows, p.first, p.last) for p in kept] + made
+    spark.createDataFrame(listed, PARTS).coalesce(1).write.parquet(next_version)
+    left_rows = sum(p[1] for p in listed)
+    return left_rows, (rows.count() if before is None else before) - left_rows
+
+
+def unexpired(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The rows that the last run of :func:`expire` left."""
+    current, _ = versions(spark, f"{folder}/parts")
+    paths = [p.path for p in spark.read.schema(PARTS).parquet(current).collect()] if current else []
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, batch_rows: int = 1000, **props: str) -> None:

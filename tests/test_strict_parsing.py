@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookpulse.functions import book
+from bookpulse.functions.book import payload_map
 from bookpulse.functions.times import parse_event_time
 from bookpulse.sources import stores
 
