@@ -161,7 +161,7 @@ class Corpus:
             F.struct("doc_id", "size", "h").alias("copy"),
             F.lit(None).cast("binary").alias("data"),
         )
-        self.docs = docs.withColumn("chunk", hash_group(self.chunks, "doc_id")).repartition("chunk")
+        self.docs = docs.withColumn("chunk", hash_group(self.chunks, "doc_id")).repartition(self.chunks, "chunk")
 
     def ask(self, work: Callable[[Chunk], pa.Table], answers: DataFrame | None, schema: str) -> DataFrame:
         """Run ``work`` on every chunk, with the answers (chunk, data) that it got."""
@@ -198,9 +198,8 @@ class Corpus:
             hashes, counts = np.unique(np.concatenate(found), return_counts=True)
             found = np.empty(len(hashes), ANCHORS)
             found["gram"], found["count"] = hashes, counts
-            edges = np.searchsorted(hashes, np.array([(i << 64) // parts for i in range(parts)], np.uint64))
-            slices = zip(range(parts), edges, [*edges[1:], len(found)])
-            return packed([(i, chunk.number, found[a:b].tobytes()) for i, a, b in slices if a < b])
+            part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            return packed([(i, chunk.number, x.tobytes()) for i, x in split_by(part, found)])
 
         def meet(table: pa.Table) -> pa.Table:
             part, chunks = table.column("part")[0].as_py(), table.column("chunk").to_numpy()
