@@ -40,3 +40,15 @@ def test_each_source_takes_its_target_and_no_document_too_much(spark):
 
 def test_no_documents(spark):
     assert mix(spark.createDataFrame([], SCHEMA), "doc_id", "source", "text", [1], 1, 1).count() == 0
+
+
+def test_positions_follow_the_schedules(spark):
+    """At any time of the run, a source has been asked for the integral of its weight's schedule."""
+    texts = ["word " * (1 + i * 7 % 40) for i in range(600)]
+    rows = mix(frame(spark, texts, [["a", "b", None][i % 3] for i in range(600)]), "doc_id", "source", "text", [5, 2, 1], 1.5, 2).collect()
+    for source, ramp in ((None, -0.5), ("a", 0.5), ("b", -0.5)):
+        mine = [r for r in rows if r.source == source]
+        assert all(r.positions == sorted(r.positions) and all(0 <= p <= 1 for p in r.positions) for r in mine)
+        for t in (0.1, 0.25, 0.5, 0.8, 1.0):
+            taken = sum(r["size"] for r in mine for p in r.positions if p <= t)
+            assert abs(taken - mine[0].target * (t + ramp * (t - t * t))) <= 40
