@@ -243,7 +243,9 @@ def live_state_entries(spark: SparkSession, root: str, params: Params = DEFAULT)
     frames = T.depth_frames(spark, root)
     cached = FP.snapshot_throttle(spark, root, params.snapshot_interval_seconds)
     newest_book = _newest_per(cached, ["symbol"], ["time", "frame_id"], [F.col("frame_id"), F.col("time")])
-    book_values = BK.book_metrics(frames, params).select(
+    # Only the books that are shown are decoded for their metrics.
+    shown = frames.join(newest_book.select("frame_id").distinct(), "frame_id", "left_semi")
+    book_values = BK.book_metrics(shown, params).select(
         "frame_id", "symbol", "time", "mid_price", F.col("imbalance_ratio").alias("imbalance"), "spread_bps",
         "total_volume",
     ).dropDuplicates(["frame_id", "symbol", "time"])

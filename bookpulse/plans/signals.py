@@ -78,7 +78,7 @@ def signal_outcomes(
 
 
 def adaptive_thresholds(spark: SparkSession, root: str, q: float = 0.99) -> DataFrame:
-    """The absolute imbalance and the spread that a share ``q`` of a symbol's ticks in an hour of the day keeps to.
+    """The absolute imbalance and the spread that a share ``q`` of a symbol's ticks in a UTC hour of the day keeps to.
 
     Each task sums its ticks up in a small quantile summary, and only summaries are
     merged, so a symbol with most of the ticks costs no more than any other.  A
@@ -87,7 +87,8 @@ def adaptive_thresholds(spark: SparkSession, root: str, q: float = 0.99) -> Data
     spread = F.col("spread_bps")
     ticks = usable_ticks(spark, root, ["imbalance_ratio", "spread_bps"], is_imbalance("imbalance_ratio"), finite(spread) & (spread >= 0))
     accuracy = int(1 / RANK_ERROR)
-    return ticks.groupBy("symbol", F.hour("time").alias("hour")).agg(
+    hour = F.pmod(F.floor(F.unix_seconds("time") / 3600), F.lit(24)).cast("int")
+    return ticks.groupBy("symbol", hour.alias("hour")).agg(
         F.count("*").alias("sample_count"),
         F.percentile_approx(F.abs("imbalance_ratio"), q, accuracy).alias("imbalance_threshold"),
         F.percentile_approx("spread_bps", q, accuracy).alias("spread_threshold"),
