@@ -88,14 +88,10 @@ def member(m: Column, key: str) -> Column:
     return F.try_element_at(m, F.lit(key))
 
 
-def raw_side(m: Column, primary: str, fallback: str) -> Column:
-    """One side as sent: ``primary`` when it is a non-empty list, else ``fallback``.
-
-    A member that is not a list of lists counts as missing (null).
-    """
-    first = F.from_json(quoted_numbers(member(m, primary)), RAW_LEVELS)
-    second = F.from_json(quoted_numbers(member(m, fallback)), RAW_LEVELS)
-    return F.when(F.size(first) > 0, first).otherwise(second)
+def raw_levels(side: Column) -> Column:
+    """The levels of a side's JSON text, every item as text; null when it is not a list of lists."""
+    bare = side.rlike(r"[\[,]\s*-?[0-9]")
+    return F.from_json(F.when(bare, quoted_numbers(side)).otherwise(side), RAW_LEVELS)
 
 
 def level_item(level: Column, i: int) -> Column:

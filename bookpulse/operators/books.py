@@ -31,10 +31,10 @@ def decode(frames: DataFrame) -> DataFrame:
     df = stage(frames.withColumn("_m", B.payload_map(F.col("payload")))).where(F.col("_m").isNotNull())
     m = F.col("_m")
     df = stage(
-        df.withColumn("_b1", F.from_json(B.member(m, "bids"), B.RAW_LEVELS))
-        .withColumn("_b2", F.from_json(B.member(m, "b"), B.RAW_LEVELS))
-        .withColumn("_a1", F.from_json(B.member(m, "asks"), B.RAW_LEVELS))
-        .withColumn("_a2", F.from_json(B.member(m, "a"), B.RAW_LEVELS))
+        df.withColumn("_b1", B.raw_levels(B.member(m, "bids")))
+        .withColumn("_b2", B.raw_levels(B.member(m, "b")))
+        .withColumn("_a1", B.raw_levels(B.member(m, "asks")))
+        .withColumn("_a2", B.raw_levels(B.member(m, "a")))
     )
     return stage(
         df.withColumn("raw_bids", F.when(F.size("_b1") > 0, F.col("_b1")).otherwise(F.col("_b2")))
@@ -46,7 +46,7 @@ def decode(frames: DataFrame) -> DataFrame:
 def decode_flags(frames: DataFrame) -> DataFrame:
     """Every frame with ``decodable``: a JSON object carrying both sides."""
     df = stage(frames.withColumn("_m", B.payload_map(F.col("payload"))))
-    sides = [F.from_json(B.member(F.col("_m"), k), B.RAW_LEVELS) for k in ("bids", "b", "asks", "a")]
+    sides = [B.raw_levels(B.member(F.col("_m"), k)) for k in ("bids", "b", "asks", "a")]
     df = stage(df.withColumn("_s", F.array(*sides)))
     s = F.col("_s")
     bids = F.when(F.size(s[0]) > 0, s[0]).otherwise(s[1])

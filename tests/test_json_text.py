@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from bookpulse.functions.book import payload_map, raw_side
+from bookpulse.functions.book import payload_map
+from bookpulse.operators import books
 from bookpulse.plans import frames, topics
+from tests.conftest import frames_df
 
 
 class Number(str):
@@ -75,6 +77,7 @@ def test_every_stored_record_and_level(spark, data_dir, folder):
 
 
 def test_unquoted_levels(spark):
-    row = spark.createDataFrame([('{"bids":[[65000.10,1e3],["65000000.5", 0.50]]}',)], "payload string")
-    side = row.select(raw_side(payload_map(F.col("payload")), "bids", "b").alias("side")).first().side
-    assert side == [["65000.10", "1e3"], ["65000000.5", "0.50"]]
+    payload = '{"bids":[[65000.10,1e3],["65000000.5", 0.50]], "a":[[65000000.5,-0,null,true]]}'
+    found = books.parse_depth_frames(frames_df(spark, [payload])).first()
+    assert found.bids == [["65000.10", "1e3"], ["65000000.5", "0.50"]]
+    assert found.asks == [["65000000.5", "-0", None, "true"]]
