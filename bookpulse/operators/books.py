@@ -3,16 +3,20 @@
 Every function maps a frames DataFrame ``(frame_id, symbol, received_at,
 payload)`` to another DataFrame with narrow transformations only: decoding,
 cleaning, sorting and the metric formulas run inside the scan's stage, with
-no exchange.  Repeated input rows stay repeated.
+no exchange.  Repeated input rows stay repeated.  Only :func:`order_costs`
+shuffles, to count a book once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookpulse.config import DEFAULT, SNAPSHOT_SOURCE, Params
 from bookpulse.functions import book as B
+from bookpulse.operators.quality import earliest_per_key
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -362,3 +366,36 @@ def cumulative_depth(frames: DataFrame, max_levels: int = 20) -> DataFrame:
     return df.select("frame_id", F.inline("rows")).select(
         "frame_id", "side", F.col("level").cast("int").alias("level"), "price", "volume", "cumulative_volume"
     )
+
+
+def order_costs(frames: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """What market orders would have cost against every book: (symbol, time, side, size, filled, cost_bps).
+
+    An order takes levels from the best on, the last in part, until price times volume
+    adds up to its size; ``cost_bps`` is how much worse than the mid it did, null where
+    the book is too thin.  Crossed books are left out; of books with the same symbol and
+    time the first frame counts.
+    """
+    best_bid, best_ask = F.col("bids")[0]["price"], F.col("asks")[0]["price"]
+    mid = (best_bid + best_ask) / 2
+
+    def order(side: str, levels: str, size: int) -> Column:
+        start = F.struct(F.lit(float(size)).alias("left"), F.lit(0.0).alias("taken"))
+
+        def take(state: Column, level: Column) -> Column:
+            whole = level["price"] * level["volume"]
+            taken = F.when(state["left"] > whole, level["volume"]).otherwise(state["left"] / level["price"])
+            return F.struct(F.greatest(state["left"] - whole, F.lit(0.0)).alias("left"), (state["taken"] + taken).alias("taken"))
+
+        end = F.aggregate(levels, start, take)
+        return F.struct(F.lit(side).alias("side"), F.lit(size).cast("long").alias("size"), end.alias("end"))
+
+    orders = [order(side, levels, size) for side, levels in (("BUY", "asks"), ("SELL", "bids")) for size in sizes]
+    open_books = books(frames).where((F.col("symbol") != "") & (best_bid < best_ask))
+    filled = stage(open_books.select("frame_id", "symbol", "time", mid.alias("mid"), F.array(*orders).alias("orders")))
+    # The first frame is chosen after the books have come down to a few numbers.
+    filled = earliest_per_key(filled, ["symbol", "time"], ["frame_id"]).select("symbol", "time", "mid", F.inline("orders"))
+    sign = F.when(F.col("side") == "BUY", 1).otherwise(-1)
+    cost = (F.col("size") / F.col("end.taken") / F.col("mid") - 1) * 10000 * sign
+    full = F.col("end.left") == 0
+    return filled.select("symbol", "time", "side", "size", full.alias("filled"), F.when(full, cost).alias("cost_bps"))

@@ -177,3 +177,12 @@ def downsample_compact(spark: SparkSession, root: str, params: Params = DEFAULT)
 
 def downsample_summary(spark: SparkSession, root: str, params: Params = DEFAULT) -> DataFrame:
     return D.summary(BK.strict_ticks(_frames(spark, root), params), params)
+
+
+def execution_cost_job(spark: SparkSession, root: str, sizes: tuple[int, ...] = (1_000, 10_000, 100_000)) -> DataFrame:
+    """Per symbol, side and order size: how many books could fill the order, and its mean cost against the mid."""
+    return BK.order_costs(_frames(spark, root), sizes).groupBy("symbol", "side", "size").agg(
+        F.count("*").alias("books"),
+        F.avg(F.col("filled").cast("double")).alias("filled_share"),
+        F.avg("cost_bps").alias("avg_cost_bps"),
+    )

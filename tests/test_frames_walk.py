@@ -196,3 +196,33 @@ def test_quality_counts_match_walk(spark, data_dir, folder):
     assert (counts.accepted, counts.rejected) == (
         sum(1 for t in strict if t[0]), sum(1 for t in strict if not t[0])
     )
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_execution_costs_match_walk(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    first = {}
+    for frame_id, symbol, received_at, payload in sorted(_frames(root), key=lambda f: f[0]):
+        book, name = R.sorted_book(payload), (symbol or "").strip().upper()
+        if book and name and book[0][0][0] < book[1][0][0]:
+            first.setdefault((name, R._event_time(book[2], received_at)), book[:2])
+    found, groups = {tuple(r)[:3]: tuple(r)[3:] for r in frames.execution_cost_job(spark, root).collect()}, {}
+    for (name, _), (bids, asks) in first.items():
+        mid = (bids[0][0] + asks[0][0]) / 2
+        for side, levels, sign in (("BUY", asks, 1), ("SELL", bids, -1)):
+            for size in (1_000, 10_000, 100_000):
+                left, taken = size, 0.0
+                for price, volume in levels:
+                    part = min(volume, left / price)
+                    taken, left = taken + part, left - part * price
+                    if part < volume:
+                        left = 0
+                        break
+                full = left <= 1e-9 * size
+                groups.setdefault((name, side, size), []).append((size / taken / mid - 1) * 10000 * sign if full else None)
+    assert set(found) == set(groups)
+    for key, costs in groups.items():
+        full = [c for c in costs if c is not None]
+        books, share, mean = found[key]
+        assert books == len(costs) and math.isclose(share, len(full) / len(costs))
+        assert (mean is None) == (not full) and (not full or math.isclose(mean, sum(full) / len(full), rel_tol=1e-6, abs_tol=1e-6))
