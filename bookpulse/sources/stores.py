@@ -26,7 +26,7 @@ def _file_system(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
+def has_data(spark: SparkSession, path: str) -> bool:
     """Whether the folder holds anything but Spark's own marker files."""
     fs, p = _file_system(spark, path)
     return fs.exists(p) and any(s.getPath().getName()[0] not in "_." for s in fs.listStatus(p))
@@ -42,7 +42,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def read_store(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The stored table at ``path``, or None before its first write; a table that is
     there but can't be read is an error."""
-    if not _has_data(spark, path):
+    if not has_data(spark, path):
         return None
     reader = spark.read
     if schema is not None:
@@ -175,7 +175,7 @@ def expire(
         left = cut.where(time_col + F.make_dt_interval(secs=F.lit(ttl_seconds)) > as_of)
         left.withColumn(PARTITION, F.to_date(time_col)).write.partitionBy(PARTITION).parquet(path)
         # A row's day is in the name of its folder.
-        written_rows = spark.read.schema(rows.schema).parquet(f"{path}/{PARTITION}=*") if _has_data(spark, path) else left.limit(0)
+        written_rows = spark.read.schema(rows.schema).parquet(f"{path}/{PARTITION}=*") if has_data(spark, path) else left.limit(0)
         day = F.regexp_extract(F.input_file_name(), rf"{PARTITION}=([0-9-]+)", 1).alias("day")
         days = written_rows.select(day, time_col.alias("at")).groupBy("day").agg(F.count("*").alias("rows"), F.min("at"), F.max("at"))
         made = [(f"{path}/{PARTITION}={r[0]}", *r[1:]) for r in days.collect()]
