@@ -3,8 +3,8 @@
 A text's rule statistics are counts of characters, symbols, repeated lines and
 repeated words.  As shares, less what labelled good texts hardly ever exceed,
 they place every text among the others, and a text that few random splits set
-apart from the rest is an anomaly.  Trees and threshold come from labelled
-texts, at most ``SAMPLE_DOCS`` of them; every text is measured and scored.
+apart from the rest is an anomaly.  Tolerances, trees and threshold come from
+all labelled texts: the trees share them out, and each grows in a task of its own.
 """
 
 from __future__ import annotations
@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 
 from bookpulse.llm.texts import map_texts
 
-SAMPLE_DOCS = 20_000
 TREES = 128
+# A tree has at least so many texts, if there are as many, and is as deep as one of so many.
 TREE_DOCS = 512
 WINDOW = 8
 # Share of good texts within the tolerance of each statistic.
 TOLERATED = 0.998
 # How much losing a share of the good texts weighs against keeping as large a share of the bad ones.
 GOOD_WEIGHT = 10
+# Decimals of shares and scores when those of all labelled texts are counted.
+SHARE_DIGITS, SCORE_DIGITS = 5, 4
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SHARES = ("symbols", "capitals", "digits", "exclamations", "stops", "word_length", "dup_lines", "repeat_words")
@@ -76,36 +78,41 @@ def _mean_depth(n: np.ndarray | int) -> np.ndarray:
     return np.where(n > 2, 2 * (np.log(np.maximum(n - 1, 1)) + 0.5772156649) - 2 * (n - 1) / n, (n == 2) * 1.0)
 
 
-class Forest:
-    """Random trees over rows of numbers, kept as arrays of nodes."""
+NODES = "tree long, column array<long>, split array<double>, below array<long>, above array<long>, depth array<double>"
 
-    def __init__(self, rows: np.ndarray, trees: int = TREES, size: int = TREE_DOCS, seed: int = 7):
-        random = np.random.default_rng(seed)
-        self.column, self.split, self.child, self.depth, self.roots = [], [], [], [], []
-        size = min(size, len(rows))
-        self.scale = float(_mean_depth(size)) or 1.0
-        for _ in range(trees):
-            self.roots.append(len(self.column))
-            self._grow(rows[random.choice(len(rows), size, replace=False)], 0, math.ceil(math.log2(max(size, 2))), random)
-        self.column, self.split, self.child, self.depth, self.roots = (
-            np.array(x) for x in (self.column, self.split, self.child, self.depth, self.roots)
-        )
-
-    def _grow(self, rows: np.ndarray, depth: int, deepest: int, random: np.random.Generator) -> int:
-        at = len(self.column)
-        for part in (self.column, self.split, self.child, self.depth):
-            part.append(0)
-        self.child[at], self.depth[at] = (at, at), depth + float(_mean_depth(len(rows)))
-        low, high = (rows.min(axis=0), rows.max(axis=0)) if len(rows) else (np.zeros(1), np.zeros(1))
+
+def grow(tree: int, rows: np.ndarray) -> tuple:
+    """A random tree over rows of numbers, in the layout of ``NODES``; a leaf is its own child."""
+    random, nodes = np.random.default_rng([7, tree]), []
+    deepest = math.ceil(math.log2(max(min(len(rows), TREE_DOCS), 2)))
+
+    def part(rows: np.ndarray, depth: int) -> int:
+        at = len(nodes)
+        nodes.append((0, 0.0, at, at, depth + float(_mean_depth(len(rows)))))
+        low, high = rows.min(axis=0), rows.max(axis=0)
         wide = np.flatnonzero(high > low)
         if depth < deepest and len(wide):
             column = random.choice(wide)
             split = random.uniform(low[column], high[column])
-            below = rows[:, column] < split
-            self.column[at], self.split[at] = column, split
-            self.child[at] = self._grow(rows[below], depth + 1, deepest, random), self._grow(rows[~below], depth + 1, deepest, random)
+            under = rows[:, column] < split
+            if under.any() and not under.all():
+                nodes[at] = (column, split, part(rows[under], depth + 1), part(rows[~under], depth + 1), 0.0)
         return at
 
+    part(rows, 0)
+    return tree, *map(list, zip(*nodes))
+
+
+class Forest:
+    """Random trees, kept as arrays of nodes."""
+
+    def __init__(self, trees: list[tuple], size: float):
+        sizes = [len(tree[1]) for tree in trees]
+        self.roots = np.cumsum([0, *sizes[:-1]])
+        self.column, self.split, below, above, self.depth = (np.concatenate(x) for x in list(zip(*trees))[1:])
+        self.child = np.stack([below, above], axis=1) + np.repeat(self.roots, sizes)[:, None]
+        self.scale = float(_mean_depth(size)) or 1.0
+
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """From 0 to 1: the shorter the mean path to a row, the higher."""
         at, every = np.tile(self.roots, (len(rows), 1)), np.arange(len(rows))[:, None]
@@ -117,12 +124,21 @@ class Forest:
             at = below
 
 
-def threshold(scores: np.ndarray, good: np.ndarray) -> float:
-    """The score above which dropping texts costs least on labelled ones."""
-    steps = np.unique(scores)
-    lost = 1 - np.searchsorted(np.sort(scores[good]), steps, "right") / max(good.sum(), 1)
-    kept = np.searchsorted(np.sort(scores[~good]), steps, "right") / max((~good).sum(), 1)
-    return float(steps[np.argmin(GOOD_WEIGHT * lost + kept)])
+def threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The score above which dropping texts costs least, by the good and bad texts at each score, in order."""
+    lost, kept = 1 - np.cumsum(good) / good.sum(), np.cumsum(bad) / bad.sum()
+    return float(scores[np.argmin(GOOD_WEIGHT * lost + kept)])
+
+
+def dealt(known: DataFrame, doc_id: str, texts: int) -> DataFrame:
+    """Each text once for every tree it goes to: one, or more where the trees would get too few."""
+    times = min(TREES, math.ceil(TREES * TREE_DOCS / texts))
+    first = F.xxhash64(doc_id)
+    # With an odd step all trees come before the first one again.
+    step = F.pmod(F.shiftright(first, 7), F.lit(TREES)) * 2 + 1
+    turn = F.explode(F.sequence(F.lit(0), F.lit(times - 1)))
+    placed = known.select("shares", F.pmod(first, F.lit(TREES)).alias("first"), step.alias("step"), turn.alias("turn"))
+    return placed.select("shares", F.expr(f"(first + turn * step) % {TREES}").alias("tree"))
 
 
 def quality(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str, rule: str) -> DataFrame:
@@ -144,22 +160,30 @@ def quality(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: s
 
     columns = ", ".join(f"{name} long" for name in COUNTS) + ", shares array<double>"
     measured = map_texts(docs, [doc_id], text, work, columns).withColumn("failed", F.expr(rule)).checkpoint()
-    known = labels.select(doc_id, F.col(label).cast("int").alias("good")).where("good is not null")
-    known = measured.where("not failed").join(known, doc_id).orderBy(F.xxhash64(doc_id), doc_id)
-    known = known.select("good", "shares").limit(SAMPLE_DOCS).collect()
-    good = np.array([r.good for r in known], bool)
-    if good.all() or not good.any():
+    known = labels.select(doc_id, (F.col(label).cast("int") != 0).alias("good")).where("good is not null")
+    known = measured.where("not failed").join(known, doc_id).select(doc_id, "good", "shares").checkpoint()
+    good, bad = known.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
+    if not good or not bad:
         return measured.drop("shares").withColumns({"anomaly": F.lit(None).cast("double"), "kept": ~F.col("failed")})
-    rows = np.array([r.shares for r in known])
-    tolerance = np.quantile(rows[good], TOLERATED, axis=0)
-    forest = Forest(np.maximum(rows - tolerance, 0))
-    limit = threshold(forest.scores(np.maximum(rows - tolerance, 0)), good)
+    each = [F.round(F.col("shares")[i], SHARE_DIGITS) for i in range(len(SHARES))]
+    tolerance = np.array(known.where("good").agg(*(F.percentile(x, F.lit(TOLERATED)) for x in each)).first())
+
+    def tree(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        grown = grow(int(key[0]), np.maximum(np.array(part["shares"].tolist(), float) - tolerance, 0))
+        return pd.DataFrame([grown], columns=[field.split()[0] for field in NODES.split(", ")])
+
+    shares_out = dealt(known, doc_id, good + bad)
+    trees = sorted(map(tuple, shares_out.groupBy("tree").applyInPandas(tree, NODES).collect()))
+    forest = Forest(trees, max((good + bad) / TREES, min(good + bad, TREE_DOCS)))
 
     def anomaly(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for shares in series:
             rows = np.maximum(np.array(shares.tolist(), float) - tolerance, 0)
             parts = [forest.scores(rows[i : i + 1024]) for i in range(0, len(rows), 1024)]
-            yield pd.Series(np.concatenate(parts) if parts else [], dtype=float)
+            yield pd.Series(np.concatenate(parts).round(SCORE_DIGITS) if parts else [], dtype=float)
 
-    scored = measured.withColumn("anomaly", F.pandas_udf(anomaly, "double")("shares")).drop("shares")
+    score = F.pandas_udf(anomaly, "double")("shares").alias("anomaly")
+    counted = known.select("good", score).groupBy("anomaly").agg(F.count_if("good"), F.count_if(~F.col("good")))
+    limit = threshold(*np.array(sorted(map(tuple, counted.collect()))).T)
+    scored = measured.withColumn("anomaly", score).drop("shares")
     return scored.withColumn("kept", ~F.col("failed") & (F.col("anomaly") <= limit))

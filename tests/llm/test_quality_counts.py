@@ -4,8 +4,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from bookpulse.llm import queries
+from bookpulse.llm.quality import quality
 from tests.llm.corpora import frame, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -42,3 +44,17 @@ def test_counts_and_verdicts(spark, tmp_path):
 @pytest.mark.parametrize("text", ["", " \n", "one"])
 def test_texts_with_hardly_any_word(text):
     assert counts(text)[0] == len(text.split())
+
+
+def test_every_labelled_text_takes_part_in_calibration(spark):
+    """Made-up texts, of which only the last few by the hash of their id are labelled bad."""
+    ids = spark.range(20_400).withColumnRenamed("id", "doc_id")
+    bad = ids.orderBy(F.xxhash64("doc_id").desc()).limit(300).withColumn("bad", F.lit(True))
+    docs = ids.join(bad, "doc_id", "left").select(
+        "doc_id", F.coalesce("bad", F.lit(False)).alias("bad"),
+        F.when(F.col("bad"), F.concat(F.lit("$$$ ### "), F.col("doc_id"))).otherwise(F.concat(F.lit("a plain text "), F.col("doc_id"))).alias("text"),
+    ).checkpoint()
+    labels = docs.select("doc_id", F.when(F.col("bad"), 0).otherwise(1).alias("good"))
+    judged = quality(docs.drop("bad"), labels, "doc_id", "text", "good", "n_words < 1").join(docs, "doc_id")
+    counts = {(r.bad, r.kept): r["count"] for r in judged.groupBy("bad", "kept").count().collect()}
+    assert counts == {(True, False): 300, (False, True): 20_100}
