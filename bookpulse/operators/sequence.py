signal_outcomes: read later rows backwards instead of summing them up anew

Symptom: signal_outcomes spent almost all of its CPU time in one window stage, and more per row the more ticks a symbol had in an hour.
Evidence: That stage took 90 of about 95 JVM CPU seconds over 569,412 rows read. Its frame ran from the next row to the last one, which Spark aggregates again for every row, so the work grew with the square of the bucket.
Fix: carry() with reverse=True now sorts each bucket in descending order and takes the last value so far, a frame that Spark extends by one row at a time. Results are the same, also for null keys and values.
Effect: at 1 GB of input CPU 1637 -> 211 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 180 -> 3 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 10388 -> 565 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 1187 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1914 -> 264 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 215 -> 5 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -131,29 +131,24 @@ def carry(
     """
     key = list(key)
     order = list(order)
-    pick = F.first if reverse else F.last
-    w_in = Window.partitionBy(*key, "_bkt").orderBy(*[F.col(c) for c in order])
-    w_bucket = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    if reverse:
-        w_in = w_in.rowsBetween(1, Window.unboundedFollowing)
-    else:
-        w_in = w_in.rowsBetween(Window.unboundedPreceding, -1)
+    # Later rows are read backwards: Spark grows a frame that starts at the first row
+    # by one row at a time, but sums up one that ends at the last row anew for every row.
+    along = F.desc if reverse else F.asc
+    w_bucket = Window.partitionBy(*key, "_bkt").orderBy(*[along(c) for c in order])
+    w_in = w_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    w_bucket = w_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     given = "_bkt" in df.columns
     within = df if given else bucketed(df, key, order, time_col, bucket_seconds, max_bucket_rows, row_parts)
     for v in values:
-        within = within.withColumn(f"_in_{v}", pick(F.col(v), ignorenulls=True).over(w_in))
-        within = within.withColumn(f"_edge_{v}", pick(F.col(v), ignorenulls=True).over(w_bucket))
+        within = within.withColumn(f"_in_{v}", F.last(F.col(v), ignorenulls=True).over(w_in))
+        within = within.withColumn(f"_edge_{v}", F.last(F.col(v), ignorenulls=True).over(w_bucket))
 
     edges = within.groupBy(*key, "_bkt").agg(*[F.first(f"_edge_{v}").alias(f"_edge_{v}") for v in values])
-    w_seed = Window.partitionBy(*key).orderBy("_bkt")
-    if reverse:
-        w_seed = w_seed.rowsBetween(1, Window.unboundedFollowing)
-    else:
-        w_seed = w_seed.rowsBetween(Window.unboundedPreceding, -1)
+    w_seed = Window.partitionBy(*key).orderBy(along("_bkt")).rowsBetween(Window.unboundedPreceding, -1)
     seeds = edges.select(
         *key,
         "_bkt",
-        *[pick(F.col(f"_edge_{v}"), ignorenulls=True).over(w_seed).alias(f"_seed_{v}") for v in values],
+        *[F.last(F.col(f"_edge_{v}"), ignorenulls=True).over(w_seed).alias(f"_seed_{v}") for v in values],
     )
     joined = within.drop(*[f"_edge_{v}" for v in values]).join(seeds, on=[*key, "_bkt"], how="left")
     for v in values:

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from bookpulse.operators import quality as Q
+from bookpulse.operators import sequence
 
 
 def _plan(df) -> str:
@@ -50,3 +51,12 @@ def test_top_k_per_key_is_limited_before_the_shuffle(spark):
     assert plan.rindex("WindowGroupLimit") > plan.index("Exchange")  # a partial limit runs below the shuffle
     got = sorted((r.feed, r.rank, r.n) for r in out.collect())
     assert got == [("ALL", k + 1, 999 - k) for k in range(5)] + [("X", k + 1, 2 - k) for k in range(3)]
+
+
+def test_carry_grows_its_frames_row_by_row(spark):
+    # A frame that ends at the last row but starts later is summed up anew for every row.
+    df = spark.range(3).selectExpr("'A' AS key", "timestamp_seconds(id) AS time", "id")
+    for reverse in (False, True):
+        plan = _plan(sequence.carry(df, ["key"], ["time"], ["id"], reverse=reverse)).lower()
+        assert "unboundedpreceding$(), -1" in plan
+        assert "rowframe, 1, unboundedfollowing" not in plan

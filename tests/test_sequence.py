@@ -78,6 +78,23 @@ def test_carry_reverse_finds_next(spark):
             assert got[a[2]] == (b[2] if b else None)
 
 
+def test_carry_reverse_with_nulls(spark):
+    # Rows without a key see the later ones of their bucket only; a null order value sorts first.
+    draw = random.Random(5)
+    rows = [(draw.choice([None, "A", "B"]), T0 + timedelta(seconds=i // 2), i % 2 or None, draw.choice([None, i])) for i in range(300)]
+    rows.append(("C", T0, 1, None))
+    df = spark.createDataFrame(rows, "key string, time timestamp, tie int, v int")
+    out = sequence.carry(df, ["key"], ["time", "tie"], ["v"], "time", bucket_seconds=30, reverse=True, prefix="next_")
+    got = {(r.key, r.time, r.tie): r.next_v for r in out.collect()}
+    want = {}
+    for i, (key, at, tie, _) in enumerate(rows):
+        later = (r for r in rows[i + 1 :] if r[0] == key and r[3] is not None)
+        if key is None:
+            later = (r for r in later if r[1].timestamp() // 30 == at.timestamp() // 30)
+        want[key, at, tie] = next((r[3] for r in later), None)
+    assert got == want
+
+
 def test_carry_with_row_count_buckets_is_lag(spark):
     # a bound of 10 rows per bucket sends the made-up events through range partitioning
     rows = _random_events(n=200)
