@@ -38,7 +38,8 @@ def chained(updates: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
 
     Adds ``run`` (the id of the snapshot that a row builds on, its own for a
     snapshot), ``expected`` (the id at which a change should begin at the latest),
-    ``applied`` (no gap between the snapshot and the row) and ``_bkt`` (the piece).
+    ``applied`` (no gap between the snapshot and the row), ``_bkt`` (the piece) and
+    ``last_piece`` (the last piece with an applied row of the run).
     """
     stored = distinct_updates(updates).checkpoint()
     pieces = max(1, -(-stored.count() // piece_rows))
@@ -47,11 +48,23 @@ def chained(updates: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     linked = carry(cut.withColumn("run", F.when(is_snapshot, F.col("last_id"))), ["symbol"], ORDER, ["run", "last_id"])
     linked = linked.withColumn("run", F.coalesce("run", "prev_run")).where("run is not null")
     linked = linked.withColumn("expected", F.when(~is_snapshot, F.col("prev_last_id") + 1)).drop("prev_run", "prev_last_id").checkpoint()
-    broken = linked.where("first_id > expected").groupBy("symbol", "run").agg(F.min("last_id").alias("broken_at"))
-    found = linked.join(broken, ["symbol", "run"], "left")
+    found = linked.join(run_ends(linked), ["symbol", "run"], "left")
     return found.withColumn("applied", F.coalesce(F.col("last_id") < F.col("broken_at"), F.lit(True))).drop("broken_at")
 
 
+def run_ends(linked: DataFrame) -> DataFrame:
+    """For each run the id of its first gap, ``broken_at``, and ``last_piece``.
+
+    The rows of a run are first summed up in each piece, so a long run is a few rows here.
+    """
+    gap = F.min(F.when(F.col("first_id") > F.col("expected"), F.col("last_id")))
+    parts = linked.groupBy("symbol", "run", "_bkt").agg(F.min("last_id").alias("begin"), gap.alias("gap"))
+    parts = parts.withColumn("broken_at", F.min("gap").over(Window.partitionBy("symbol", "run")))
+    reached = F.col("broken_at").isNull() | (F.col("begin") < F.col("broken_at"))
+    last_piece = F.max(F.when(reached, F.col("_bkt"))).alias("last_piece")
+    return parts.groupBy("symbol", "run").agg(F.first("broken_at").alias("broken_at"), last_piece)
+
+
 def gaps(chain: DataFrame) -> DataFrame:
     """Every gap in the ids after a snapshot: symbol, the id expected and the id received."""
     return chain.where("first_id > expected").select("symbol", "expected", F.col("first_id").alias("received"), "time")
@@ -80,11 +93,9 @@ def last_writes(levels: DataFrame, key: list[str]) -> DataFrame:
 def opening_books(chain: DataFrame) -> DataFrame:
     """The book at the start of each piece that a run enters from an earlier piece:
     (of, piece, side, price, volume), ``of`` being the symbol."""
-    spans = chain.where("applied").groupBy("symbol", "run").agg(F.min("_bkt").alias("begin"), F.max("_bkt").alias("end"))
-    long_runs = chain.join(spans.where("begin < end"), ["symbol", "run"]).where("_bkt < end")
-    last = last_writes(writes(long_runs), ["symbol", "run", "end", "_bkt"])
+    last = last_writes(writes(chain.where("_bkt < last_piece")), ["symbol", "run", "last_piece", "_bkt"])
     following = F.lead("_bkt").over(Window.partitionBy("symbol", "run", "side", "price").orderBy("_bkt"))
-    held = last.withColumn("until", F.coalesce(following, "end")).where("volume > 0")
+    held = last.withColumn("until", F.coalesce(following, "last_piece")).where("volume > 0")
     pieces = F.explode(F.sequence(F.col("_bkt") + 1, "until"))
     return held.select(F.col("symbol").alias("of"), pieces.alias("piece"), "side", "price", "volume")
 

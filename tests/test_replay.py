@@ -13,6 +13,7 @@ import pytest
 
 from bookpulse import schemas
 from bookpulse.plans import replay
+from bookpulse.sources import tables as T
 from tests.support import same_value
 
 
@@ -131,6 +132,28 @@ def test_books_and_gaps(spark, updates, tmp_path, piece_rows):
     assert sorted(tuple(r)[:3] for r in spark.read.parquet(f"{tmp_path}/gaps").collect()) == sorted(gaps)
 
 
+def test_opening_books_are_found_without_a_join(spark, updates):
+    # A join with the runs would shuffle every update with its levels once more.
+    chain = replay.R.chained(T.book_updates(spark, updates[0]), 37).checkpoint()
+    plan = replay.R.opening_books(chain)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Join" not in plan
+
+
+def test_rows_without_symbol_or_kind(spark, tmp_path):
+    """A row without a kind is a change whose ids are not checked; a gap does not end a book without a symbol."""
+    rows = []
+    for symbol in (None, "A"):
+        for kind, first, last in (("snapshot", 1, 1), ("diff", 2, 3), (None, 9, 9), ("diff", 10, 11), ("diff", 20, 21), (None, 22, 22), ("diff", None, 23), ("diff", 24, None)):
+            levels = [dict(price=float(last or 1), volume=1.0)]
+            rows.append(dict(update_seq=len(rows), symbol=symbol, kind=kind, time=datetime(2026, 3, 2), first_id=first, last_id=last, bids=levels, asks=levels))
+    copies = [dict(r, update_seq=r["update_seq"] + 100, bids=[]) for r in rows]
+    spark.createDataFrame(rows + rows + copies, schemas.BOOK_UPDATES).write.parquet(f"{tmp_path}/book_updates.parquet")
+    found = replay.book_replay_job(spark, str(tmp_path)).collect()
+    assert sorted((r.symbol or "", r.last_id, r.bid_volume) for r in found) == [
+        ("", 3, 2.0), ("", 9, 3.0), ("", 11, 4.0), ("", 21, 5.0), ("", 22, 6.0), ("", 23, 7.0), ("A", 3, 2.0), ("A", 9, 3.0), ("A", 11, 4.0)
+    ]
+
+
 @pytest.mark.parametrize("piece_rows", [37, replay.R.PIECE_ROWS])
 def test_liquidity_by_minute(spark, updates, piece_rows):
     root, rows = updates
